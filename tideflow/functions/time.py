@@ -14,9 +14,15 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def floor_div(value: Column, unit: int) -> Column:
+    """Integer division of a long rounding down, exact also for negative values."""
+    multiple = value - F.pmod(value, F.lit(unit))
+    return (multiple.cast("decimal(20,0)") / F.lit(unit).cast("decimal(20,0)")).cast("long")
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(ts), MICROS_PER_DAY).cast("int"))
 
 
 def utc_month_text(ts: Column) -> Column:
@@ -30,7 +36,7 @@ def utc_day_of_month(ts: Column) -> Column:
 
 def utc_hour_text(ts: Column) -> Column:
     """'yyyy-MM-dd HH' of a timestamp in UTC."""
-    hour = F.pmod(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)), F.lit(24))
+    hour = F.pmod(floor_div(F.unix_micros(ts), MICROS_PER_HOUR), F.lit(24))
     return F.concat(utc_date(ts).cast("string"), F.lit(" "), F.lpad(hour.cast("string"), 2, "0"))
 
 
