@@ -28,7 +28,7 @@ def _members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ACTIONS_CTE_SQL = "actions AS (SELECT DISTINCT * FROM member_actions)"
 
-_LIKES_CTE_SQL = ACTIONS_CTE_SQL + """,
+LIKES_CTE_SQL = ACTIONS_CTE_SQL + """,
 toggles AS (
   SELECT target_id AS post_id, user_id, ts, seq FROM actions
   WHERE action = 'like' AND user_id IS NOT NULL AND target_id IN (SELECT id FROM posts)),
@@ -45,7 +45,7 @@ def like_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _live(spark, tables_dir)
 
 
-LIKE_STATE_SQL = f"WITH {_LIKES_CTE_SQL}\nSELECT post_id, user_id, liked_at FROM live"
+LIKE_STATE_SQL = f"WITH {LIKES_CTE_SQL}\nSELECT post_id, user_id, liked_at FROM live"
 
 
 def post_like_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def post_like_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return social.like_counts(_posts(spark, tables_dir), _live(spark, tables_dir))
 
 
-_COUNTS_CTE_SQL = _LIKES_CTE_SQL + """,
+_COUNTS_CTE_SQL = LIKES_CTE_SQL + """,
 counts AS (
   SELECT p.id AS post_id, CAST(coalesce(c.n, 0) AS BIGINT) AS live_likes,
          CAST(coalesce(p.liked, 0) + coalesce(c.n, 0) AS BIGINT) AS liked
@@ -71,7 +71,7 @@ def first_likers(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     return out.select("post_id", F.col("rank").cast("int").alias("rank"), "user_id", "nick_name", "icon")
 
 
-FIRST_LIKERS_SQL = f"""WITH {_LIKES_CTE_SQL},
+FIRST_LIKERS_SQL = f"""WITH {LIKES_CTE_SQL},
 ranked AS (
   SELECT post_id, user_id,
          CAST(row_number() OVER (PARTITION BY post_id ORDER BY liked_at, CAST(user_id AS VARCHAR)) AS INTEGER) AS rank
@@ -133,7 +133,7 @@ def like_flags(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFA
     return out.select("seq", "user_id", "post_id", "is_liked")
 
 
-_FLAGS_CTE_SQL = _LIKES_CTE_SQL + """,
+_FLAGS_CTE_SQL = LIKES_CTE_SQL + """,
 views AS (SELECT seq, ts, user_id, target_id AS post_id FROM actions WHERE action = 'view_post' AND target_id IS NOT NULL),
 flags AS (
   SELECT v.seq, v.user_id, v.post_id,
@@ -171,13 +171,15 @@ def follow_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return social.follow_state(actions(spark, tables_dir))
 
 
-_FOLLOWS_CTE_SQL = ACTIONS_CTE_SQL + """,
-follow_rows AS (
-  SELECT * FROM actions WHERE action IN ('follow', 'unfollow') AND user_id IS NOT NULL AND target_id IS NOT NULL),
-last_rows AS (
+FOLLOW_ROWS_SQL = """follow_rows AS (
+  SELECT * FROM actions WHERE action IN ('follow', 'unfollow') AND user_id IS NOT NULL AND target_id IS NOT NULL)"""
+
+EDGES_SQL = """last_rows AS (
   SELECT *, row_number() OVER (PARTITION BY user_id, target_id ORDER BY ts DESC, seq DESC) AS rn FROM follow_rows),
 edges AS (SELECT user_id, target_id AS follow_user_id, ts AS since FROM last_rows WHERE rn = 1 AND action = 'follow')"""
 
+_FOLLOWS_CTE_SQL = f"{ACTIONS_CTE_SQL},\n{FOLLOW_ROWS_SQL},\n{EDGES_SQL}"
+
 FOLLOW_STATE_SQL = f"WITH {_FOLLOWS_CTE_SQL}\nSELECT user_id, follow_user_id, since FROM edges"
 
 
@@ -209,15 +211,14 @@ def feed_fan_out(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DE
     return _inbox(spark, tables_dir, rows_per_bucket)
 
 
-_INBOX_CTE_SQL = ACTIONS_CTE_SQL + """,
-follow_rows AS (
-  SELECT * FROM actions WHERE action IN ('follow', 'unfollow') AND user_id IS NOT NULL AND target_id IS NOT NULL),
-at_publish AS (
+INBOX_SQL = """at_publish AS (
   SELECT p.id AS post_id, p.user_id AS author_id, p.create_time AS published_at, f.user_id AS follower_id, f.action,
          row_number() OVER (PARTITION BY p.id, f.user_id ORDER BY f.ts DESC, f.seq DESC) AS rn
   FROM posts p JOIN follow_rows f ON f.target_id = p.user_id AND f.ts <= p.create_time),
 inbox AS (SELECT follower_id, post_id, author_id, published_at FROM at_publish WHERE rn = 1 AND action = 'follow')"""
 
+_INBOX_CTE_SQL = f"{ACTIONS_CTE_SQL},\n{FOLLOW_ROWS_SQL},\n{INBOX_SQL}"
+
 FEED_FAN_OUT_SQL = f"WITH {_INBOX_CTE_SQL}\nSELECT follower_id, post_id, author_id, published_at FROM inbox"
 
 
