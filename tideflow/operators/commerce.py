@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideflow.functions.time import utc_date
-from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, running, running_rank, time_bucket
+from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_of, running, running_rank, time_bucket
 
 # Epoch second from which order ids count (2023-01-01 00:00:00 UTC).
 ORDER_ID_EPOCH = 1672531200
@@ -63,7 +63,10 @@ def allocate(attempts: DataFrame, sales: DataFrame, order: Sequence[str] = ("ts"
         F.min(key).alias("_first"))
     eligible = eligible.join(firsts, ["voucher_id", "user_id"], "left")
     eligible = eligible.withColumn("_flag", F.coalesce(key == F.col("_first"), F.lit(False)).cast("int"))
-    bucket = time_bucket(eligible, order[0], rows_per_bucket) if order[0] == "ts" else None
+    if order[0] == "ts":
+        bucket = time_bucket(eligible, "ts", rows_per_bucket)
+    else:
+        bucket = bucket_of(eligible, F.col(order[0]), rows_per_bucket)
     counted = running(eligible, {"_q": ("sum", F.col("_flag"))}, ["voucher_id"], [F.col(c) for c in order],
                       bucket, inclusive=False)
     if units_before is not None:
