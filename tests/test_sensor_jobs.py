@@ -55,3 +55,34 @@ BUCKETED = [
 @pytest.mark.parametrize("job,sql", BUCKETED, ids=[c[0].__name__ for c in BUCKETED])
 def test_many_buckets_give_the_same_rows(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir, rows_per_bucket=37), small_dir, sql)
+
+
+SIDE_OUTPUTS = [
+    (sensor.rejects, sensor.REJECTS_SQL),
+    (sensor.dropped_readings, sensor.DROPPED_READINGS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SIDE_OUTPUTS, ids=[c[0].__name__ for c in SIDE_OUTPUTS])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_side_outputs_match_sql(spark, request, which, job, sql):
+    tables = request.getfixturevalue(which)
+    assert_same(job(spark, tables), tables, sql)
+
+
+def test_every_line_lands_once(spark, odd_dir):
+    readings = sensor.ingest(spark, odd_dir).select("seq")
+    bad = sensor.rejects(spark, odd_dir).select("seq")
+    lines = spark.read.parquet(f"{odd_dir}/sensor_lines.parquet").select("seq").distinct()
+    both = readings.unionByName(bad)
+    assert both.count() == lines.count() == both.distinct().count()
+
+
+def test_fixture_lines(spark):
+    # Made-up lines: one good with an extra field, one short, one with letters in the time.
+    from sources_helpers import lines_frame
+    from tideflow.sources.sensor import ingest_readings
+
+    readings, bad = ingest_readings(lines_frame(spark, ["s1,1,2,x", "s1,1", "s1,a,2", "s1,1,2\r", ",5,-3", "a,1,"]))
+    assert {(r.id, r.ts, r.vc) for r in readings.collect()} == {("s1", 1, 2), ("", 5, -3)}
+    assert {r.reason for r in bad.collect()} == {"too_few_fields", "bad_ts", "bad_vc"}

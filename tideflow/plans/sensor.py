@@ -55,6 +55,13 @@ def _with_readings(body: str) -> str:
 
 INGEST_SQL = _with_readings("SELECT seq, feed, id, ts, vc, event_time, arrival_time FROM readings")
 
+REJECTS_SQL = _with_readings("""
+SELECT seq, line,
+       CASE WHEN len(f) < 3 THEN 'too_few_fields'
+            WHEN NOT regexp_full_match(f[2], '[+-]?[0-9]+') OR try_cast(f[2] AS BIGINT) IS NULL THEN 'bad_ts'
+            ELSE 'bad_vc' END AS reason
+FROM sensor_fields WHERE seq NOT IN (SELECT seq FROM readings)""")
+
 # ---------------------------------------------------------------------------
 # Row operators
 
@@ -368,6 +375,9 @@ labelled AS (
 
 LATE_CLASSES_SQL = _with_readings(_CLASSES_SQL + "SELECT seq, id, window_end, class FROM labelled")
 
+DROPPED_READINGS_SQL = _with_readings(
+    _CLASSES_SQL + "SELECT seq, feed, id, ts, vc, event_time, arrival_time FROM labelled WHERE class = 'dropped'")
+
 
 def windows_with_lateness(spark: SparkSession, tables_dir: str,
                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
