@@ -106,7 +106,7 @@ def store_orders(messages: DataFrame, existing_orders: DataFrame, sales: DataFra
     has an order for the voucher, and stored only while the voucher's stock
     minus the orders stored so far is positive.
     """
-    once = messages.dropDuplicates(["seq"])
+    once = messages.distinct()
     first = once.groupBy("voucher_id", "user_id").agg(F.min(F.struct("ts", "seq")).alias("_first"))
     once = once.join(first, ["voucher_id", "user_id"]).where(
         F.struct("ts", "seq") == F.col("_first")).drop("_first")

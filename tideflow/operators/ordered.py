@@ -22,34 +22,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 1 << 20
+DEFAULT_ROWS_PER_BUCKET = 1 << 22
 
 _BUCKET = "_bkt"
 
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
-def bucket_of(df: DataFrame, key: Column, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
+def bucket_of(df: DataFrame, key: Column, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column | None:
     """A long column that rises with ``key`` and holds about ``rows_per_bucket`` rows per value.
 
+    Returns None when one bucket holds everything; the helpers below then use a
+    plain window.
+
     ``key`` must be numeric (use ``unix_micros`` for timestamps). The width comes
     from one small aggregate job over the key's range; the key's distribution is
-    assumed to be roughly even across that range.
+    assumed to be roughly even across that range. When the optimizer's size
+    estimate of ``df`` is at most ``rows_per_bucket`` bytes, the input cannot
+    hold more rows than one bucket, and no job runs.
     """
+    estimate = _estimated_bytes(df)
+    if estimate is not None and estimate <= rows_per_bucket:
+        return None
     row = df.select(key.cast("double").alias("k")).agg(
         F.min("k").alias("lo"), F.max("k").alias("hi"), F.count("k").alias("n")
     ).first()
     if row is None or row["n"] == 0 or row["lo"] is None:
-        return F.lit(0).cast("long")
+        return None
     buckets = max(1, math.ceil(row["n"] / max(1, rows_per_bucket)))
     if buckets == 1:
-        return F.lit(0).cast("long")
+        return None
     lo = math.floor(row["lo"])
     width = max(1, math.ceil((row["hi"] - lo + 1) / buckets))
     return F.floor((key - F.lit(lo)) / F.lit(width)).cast("long")
 
 
-def time_bucket(df: DataFrame, ts: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, descending: bool = False) -> Column:
+def _estimated_bytes(df: DataFrame) -> int | None:
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def time_bucket(df: DataFrame, ts: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                descending: bool = False) -> Column | None:
     micros = F.unix_micros(F.col(ts))
     return bucket_of(df, -micros if descending else micros, rows_per_bucket)
 
@@ -76,10 +92,18 @@ def running(
     ``aggs`` maps an output name to ``(kind, value)`` with kind ``max``, ``min``
     or ``sum``. With ``inclusive`` the current row counts, otherwise only earlier
     rows do (a first row then gets null for max/min and 0 for sum). ``bucket``
-    must not decrease along ``order_by`` within a partition.
+    must not decrease along ``order_by`` within a partition; None means one bucket.
     """
     keys = list(partition_by)
-    d = df.withColumn(_BUCKET, bucket if bucket is not None else F.lit(0).cast("long"))
+    if bucket is None:
+        w = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+        d = df
+        for name, (kind, value) in aggs.items():
+            agg = _AGGS[kind](value).over(w)
+            d = d.withColumn(name, F.coalesce(agg, F.lit(0)) if kind == "sum" else agg)
+        return d
+    d = df.withColumn(_BUCKET, bucket)
     for name, (_, value) in aggs.items():
         d = d.withColumn(f"_v_{name}", value)
     frame_end = Window.currentRow if inclusive else -1
@@ -116,7 +140,10 @@ def running_rank(
 ) -> DataFrame:
     """Add ``row_number()`` over each partition in ``order_by`` order, bucket by bucket."""
     keys = list(partition_by)
-    d = df.withColumn(_BUCKET, bucket if bucket is not None else F.lit(0).cast("long"))
+    if bucket is None:
+        w = Window.partitionBy(*keys).orderBy(*order_by)
+        return df.withColumn(name, F.row_number().over(w).cast("long"))
+    d = df.withColumn(_BUCKET, bucket)
     w = Window.partitionBy(*keys, _BUCKET).orderBy(*order_by)
     summary = d.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_t_n"))
     ws = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -12,7 +12,7 @@ from tideflow.sources.tables import write_version
 
 def last_changes(changes: DataFrame, key: str = "id") -> DataFrame:
     """Per key, the change with the highest seq (redelivered copies counted once)."""
-    once = changes.dropDuplicates(["seq"])
+    once = changes.distinct()
     last = once.groupBy(key).agg(F.max(F.struct("seq", "op", "after")).alias("_c"))
     return last.select(key, F.col("_c.seq").alias("seq"), F.col("_c.op").alias("op"), F.col("_c.after").alias("after"))
 

@@ -18,7 +18,7 @@ MAX_COLLECTION_MEMBERS = 500
 def cache_entry_sizes(spark: SparkSession, tables_dir: str,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Every cache entry the app builds, with its kind and size (members or bytes)."""
-    acts = actions(spark, tables_dir)
+    acts = actions(spark, tables_dir, "like", "follow", "unfollow")
     posts = _posts(spark, tables_dir)
     live = social.like_state(social.like_toggles(acts, posts))
     likers = live.groupBy("post_id").agg(F.count(F.lit(1)).alias("size")).select(

@@ -13,7 +13,7 @@ from tideflow.sources.tables import distinct_rows, read_latest, read_table
 
 
 def _attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_rows(read_table(spark, tables_dir, "order_attempts")).select("seq", "ts", "user_id", "voucher_id")
+    return distinct_rows(read_table(spark, tables_dir, "order_attempts").select("seq", "ts", "user_id", "voucher_id"))
 
 
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ The request log ``member_actions`` is read once per job, one row per distinct
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideflow.operators import joins, social
@@ -14,8 +14,18 @@ from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_of, runni
 from tideflow.sources.tables import distinct_rows, read_table
 
 
-def actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_rows(read_table(spark, tables_dir, "member_actions"))
+def actions(spark: SparkSession, tables_dir: str, *kinds: str, where: Column | None = None) -> DataFrame:
+    """The request log, one row per distinct seq, optionally only the given actions.
+
+    Copies of a seq are identical rows, so the filter runs before copies are
+    dropped: it reaches the Parquet scan and only matching rows are shuffled.
+    """
+    log = read_table(spark, tables_dir, "member_actions")
+    if kinds:
+        log = log.where(F.col("action").isin(*kinds))
+    if where is not None:
+        log = log.where(where)
+    return distinct_rows(log)
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +47,7 @@ live AS (
 
 
 def _live(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return social.like_state(social.like_toggles(actions(spark, tables_dir), _posts(spark, tables_dir)))
+    return social.like_state(social.like_toggles(actions(spark, tables_dir, "like"), _posts(spark, tables_dir)))
 
 
 def like_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +96,9 @@ def hot_posts(spark: SparkSession, tables_dir: str, viewer: int | None = 1, page
     posts = _posts(spark, tables_dir)
     live = _live(spark, tables_dir)
     counts = social.like_counts(posts, live)
-    bucket = F.struct((-F.col("liked")).alias("l"), bucket_of(counts, F.col("post_id"), rows_per_bucket).alias("b"))
+    by_id = bucket_of(counts, F.col("post_id"), rows_per_bucket)
+    parts = [(-F.col("liked")).alias("l")] + ([] if by_id is None else [by_id.alias("b")])
+    bucket = F.struct(*parts)
     ranked = running_rank(counts, "rank", [], [F.col("liked").desc(), F.col("post_id").asc()], bucket)
     ranked = ranked.withColumn("page", F.floor((F.col("rank") - 1) / page_size).cast("long") + 1)
     authors = posts.select(F.col("id").alias("post_id"), "user_id")
@@ -127,7 +139,7 @@ def _views(acts: DataFrame) -> DataFrame:
 
 def like_flags(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per post view: whether the viewer's like on that post was live at that moment."""
-    acts = actions(spark, tables_dir)
+    acts = actions(spark, tables_dir, "like", "view_post")
     toggles = social.like_toggles(acts, _posts(spark, tables_dir))
     out = social.liked_at_view(_views(acts), toggles, rows_per_bucket)
     return out.select("seq", "user_id", "post_id", "is_liked")
@@ -148,7 +160,7 @@ LIKE_FLAGS_SQL = f"WITH {_FLAGS_CTE_SQL}\nSELECT seq, user_id, post_id, is_liked
 def post_detail_requests(spark: SparkSession, tables_dir: str,
                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Every post view answered with the post, its author's profile and the viewer's like then."""
-    acts = actions(spark, tables_dir)
+    acts = actions(spark, tables_dir, "like", "view_post")
     posts = _posts(spark, tables_dir)
     toggles = social.like_toggles(acts, posts)
     flagged = social.liked_at_view(_views(acts), toggles, rows_per_bucket)
@@ -168,7 +180,7 @@ FROM flags f LEFT JOIN posts p ON p.id = f.post_id LEFT JOIN members m ON m.id =
 
 def follow_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current follow edges: user_id, follow_user_id, since."""
-    return social.follow_state(actions(spark, tables_dir))
+    return social.follow_state(actions(spark, tables_dir, "follow", "unfollow"))
 
 
 FOLLOW_ROWS_SQL = """follow_rows AS (
@@ -185,7 +197,7 @@ FOLLOW_STATE_SQL = f"WITH {_FOLLOWS_CTE_SQL}\nSELECT user_id, follow_user_id, si
 
 def common_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each profile visit pair, the accounts followed by both members."""
-    acts = actions(spark, tables_dir)
+    acts = actions(spark, tables_dir, "view_user", "follow", "unfollow")
     pairs = acts.where((F.col("action") == "view_user") & F.col("user_id").isNotNull() & F.col("target_id").isNotNull()
                        & (F.col("user_id") != F.col("target_id")))
     pairs = pairs.select("user_id", F.col("target_id").alias("other_id")).distinct()
@@ -202,7 +214,7 @@ FROM pairs p JOIN edges a ON a.user_id = p.user_id JOIN edges b ON b.user_id = p
 
 
 def _inbox(spark: SparkSession, tables_dir: str, rows_per_bucket: int) -> DataFrame:
-    intervals = social.follow_intervals(actions(spark, tables_dir), rows_per_bucket)
+    intervals = social.follow_intervals(actions(spark, tables_dir, "follow", "unfollow"), rows_per_bucket)
     return social.fan_out(_posts(spark, tables_dir), intervals)
 
 
@@ -252,7 +264,7 @@ FROM paged p JOIN chained c ON c.follower_id = p.follower_id AND c.page = p.page
 def posts_in_list_order(spark: SparkSession, tables_dir: str,
                         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Posts of each member's viewed-id list, at the position of their first occurrence."""
-    acts = actions(spark, tables_dir)
+    acts = actions(spark, tables_dir, "view_post")
     views = _views(acts).where(F.col("user_id").isNotNull())
     firsts = social.first_positions(views, rows_per_bucket)
     posts = _posts(spark, tables_dir).select(F.col("id").alias("post_id"), "title")

@@ -40,6 +40,9 @@ READING_COLUMNS = [f.name for f in READING_SCHEMA.fields]
 REJECT_COLUMNS = ["seq", "line", "reason"]
 
 _SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
+# A line with a first field, two signed integer fields and anything after a
+# further comma; the same lines the split rule accepts, checked in one pass.
+_READING_LINE = r"\A[^,]*,[+-]?[0-9]+,[+-]?[0-9]+(?:,[\s\S]*)?\z"
 # Largest epoch second that still fits a microsecond timestamp.
 _MAX_EPOCH_SECONDS = 9_223_372_036_854
 
@@ -49,41 +52,54 @@ def _number(field: Column, to: str) -> Column:
     return F.when(field.rlike(_SIGNED_DIGITS), field.try_cast(to))
 
 
+def _event_time(ts: Column) -> Column:
+    return F.when(F.abs(ts) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(ts))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse every line; adds the reading columns, ``accepted`` and ``reason``."""
-    fields = split_drop_trailing(F.col("line"), ",")
-    d = lines.withColumn("_fields", fields)
-    d = d.withColumn("_n", F.size("_fields"))
-    d = d.withColumn("_f1", F.try_element_at("_fields", F.lit(1)))
-    d = d.withColumn("_ts", _number(F.try_element_at("_fields", F.lit(2)), "bigint"))
-    d = d.withColumn("_vc", _number(F.try_element_at("_fields", F.lit(3)), "int"))
-    reason = (
-        F.when(F.col("line").isNull(), F.lit("null_line"))
-        .when(F.col("_n") < 3, F.lit("too_few_fields"))
-        .when(F.col("_ts").isNull(), F.lit("bad_ts"))
-        .when(F.col("_vc").isNull(), F.lit("bad_vc"))
-    )
-    d = d.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    event_time = F.when(
-        F.abs(F.col("_ts")) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(F.col("_ts"))
+    """Parse every line; adds the reading columns and ``accepted``.
+
+    The shape test is one anchored pattern; the fields are then cut with
+    ``substring_index`` and cast, so a line is read once per check.
+    """
+    line = F.col("line")
+    rest = F.expr("substr(line, length(substring_index(line, ',', 1)) + 2)")
+    d = lines.select(
+        "seq", "feed", "line", "arrival_time",
+        line.rlike(_READING_LINE).alias("_shape"),
+        F.substring_index(line, ",", 1).alias("id"),
+        F.substring_index(rest, ",", 1).try_cast("bigint").alias("_ts"),
+        F.substring_index(F.substring_index(rest, ",", 2), ",", -1).try_cast("int").alias("_vc"),
     )
+    accepted = F.coalesce(F.col("_shape"), F.lit(False)) & F.col("_ts").isNotNull() & F.col("_vc").isNotNull()
     return d.select(
-        "seq", "feed", "line",
-        F.col("_f1").alias("id"),
-        F.col("_ts").alias("ts"),
-        F.col("_vc").alias("vc"),
-        event_time.alias("event_time"),
-        "arrival_time", "accepted", "reason",
+        "seq", "feed", "line", "id",
+        F.when(accepted, F.col("_ts")).alias("ts"),
+        F.when(accepted, F.col("_vc")).alias("vc"),
+        F.when(accepted, _event_time(F.col("_ts"))).alias("event_time"),
+        "arrival_time", accepted.alias("accepted"),
+    )
+
+
+def reject_reason(line: Column) -> Column:
+    """Why a line is not a reading, by the split rule: too_few_fields, bad_ts or bad_vc."""
+    fields = split_drop_trailing(line, ",")
+    ts = _number(F.try_element_at(fields, F.lit(2)), "bigint")
+    return (
+        F.when(line.isNull(), F.lit("null_line"))
+        .when(F.size(fields) < 3, F.lit("too_few_fields"))
+        .when(ts.isNull(), F.lit("bad_ts"))
+        .otherwise(F.lit("bad_vc"))
     )
 
 
 def ingest_readings(lines: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into ``(readings, rejects)``; every distinct seq lands in exactly one."""
     if dedupe:
-        lines = lines.dropDuplicates(["seq"])
+        lines = lines.distinct()
     parsed = parse_lines(lines)
     readings = parsed.where("accepted").select(*READING_COLUMNS)
-    rejects = parsed.where("NOT accepted").select(*REJECT_COLUMNS)
+    rejects = parsed.where("NOT accepted").select("seq", "line", reject_reason(F.col("line")).alias("reason"))
     return readings, rejects
 
 

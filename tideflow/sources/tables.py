@@ -30,9 +30,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructTy
     return reader.parquet(table_path(tables_dir, name))
 
 
-def distinct_rows(df: DataFrame, key: str = "seq") -> DataFrame:
-    """One row per ``key`` for logs whose redelivered rows are identical copies."""
-    return df.dropDuplicates([key])
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """One row per record of a log whose redelivered rows are identical copies.
+
+    Copies agree in every column, so a hash-based ``distinct`` over the
+    selected columns (which must include the record id) drops them; unlike
+    ``dropDuplicates([id])`` it needs no sort-based ``first`` aggregate.
+    """
+    return df.distinct()
 
 
 _VERSION = re.compile(r"^v=(\d+)(?:-[0-9a-f]+)?$")

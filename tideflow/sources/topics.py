@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def topic_records(lines: DataFrame) -> DataFrame:
     """One record per distinct seq: seq, key and value as UTF-8 bytes."""
-    once = lines.dropDuplicates(["seq"])
+    once = lines.distinct()
     return once.select(
         "seq",
         F.encode(F.substring_index(F.col("line"), ",", 1), "UTF-8").alias("key"),
