@@ -33,33 +33,61 @@ def bucket_of(df: DataFrame, key: Column, rows_per_bucket: int = DEFAULT_ROWS_PE
     """A long column that rises with ``key`` and holds about ``rows_per_bucket`` rows per value.
 
     Returns None when one bucket holds everything; the helpers below then use a
-    plain window.
-
-    ``key`` must be numeric (use ``unix_micros`` for timestamps). The width comes
-    from one small aggregate job over the key's range; the key's distribution is
-    assumed to be roughly even across that range. When the optimizer's size
-    estimate of ``df`` is at most ``rows_per_bucket`` bytes, the input cannot
-    hold more rows than one bucket, and no job runs.
+    plain window. ``key`` must be numeric (use ``unix_micros`` for timestamps).
+
+    Bucket bounds are approximate quantiles of ``key`` (one count job and one
+    quantile job over the key column), so a burst of rows in a short key range
+    gets as many buckets as its size needs. A row finds its bucket by a binary
+    search over the bounds inside the expression. Rows sharing one key value
+    stay together. When the largest input ``df`` reads is at most
+    ``rows_per_bucket`` bytes, one bucket is enough and no job runs.
     """
     estimate = _estimated_bytes(df)
     if estimate is not None and estimate <= rows_per_bucket:
         return None
-    row = df.select(key.cast("double").alias("k")).agg(
-        F.min("k").alias("lo"), F.max("k").alias("hi"), F.count("k").alias("n")
-    ).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
+    k = df.select(key.cast("double").alias("k")).where(F.col("k").isNotNull())
+    n = k.count()
+    if n <= rows_per_bucket:
         return None
-    buckets = max(1, math.ceil(row["n"] / max(1, rows_per_bucket)))
-    if buckets == 1:
+    # A quarter more buckets than the count needs, and a rank error of a tenth
+    # of a bucket, keep every bucket within ``rows_per_bucket`` rows.
+    buckets = math.ceil(1.25 * n / max(1, rows_per_bucket))
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(k.approxQuantile("k", probs, min(0.01, 0.1 / buckets))))
+    if not bounds:
         return None
-    lo = math.floor(row["lo"])
-    width = max(1, math.ceil((row["hi"] - lo + 1) / buckets))
-    return F.floor((key - F.lit(lo)) / F.lit(width)).cast("long")
+    return _rank_in(bounds, key.cast("double"))
+
+
+def _rank_in(bounds: list[float], value: Column) -> Column:
+    """Number of ``bounds`` (sorted) that are <= ``value``, by binary search."""
+    arr = F.lit(bounds)
+    steps = max(1, math.ceil(math.log2(len(bounds) + 1)))
+
+    def step(acc: Column, _: Column) -> Column:
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        go_right = F.element_at(arr, mid + 1) <= value
+        return (F.when(lo >= hi, acc)
+                .when(go_right, F.struct((mid + 1).alias("lo"), hi.alias("hi")))
+                .otherwise(F.struct(lo.alias("lo"), mid.alias("hi"))))
+
+    start = F.struct(F.lit(0).alias("lo"), F.lit(len(bounds)).alias("hi"))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
+    return found.cast("long")
 
 
 def _estimated_bytes(df: DataFrame) -> int | None:
+    """Size of the largest input the plan reads, from the optimizer's statistics (no job runs).
+
+    The jobs here derive their tables by filters, aggregates and lookups from
+    one main input, so that input bounds their rows; the plan's own estimate
+    multiplies sizes across joins and would overstate them.
+    """
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+        return max((int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())),
+                   default=0)
     except Exception:
         return None
 

@@ -58,3 +58,11 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order_by: Sequence[Colu
 def window_top_n(counts: DataFrame, window: str, value: str, count: str, n: int) -> DataFrame:
     """Per window, the ``n`` values with the highest count; ties go to the lower value."""
     return top_n_per_group(counts, [window], [F.col(count).desc(), F.col(value).asc()], n)
+
+
+def with_event_time(df: DataFrame, seconds_col: str, delay: str, name: str = "event_time") -> DataFrame:
+    """Event time from an epoch-seconds column, with a watermark tolerating ``delay`` of disorder.
+
+    ``delay`` of ``"0 seconds"`` suits ascending timestamps.
+    """
+    return df.withColumn(name, F.timestamp_seconds(F.col(seconds_col))).withWatermark(name, delay)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tideflow.functions.time import utc_hour_text
 from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_of, running
@@ -150,3 +150,92 @@ def stream_top_n(lines: DataFrame, root: str, checkpoint: str, n: int = 2,
     if finish:
         job.finish()
     return job.result()
+
+
+def ingest_stream(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Parse a line stream into a readings table and a rejects table under ``root``.
+
+    Each micro-batch appends one committed version to each table; a batch run
+    again after a restart finds its versions committed and writes nothing.
+    Returns ``(readings, rejects)`` as stored.
+    """
+    from tideflow.sources.sensor import READING_SCHEMA, ingest_readings
+
+    tables = BatchTables(lines.sparkSession, root)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        readings, rejects = ingest_readings(batch, dedupe=False)
+        tables.write("readings", batch_id, readings)
+        tables.write("rejects", batch_id, rejects)
+
+    run_to_end(distinct_lines(lines).writeStream.foreachBatch(foreach_batch(process)), checkpoint, available_now)
+    reject_schema = StructType([StructField("seq", LongType()), StructField("line", StringType()),
+                                StructField("reason", StringType())])
+    return tables.appended("readings", READING_SCHEMA), tables.appended("rejects", reject_schema)
+
+
+class LateWindows:
+    """Per sensor and tumbling event-time window, counts of the readings kept, revised as late ones arrive.
+
+    Each reading is classed against the watermark before it (as
+    ``operators.lateness.late_classes`` does for a stored log): on-time and
+    late-but-accepted readings add to their window's count and level sum, which
+    are upserted per batch; dropped readings go to a side table. Batches must
+    arrive in ``seq`` order.
+    """
+
+    COUNT_SCHEMA = StructType([
+        StructField("id", StringType()), StructField("window_start", TimestampType()),
+        StructField("window_end", TimestampType()), StructField("cnt", LongType()), StructField("vc_sum", LongType())])
+
+    def __init__(self, spark: SparkSession, root: str, size: str = "10 seconds", delay_ms: int = 3000,
+                 grace_ms: int = 2000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET):
+        self.tables = BatchTables(spark, root)
+        self.size, self.delay_ms, self.grace_ms = size, delay_ms, grace_ms
+        self.rows_per_bucket = rows_per_bucket
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        from tideflow.operators.lateness import late_classes
+        from tideflow.sources.sensor import READING_SCHEMA
+
+        t = self.tables
+        meta = t.previous("max", batch_id, MAX_SCHEMA)
+        prev_max = meta.first()["max_event_time"] if meta is not None else None
+        readings = batch.select(*READING_COLUMNS)
+        if prev_max is not None:
+            # The highest earlier event time enters as a row ahead of the batch.
+            ahead = t.spark.createDataFrame([(None, None, None, None, None, prev_max, None)], READING_SCHEMA)
+            classed = late_classes(readings.unionByName(ahead), self.size, self.delay_ms, self.grace_ms,
+                                   rows_per_bucket=self.rows_per_bucket).where(F.col("seq").isNotNull())
+        else:
+            classed = late_classes(readings, self.size, self.delay_ms, self.grace_ms,
+                                   rows_per_bucket=self.rows_per_bucket)
+        classed = t.write("classed", batch_id, classed.select(*READING_COLUMNS, "window_start", "window_end", "class"))
+        t.write("dropped", batch_id, classed.where(F.col("class") == "dropped").select(*READING_COLUMNS))
+        kept = classed.where(F.col("class") != "dropped").groupBy("id", "window_start", "window_end").agg(
+            F.count(F.lit(1)).alias("cnt"), F.sum(F.col("vc").cast("long")).alias("vc_sum"))
+        prev = t.previous("counts", batch_id, self.COUNT_SCHEMA)
+        if prev is not None:
+            kept = kept.unionByName(prev).groupBy("id", "window_start", "window_end").agg(
+                F.sum("cnt").alias("cnt"), F.sum("vc_sum").alias("vc_sum"))
+        t.write("counts", batch_id, kept)
+        batch_max = readings.agg(F.max("event_time")).first()[0]
+        new_max = max([v for v in (prev_max, batch_max) if v is not None], default=None)
+        t.write("max", batch_id, t.spark.createDataFrame([(new_max,)], MAX_SCHEMA))
+
+    def result(self) -> DataFrame:
+        return self.tables.latest("counts", self.COUNT_SCHEMA)
+
+    def dropped(self) -> DataFrame:
+        from tideflow.sources.sensor import READING_SCHEMA
+
+        return self.tables.appended("dropped", READING_SCHEMA)
+
+
+def stream_late_windows(lines: DataFrame, root: str, checkpoint: str,
+                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                        available_now: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Run the late-data windows over a line stream; returns (window counts, dropped readings)."""
+    job = LateWindows(lines.sparkSession, root, rows_per_bucket=rows_per_bucket)
+    run_to_end(stream_readings(lines).writeStream.foreachBatch(foreach_batch(job.process)), checkpoint, available_now)
+    return job.result(), job.dropped()

@@ -170,3 +170,23 @@ def run_unique_visitors(actions: DataFrame, root: str, checkpoint: str, lg_k: in
     out = tables.latest("days", days.schema)
     return out.select("day", F.hll_sketch_estimate("sketch").alias("uv"))
 
+
+
+def run_checkin_bitmaps(actions: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> DataFrame:
+    """Per member and month, the check-in bitmap merged from an action stream.
+
+    ``bit_or`` ignores repeated days, so redelivered rows need no deduplication.
+    """
+    from tideflow.functions.time import utc_day_of_month, utc_month_text
+
+    tables = BatchTables(actions.sparkSession, root)
+    signs = actions.where((F.col("action") == "sign") & F.col("user_id").isNotNull()).select(
+        "user_id", utc_month_text(F.col("ts")).alias("month"), utc_day_of_month(F.col("ts")).alias("day"))
+    masks = signs.groupBy("user_id", "month").agg(F.bit_or(F.expr("shiftleft(1L, day - 1)")).alias("mask"))
+
+    def process(changed: DataFrame, batch_id: int) -> None:
+        upsert(tables, "masks", batch_id, changed, ["user_id", "month"])
+
+    run_to_end(masks.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
+    out = tables.latest("masks", masks.schema)
+    return out.select("user_id", "month", "mask", F.bit_count("mask").cast("int").alias("days"))
