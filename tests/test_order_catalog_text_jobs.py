@@ -125,3 +125,32 @@ def test_java_token_rule(spark):
     df = spark.createDataFrame([(k,) for k in cases], "line string")
     got = {r.line: r.t for r in df.select("line", split_drop_trailing(F.col("line"), " ").alias("t")).collect()}
     assert got == cases
+
+
+def test_order_tables_and_replay(spark, odd_dir, tmp_path):
+    import shutil
+
+    paths = commerce.flash_sale_order_tables(spark, odd_dir, str(tmp_path / "out"))
+    from tideflow.sources.tables import read_latest
+
+    orders = read_latest(spark, paths["voucher_orders"])
+    before = spark.read.parquet(f"{odd_dir}/voucher_orders.parquet").count()
+    stored = commerce.order_ingest(spark, odd_dir).count()
+    assert orders.count() == before + stored
+    # Replay against a copy of the tables whose order table already holds the new orders.
+    copy = tmp_path / "tables"
+    copy.mkdir()
+    for name in ("order_attempts", "vouchers"):
+        shutil.copy(f"{odd_dir}/{name}.parquet", copy / f"{name}.parquet")
+    orders.write.parquet(str(copy / "voucher_orders.parquet"))
+    assert commerce.order_ingest(spark, str(copy)).count() == 0
+
+
+def test_new_members_are_appended(spark, odd_dir, tmp_path):
+    from tideflow.plans import members
+
+    path = members.append_new_members(spark, odd_dir, str(tmp_path / "members"))
+    grown = spark.read.parquet(path)
+    base = spark.read.parquet(f"{odd_dir}/members.parquet")
+    assert grown.count() == base.count() + members.register_new_members(spark, odd_dir).count()
+    assert grown.select("id").distinct().count() == grown.count()

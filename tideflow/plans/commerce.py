@@ -143,3 +143,29 @@ def voucher_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 VOUCHER_SPLIT_SQL = """SELECT id AS voucher_id, stock, begin_time, end_time, create_time, update_time
 FROM vouchers WHERE type = 1"""
+
+
+def flash_sale_order_tables(spark: SparkSession, tables_dir: str, out_dir: str,
+                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> dict[str, str]:
+    """Write the outcome of a whole flash sale as new table versions under ``out_dir``.
+
+    ``outcomes`` holds every attempt's label, ``voucher_orders`` the stored
+    orders followed by the new ones, ``sales`` each flash-sale voucher with its
+    remaining stock. Running this again against the written order table stores
+    nothing new, because every (user, voucher) stored once is skipped.
+    """
+    from tideflow.sources.tables import write_version
+
+    orders = read_table(spark, tables_dir, "voucher_orders")
+    stored = _stored(spark, tables_dir, rows_per_bucket)
+    new_rows = stored.select(
+        F.col("order_id").alias("id"), "user_id", "voucher_id", F.col("pay_type").cast("int").alias("pay_type"),
+        F.col("status").cast("int").alias("status"), "create_time",
+        *[F.lit(None).cast("timestamp").alias(c) for c in ("pay_time", "use_time", "refund_time")],
+        F.col("create_time").alias("update_time"))
+    flow = flash_sale_order_flow(spark, tables_dir, rows_per_bucket)
+    paths = {name: f"{out_dir}/{name}" for name in ("outcomes", "voucher_orders", "sales")}
+    write_version(flash_sale_allocation(spark, tables_dir, rows_per_bucket), paths["outcomes"], 0)
+    write_version(orders.unionByName(new_rows.select(*orders.columns)), paths["voucher_orders"], 0)
+    write_version(flow.select("voucher_id", F.col("stock_after").alias("stock")), paths["sales"], 0)
+    return paths
