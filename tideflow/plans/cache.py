@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tideflow.operators import social
 from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET
-from tideflow.plans.social import EDGES_SQL, FOLLOW_ROWS_SQL, INBOX_SQL, LIKES_CTE_SQL, _posts, actions
+from tideflow.plans.social import ACTION_FIELDS, EDGES_SQL, FOLLOW_ROWS_SQL, INBOX_SQL, LIKES_CTE_SQL, _posts, actions
 from tideflow.sources.tables import read_table
 
 # Size limits of a healthy cache entry.
@@ -18,7 +18,7 @@ MAX_COLLECTION_MEMBERS = 500
 def cache_entry_sizes(spark: SparkSession, tables_dir: str,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Every cache entry the app builds, with its kind and size (members or bytes)."""
-    acts = actions(spark, tables_dir, "like", "follow", "unfollow")
+    acts = actions(spark, tables_dir, "like", "follow", "unfollow", columns=ACTION_FIELDS)
     posts = _posts(spark, tables_dir)
     live = social.like_state(social.like_toggles(acts, posts))
     likers = live.groupBy("post_id").agg(F.count(F.lit(1)).alias("size")).select(

@@ -14,17 +14,24 @@ from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_of, runni
 from tideflow.sources.tables import distinct_rows, read_table
 
 
-def actions(spark: SparkSession, tables_dir: str, *kinds: str, where: Column | None = None) -> DataFrame:
-    """The request log, one row per distinct seq, optionally only the given actions.
+ACTION_FIELDS = ["ts", "user_id", "action", "target_id"]
 
-    Copies of a seq are identical rows, so the filter runs before copies are
-    dropped: it reaches the Parquet scan and only matching rows are shuffled.
+
+def actions(spark: SparkSession, tables_dir: str, *kinds: str, where: Column | None = None,
+            columns: list[str] | None = None) -> DataFrame:
+    """The request log, one row per distinct seq, optionally only the given actions and columns.
+
+    Copies of a seq are identical rows, so the filter and the column choice
+    run before copies are dropped: the filter reaches the Parquet scan, and only
+    matching rows and the needed columns (always with ``seq``) are shuffled.
     """
     log = read_table(spark, tables_dir, "member_actions")
     if kinds:
         log = log.where(F.col("action").isin(*kinds))
     if where is not None:
         log = log.where(where)
+    if columns is not None:
+        log = log.select("seq", *[c for c in columns if c != "seq"])
     return distinct_rows(log)
 
 
@@ -47,7 +54,8 @@ live AS (
 
 
 def _live(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return social.like_state(social.like_toggles(actions(spark, tables_dir, "like"), _posts(spark, tables_dir)))
+    toggles = social.like_toggles(actions(spark, tables_dir, "like", columns=ACTION_FIELDS), _posts(spark, tables_dir))
+    return social.like_state(toggles)
 
 
 def like_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +147,7 @@ def _views(acts: DataFrame) -> DataFrame:
 
 def like_flags(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per post view: whether the viewer's like on that post was live at that moment."""
-    acts = actions(spark, tables_dir, "like", "view_post")
+    acts = actions(spark, tables_dir, "like", "view_post", columns=ACTION_FIELDS)
     toggles = social.like_toggles(acts, _posts(spark, tables_dir))
     out = social.liked_at_view(_views(acts), toggles, rows_per_bucket)
     return out.select("seq", "user_id", "post_id", "is_liked")
@@ -160,7 +168,7 @@ LIKE_FLAGS_SQL = f"WITH {_FLAGS_CTE_SQL}\nSELECT seq, user_id, post_id, is_liked
 def post_detail_requests(spark: SparkSession, tables_dir: str,
                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Every post view answered with the post, its author's profile and the viewer's like then."""
-    acts = actions(spark, tables_dir, "like", "view_post")
+    acts = actions(spark, tables_dir, "like", "view_post", columns=ACTION_FIELDS)
     posts = _posts(spark, tables_dir)
     toggles = social.like_toggles(acts, posts)
     flagged = social.liked_at_view(_views(acts), toggles, rows_per_bucket)
@@ -180,7 +188,7 @@ FROM flags f LEFT JOIN posts p ON p.id = f.post_id LEFT JOIN members m ON m.id =
 
 def follow_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current follow edges: user_id, follow_user_id, since."""
-    return social.follow_state(actions(spark, tables_dir, "follow", "unfollow"))
+    return social.follow_state(actions(spark, tables_dir, "follow", "unfollow", columns=ACTION_FIELDS))
 
 
 FOLLOW_ROWS_SQL = """follow_rows AS (
@@ -197,7 +205,7 @@ FOLLOW_STATE_SQL = f"WITH {_FOLLOWS_CTE_SQL}\nSELECT user_id, follow_user_id, si
 
 def common_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each profile visit pair, the accounts followed by both members."""
-    acts = actions(spark, tables_dir, "view_user", "follow", "unfollow")
+    acts = actions(spark, tables_dir, "view_user", "follow", "unfollow", columns=ACTION_FIELDS)
     pairs = acts.where((F.col("action") == "view_user") & F.col("user_id").isNotNull() & F.col("target_id").isNotNull()
                        & (F.col("user_id") != F.col("target_id")))
     pairs = pairs.select("user_id", F.col("target_id").alias("other_id")).distinct()
@@ -214,7 +222,8 @@ FROM pairs p JOIN edges a ON a.user_id = p.user_id JOIN edges b ON b.user_id = p
 
 
 def _inbox(spark: SparkSession, tables_dir: str, rows_per_bucket: int) -> DataFrame:
-    intervals = social.follow_intervals(actions(spark, tables_dir, "follow", "unfollow"), rows_per_bucket)
+    follows = actions(spark, tables_dir, "follow", "unfollow", columns=ACTION_FIELDS)
+    intervals = social.follow_intervals(follows, rows_per_bucket)
     return social.fan_out(_posts(spark, tables_dir), intervals)
 
 
@@ -264,7 +273,7 @@ FROM paged p JOIN chained c ON c.follower_id = p.follower_id AND c.page = p.page
 def posts_in_list_order(spark: SparkSession, tables_dir: str,
                         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Posts of each member's viewed-id list, at the position of their first occurrence."""
-    acts = actions(spark, tables_dir, "view_post")
+    acts = actions(spark, tables_dir, "view_post", columns=ACTION_FIELDS)
     views = _views(acts).where(F.col("user_id").isNotNull())
     firsts = social.first_positions(views, rows_per_bucket)
     posts = _posts(spark, tables_dir).select(F.col("id").alias("post_id"), "title")
