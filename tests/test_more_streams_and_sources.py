@@ -80,3 +80,28 @@ def test_late_windows_stream_equals_batch(spark, odd_dir, tmp_path):
         counts, dropped = sensor_streams.stream_late_windows(lines, str(tmp_path / "t"), str(tmp_path / "ck"))
     assert_same(counts, odd_dir, sensor.WINDOWS_WITH_LATENESS_SQL)
     assert_same(dropped, odd_dir, sensor.DROPPED_READINGS_SQL)
+
+
+def test_set_up_and_tear_down_once_per_task(spark, tmp_path):
+    import pandas as pd
+
+    from tideflow.operators.transforms import map_partitions
+
+    log = tmp_path / "tasks.log"
+
+    def setup():
+        return {"rows": 0}
+
+    def teardown(state):
+        with open(log, "a", encoding="utf-8") as fh:
+            fh.write(f"{state['rows']}\n")
+
+    def add_one(state, batch: pd.DataFrame) -> pd.DataFrame:
+        state["rows"] += len(batch)
+        return pd.DataFrame({"v": batch["id"] + 1})
+
+    df = spark.range(0, 1000, numPartitions=5)
+    out = map_partitions(df, add_one, "v long", setup, teardown)
+    assert sorted(r.v for r in out.collect()) == list(range(1, 1001))
+    counts = [int(x) for x in log.read_text(encoding="utf-8").split()]
+    assert len(counts) == 5 and sum(counts) == 1000
