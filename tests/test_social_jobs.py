@@ -42,3 +42,10 @@ BUCKETED = [
 @pytest.mark.parametrize("job,sql", BUCKETED, ids=[c[0].__name__ for c in BUCKETED])
 def test_many_buckets_give_the_same_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir, rows_per_bucket=50), odd_dir, sql)
+
+
+def test_inbox_table_is_written(spark, odd_dir, tmp_path):
+    from sqlcheck import spark_rows
+
+    path = social.feed_inbox_table(spark, odd_dir, str(tmp_path / "inbox"))
+    assert spark_rows(spark.read.parquet(path)) == spark_rows(social.feed_fan_out(spark, odd_dir))

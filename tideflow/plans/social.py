@@ -286,3 +286,12 @@ listed AS (
   FROM actions WHERE action = 'view_post' AND user_id IS NOT NULL AND target_id IS NOT NULL)
 SELECT l.user_id, CAST(min(l.pos) AS BIGINT) AS pos, l.post_id, p.title
 FROM listed l JOIN posts p ON p.id = l.post_id GROUP BY l.user_id, l.post_id, p.title"""
+
+
+def feed_inbox_table(spark: SparkSession, tables_dir: str, out_dir: str,
+                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> str:
+    """Write the inbox of every follower as a new table version, partitioned by follower; returns its folder."""
+    from tideflow.sources.tables import write_version
+
+    inbox = _inbox(spark, tables_dir, rows_per_bucket).repartition("follower_id")
+    return write_version(inbox, out_dir, 0)
