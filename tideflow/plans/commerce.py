@@ -9,7 +9,7 @@ from tideflow.operators import commerce
 from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET
 from tideflow.operators.tables import split_records
 from tideflow.session import new_run_dir
-from tideflow.sources.tables import distinct_rows, read_latest, read_table
+from tideflow.sources.tables import distinct_rows, read_latest, read_table, write_version
 
 
 def _attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,8 +154,6 @@ def flash_sale_order_tables(spark: SparkSession, tables_dir: str, out_dir: str,
     remaining stock. Running this again against the written order table stores
     nothing new, because every (user, voucher) stored once is skipped.
     """
-    from tideflow.sources.tables import write_version
-
     orders = read_table(spark, tables_dir, "voucher_orders")
     stored = _stored(spark, tables_dir, rows_per_bucket)
     new_rows = stored.select(

@@ -14,7 +14,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from tideflow.functions.time import utc_hour_text
 from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_of, running
 from tideflow.operators.windows import window_top_n
-from tideflow.sources.sensor import READING_COLUMNS, parse_lines
+from tideflow.operators.lateness import late_classes
+from tideflow.sources.sensor import READING_COLUMNS, READING_SCHEMA, ingest_readings, parse_lines
 from tideflow.sources.tables import committed_versions
 from tideflow.streaming.runner import BatchTables, foreach_batch, run_to_end
 
@@ -159,8 +160,6 @@ def ingest_stream(lines: DataFrame, root: str, checkpoint: str, available_now: b
     again after a restart finds its versions committed and writes nothing.
     Returns ``(readings, rejects)`` as stored.
     """
-    from tideflow.sources.sensor import READING_SCHEMA, ingest_readings
-
     tables = BatchTables(lines.sparkSession, root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -195,9 +194,6 @@ class LateWindows:
         self.rows_per_bucket = rows_per_bucket
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        from tideflow.operators.lateness import late_classes
-        from tideflow.sources.sensor import READING_SCHEMA
-
         t = self.tables
         meta = t.previous("max", batch_id, MAX_SCHEMA)
         prev_max = meta.first()["max_event_time"] if meta is not None else None
@@ -227,8 +223,6 @@ class LateWindows:
         return self.tables.latest("counts", self.COUNT_SCHEMA)
 
     def dropped(self) -> DataFrame:
-        from tideflow.sources.sensor import READING_SCHEMA
-
         return self.tables.appended("dropped", READING_SCHEMA)
 
 
