@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1 << 22
+# Most quantile bounds asked for in one pass.
+MAX_GRID = 1 << 16
 
 _BUCKET = "_bkt"
 
@@ -35,25 +37,29 @@ def bucket_of(df: DataFrame, key: Column, rows_per_bucket: int = DEFAULT_ROWS_PE
     Returns None when one bucket holds everything; the helpers below then use a
     plain window. ``key`` must be numeric (use ``unix_micros`` for timestamps).
 
-    Bucket bounds are approximate quantiles of ``key`` (one count job and one
-    quantile job over the key column), so a burst of rows in a short key range
-    gets as many buckets as its size needs. A row finds its bucket by a binary
-    search over the bounds inside the expression. Rows sharing one key value
+    Bucket bounds are approximate quantiles of ``key`` (one job over the key
+    column gives the count and a quantile grid), so a burst of rows in a short
+    key range gets as many buckets as its size needs. A row finds its bucket by
+    a binary search over the bounds inside the expression. Rows sharing one key value
     stay together. When the largest input ``df`` reads is at most
     ``rows_per_bucket`` bytes, one bucket is enough and no job runs.
     """
     estimate = _estimated_bytes(df)
     if estimate is not None and estimate <= rows_per_bucket:
         return None
+    # One pass gives the count and a quantile grid fine enough for the most
+    # buckets the input could need (each row takes at least a byte of input).
+    grid = min(MAX_GRID, max(2, math.ceil(1.25 * (estimate or MAX_GRID * rows_per_bucket) / rows_per_bucket)))
+    probs = [i / grid for i in range(1, grid)]
     k = df.select(key.cast("double").alias("k")).where(F.col("k").isNotNull())
-    n = k.count()
-    if n <= rows_per_bucket:
+    row = k.agg(F.count("k").alias("n"), F.percentile_approx("k", probs, 10 * grid).alias("q")).first()
+    n = row["n"]
+    if n <= rows_per_bucket or not row["q"]:
         return None
-    # A quarter more buckets than the count needs, and a rank error of a tenth
-    # of a bucket, keep every bucket within ``rows_per_bucket`` rows.
-    buckets = math.ceil(1.25 * n / max(1, rows_per_bucket))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(k.approxQuantile("k", probs, min(0.01, 0.1 / buckets))))
+    # A quarter more buckets than the count needs keeps each within the bound.
+    buckets = min(grid, math.ceil(1.25 * n / rows_per_bucket))
+    picks = sorted({min(len(row["q"]) - 1, round(i * grid / buckets) - 1) for i in range(1, buckets)})
+    bounds = sorted(set(row["q"][i] for i in picks if i >= 0))
     if not bounds:
         return None
     return _rank_in(bounds, key.cast("double"))
