@@ -105,3 +105,20 @@ def test_set_up_and_tear_down_once_per_task(spark, tmp_path):
     assert sorted(r.v for r in out.collect()) == list(range(1, 1001))
     counts = [int(x) for x in log.read_text(encoding="utf-8").split()]
     assert len(counts) == 5 and sum(counts) == 1000
+
+
+def test_stream_lines_ends_with_its_input(spark, tmp_path):
+    from tideflow.sources.text import stream_lines
+    from tideflow.streaming.runner import run_to_end
+
+    # Made-up text files for the stream.
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.txt").write_text("hello flink\nhello world\n", encoding="utf-8")
+    (folder / "b.txt").write_text("hello java\n", encoding="utf-8")
+    out = tmp_path / "out"
+    writer = stream_lines(spark, str(folder), max_files_per_trigger=1).writeStream.format("parquet").option(
+        "path", str(out))
+    run_to_end(writer, str(tmp_path / "ck"))
+    assert sorted(r.value for r in spark.read.parquet(str(out)).collect()) == ["hello flink", "hello java",
+                                                                             "hello world"]
