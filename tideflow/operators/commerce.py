@@ -44,12 +44,14 @@ def pre_checks(attempts: DataFrame, sales: DataFrame) -> DataFrame:
 
 def allocate(attempts: DataFrame, sales: DataFrame, order: Sequence[str] = ("ts", "seq"),
              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, accepted_before: DataFrame | None = None,
-             units_before: DataFrame | None = None) -> DataFrame:
+             units_before: DataFrame | None = None, bucket: Column | None = None) -> DataFrame:
     """Label every attempt (seq, ts, user_id, voucher_id) with its ``outcome``.
 
     ``order`` is the service order within a voucher. ``accepted_before``
     (voucher_id, user_id) and ``units_before`` (voucher_id, units) carry the
     state of earlier batches when attempts arrive in several batches.
+    ``bucket`` may give bucket bounds on ``order[0]`` computed once from the
+    raw log, sparing a pass over the derived rows.
     """
     checked = pre_checks(attempts, sales)
     eligible = checked.where(F.col("pre").isNull())
@@ -63,10 +65,11 @@ def allocate(attempts: DataFrame, sales: DataFrame, order: Sequence[str] = ("ts"
         F.min(key).alias("_first"))
     eligible = eligible.join(firsts, ["voucher_id", "user_id"], "left")
     eligible = eligible.withColumn("_flag", F.coalesce(key == F.col("_first"), F.lit(False)).cast("int"))
-    if order[0] == "ts":
-        bucket = time_bucket(eligible, "ts", rows_per_bucket)
-    else:
-        bucket = bucket_of(eligible, F.col(order[0]), rows_per_bucket)
+    if bucket is None:
+        if order[0] == "ts":
+            bucket = time_bucket(eligible, "ts", rows_per_bucket)
+        else:
+            bucket = bucket_of(eligible, F.col(order[0]), rows_per_bucket)
     counted = running(eligible, {"_q": ("sum", F.col("_flag"))}, ["voucher_id"], [F.col(c) for c in order],
                       bucket, inclusive=False)
     if units_before is not None:
@@ -90,16 +93,18 @@ def order_id(ts: Column, counter: Column) -> Column:
     return (F.unix_seconds(ts) - F.lit(ORDER_ID_EPOCH)) * F.lit(1 << ORDER_ID_COUNTER_BITS) + counter
 
 
-def assign_order_ids(accepted: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def assign_order_ids(accepted: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                     bucket: Column | None = None) -> DataFrame:
     """Adds ``order_id``; the counter restarts at 1 on each UTC day in (ts, seq) order."""
     dated = accepted.withColumn("_day", utc_date(F.col("ts")))
-    ranked = running_rank(dated, "_counter", ["_day"], [F.col("ts"), F.col("seq")],
-                          time_bucket(dated, "ts", rows_per_bucket))
+    if bucket is None:
+        bucket = time_bucket(dated, "ts", rows_per_bucket)
+    ranked = running_rank(dated, "_counter", ["_day"], [F.col("ts"), F.col("seq")], bucket)
     return ranked.withColumn("order_id", order_id(F.col("ts"), F.col("_counter"))).drop("_day", "_counter")
 
 
 def store_orders(messages: DataFrame, existing_orders: DataFrame, sales: DataFrame,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, bucket: Column | None = None) -> DataFrame:
     """Orders stored from queued messages (order_id, seq, ts, user_id, voucher_id).
 
     Redelivered messages count once; a message is skipped when the user already
@@ -111,8 +116,9 @@ def store_orders(messages: DataFrame, existing_orders: DataFrame, sales: DataFra
     once = once.join(first, ["voucher_id", "user_id"]).where(
         F.struct("ts", "seq") == F.col("_first")).drop("_first")
     fresh = once.join(existing_orders.select("voucher_id", "user_id").distinct(), ["voucher_id", "user_id"], "left_anti")
-    ranked = running_rank(fresh, "_n", ["voucher_id"], [F.col("ts"), F.col("seq")],
-                          time_bucket(fresh, "ts", rows_per_bucket))
+    if bucket is None:
+        bucket = time_bucket(fresh, "ts", rows_per_bucket)
+    ranked = running_rank(fresh, "_n", ["voucher_id"], [F.col("ts"), F.col("seq")], bucket)
     ranked = ranked.join(sales.select("voucher_id", "stock"), "voucher_id", "left")
     stored = ranked.where(F.col("_n") <= F.coalesce(F.col("stock"), F.lit(0)))
     return stored.select("order_id", "user_id", "voucher_id", F.lit(1).alias("status"), F.lit(1).alias("pay_type"),

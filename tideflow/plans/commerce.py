@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideflow.operators import commerce
-from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET
+from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, time_bucket
 from tideflow.operators.tables import split_records
 from tideflow.session import new_run_dir
 from tideflow.sources.tables import distinct_rows, read_latest, read_table, write_version
@@ -20,8 +20,17 @@ def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return commerce.flash_sales(read_table(spark, tables_dir, "vouchers"))
 
 
-def _labelled(spark: SparkSession, tables_dir: str, rows_per_bucket: int) -> DataFrame:
-    return commerce.allocate(_attempts(spark, tables_dir), _sales(spark, tables_dir), rows_per_bucket=rows_per_bucket)
+def _time_bucket(spark: SparkSession, tables_dir: str, rows_per_bucket: int):
+    """Bucket bounds on attempt time, from the raw log once; every derived set of attempts shares them."""
+    raw = read_table(spark, tables_dir, "order_attempts").select("ts")
+    return time_bucket(raw, "ts", rows_per_bucket)
+
+
+def _labelled(spark: SparkSession, tables_dir: str, rows_per_bucket: int, bucket=None) -> DataFrame:
+    if bucket is None:
+        bucket = _time_bucket(spark, tables_dir, rows_per_bucket)
+    return commerce.allocate(_attempts(spark, tables_dir), _sales(spark, tables_dir), rows_per_bucket=rows_per_bucket,
+                             bucket=bucket)
 
 
 def flash_sale_allocation(spark: SparkSession, tables_dir: str,
@@ -54,9 +63,11 @@ labelled AS (
 FLASH_SALE_ALLOCATION_SQL = f"WITH {_ALLOCATION_CTE_SQL}\nSELECT seq, voucher_id, user_id, outcome FROM labelled"
 
 
-def _with_ids(spark: SparkSession, tables_dir: str, rows_per_bucket: int) -> DataFrame:
-    accepted = _labelled(spark, tables_dir, rows_per_bucket).where(F.col("outcome") == "accepted")
-    return commerce.assign_order_ids(accepted, rows_per_bucket)
+def _with_ids(spark: SparkSession, tables_dir: str, rows_per_bucket: int, bucket=None) -> DataFrame:
+    if bucket is None:
+        bucket = _time_bucket(spark, tables_dir, rows_per_bucket)
+    accepted = _labelled(spark, tables_dir, rows_per_bucket, bucket).where(F.col("outcome") == "accepted")
+    return commerce.assign_order_ids(accepted, rows_per_bucket, bucket)
 
 
 def order_id_assignment(spark: SparkSession, tables_dir: str,
@@ -75,9 +86,10 @@ ORDER_ID_ASSIGNMENT_SQL = f"WITH {_IDS_CTE_SQL}\nSELECT seq, order_id FROM with_
 
 
 def _stored(spark: SparkSession, tables_dir: str, rows_per_bucket: int) -> DataFrame:
-    messages = _with_ids(spark, tables_dir, rows_per_bucket)
+    bucket = _time_bucket(spark, tables_dir, rows_per_bucket)
+    messages = _with_ids(spark, tables_dir, rows_per_bucket, bucket)
     existing = read_table(spark, tables_dir, "voucher_orders")
-    return commerce.store_orders(messages, existing, _sales(spark, tables_dir), rows_per_bucket)
+    return commerce.store_orders(messages, existing, _sales(spark, tables_dir), rows_per_bucket, bucket)
 
 
 def order_ingest(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
