@@ -80,14 +80,22 @@ def _index(size: int):
             out = table.drop_columns(["text"])
             for name, values, type_ in (
                     ("n_shingles", [len(s) for s in sets], pa.int64()), ("kind", kind, pa.int64()),
-                    ("lists", [_list_keys(s).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
-                    ("members", [s.view(np.int64) for s in sets], pa.list_(pa.int64()))):
+                    ("lists", [_list_keys(s).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64()))):
                 out = out.append_column(name, pa.array(values, type_))
             yield from out.to_batches()
 
     return run
 
 
+def _members(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in chunks(batches, "text", CHUNK_BYTES):
+            sets = [s.view(np.int64) for s in shingle_sets(table.column("text"), size)]
+            yield from table.select(["kind"]).append_column("members", pa.array(sets, pa.list_(pa.int64()))).to_batches()
+
+    return run
+
+
 def groups_of(nodes: DataFrame, links: DataFrame, job: str) -> DataFrame:
     """The smallest ``kind`` that each kind in ``links`` (a, b) reaches, as (kind, root); unlinked nodes are their own."""
     both = stored(links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), job)
@@ -124,14 +132,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     """
     limit = 1 - percent / 100
     read = docs.select("doc_id", "text", *row_key()).mapInArrow(
-        _index(size), "doc_id long, row_hash long, row_hash2 int, n_shingles long, kind long, lists array<long>, members array<long>")
+        _index(size), "doc_id long, row_hash long, row_hash2 int, n_shingles long, kind long, lists array<long>")
     rows = stored(read, "shingle-sets")
-    kinds = stored(rows.where("kind is not null").groupBy("kind").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("lists").alias("lists")), "set-classes")
+    kinds = stored(rows.where("kind is not null").groupBy("kind").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("lists").alias("lists"), F.min(F.struct("row_hash", "row_hash2")).alias("row")), "set-classes")
     entries = kinds.select(F.explode("lists").alias("list"), "kind", "size")
     full = entries.groupBy("list").agg(F.count("*").alias("n")).where("n > 1").select("list")
     # Distance to a pivot of the list, unknown at first, and the group so far.
     open_ = stored(entries.join(full, "list").select("list", "kind", "size", F.lit(None).cast("double").alias("distance"), F.col("kind").alias("root")), "set-lists")
-    sets = stored(rows.join(open_.select("kind").distinct(), "kind", "left_semi").groupBy("kind").agg(F.first("members").alias("members")), "set-members")
+    # Only sets that meet others are needed whole; one document of each class gives them.
+    met = kinds.join(open_.select("kind").distinct(), "kind", "left_semi").select("kind", "row.*")
+    sets = docs.select("text", *row_key()).join(met.hint("shuffle_hash"), ["row_hash", "row_hash2"]).select("kind", "text").mapInArrow(_members(size), "kind long, members array<long>")
+    sets = stored(sets.groupBy("kind").agg(F.first("members").alias("members")), "set-members")
     links = open_.select(F.col("kind").alias("a"), F.col("kind").alias("b")).limit(0)
     roots = kinds.select("kind", F.col("kind").alias("root"))
     pivots = 1
