@@ -11,7 +11,8 @@ the others, and their answers serve the rest:
 * members of one list that are already in one group need no comparison at all;
 * the distance 1 - similarity obeys the triangle inequality, so two sets whose distances
   to a pivot differ by more than the limit can't be linked;
-* sets whose sizes alone rule out a link are skipped.
+* members that no other open set has can't be shared, which leaves most copies edited
+  beyond the limit without a possible partner; sizes rule out others.
 
 Pivots double from round to round, so a list is done after few rounds whatever it holds.
 """
@@ -120,6 +121,13 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(b, "b").join(a, "a").select("a", "b", shared.alias("shared"), (F.size("_a") + F.size("_b") - shared).alias("all"))
 
 
+def _common(open_: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many members of each open set at least one other open set has too, as (kind, common)."""
+    members = sets.join(open_.select("kind").distinct(), "kind", "left_semi").select("kind", F.explode("members").alias("member"))
+    alone = members.groupBy("member").agg(F.count("*").alias("n"), F.min("kind").alias("kind")).where("n = 1").groupBy("kind").agg(F.count("*").alias("alone"))
+    return open_.select("kind", "size").distinct().join(alone, "kind", "left").select("kind", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The near-duplicate group of each row of ``docs``.
 
@@ -137,9 +145,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     kinds = stored(rows.where("kind is not null").groupBy("kind").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("lists").alias("lists"), F.min(F.struct("row_hash", "row_hash2")).alias("row")), "set-classes")
     entries = kinds.select(F.explode("lists").alias("list"), "kind", "size")
-    full = entries.groupBy("list").agg(F.count("*").alias("n")).where("n > 1").select("list")
+    full = stored(entries.groupBy("list").agg(F.count("*").alias("n")).where("n > 1"), "set-list-sizes")
+    # The original among edited copies meets more sets than they do, and as a pivot it links them all at once.
+    central = entries.join(full, "list").groupBy("kind").agg(F.sum("n").alias("met"))
     # Distance to a pivot of the list, unknown at first, and the group so far.
-    open_ = stored(entries.join(full, "list").select("list", "kind", "size", F.lit(None).cast("double").alias("distance"), F.col("kind").alias("root")), "set-lists")
+    open_ = stored(entries.join(full, "list").join(central, "kind").select("list", "kind", "met", "size", F.col("size").alias("common"), F.lit(None).cast("double").alias("distance"), F.col("kind").alias("root")), "set-lists")
     # Only sets that meet others are needed whole; one document of each class gives them.
     met = kinds.join(open_.select("kind").distinct(), "kind", "left_semi").select("kind", "row.*")
     sets = docs.select("text", *row_key()).join(met.hint("shuffle_hash"), ["row_hash", "row_hash2"]).select("kind", "text").mapInArrow(_members(size), "kind long, members array<long>")
@@ -149,10 +159,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     pivots = 1
     while not open_.isEmpty():
         slot = F.pmod(F.xxhash64("kind", "list"), F.lit(pivots))
-        chosen = open_.groupBy("list", slot.alias("slot")).agg(F.min(F.struct("kind", "size", "distance", "root")).alias("p"))
-        chosen = stored(chosen.select("list", *(F.col(f"p.{c}").alias(f"pivot_{c}") for c in ("kind", "size", "distance", "root"))), "set-pivots")
+        chosen = open_.groupBy("list", slot.alias("slot")).agg(F.max(F.struct("met", "kind", "size", "common", "distance", "root")).alias("p"))
+        chosen = stored(chosen.select("list", *(F.col(f"p.{c}").alias(f"pivot_{c}") for c in ("kind", "met", "size", "common", "distance", "root"))), "set-pivots")
         met = open_.join(chosen, "list").where(
             (F.col("root") != F.col("pivot_root")) & (100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size"))
+            & (100 * F.least("common", "pivot_common") >= percent * (F.col("size") + F.col("pivot_size") - F.least("common", "pivot_common")))
             & F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")) <= limit + 1e-9, F.lit(True)))
         pairs = met.select(F.least("kind", "pivot_kind").alias("a"), F.greatest("kind", "pivot_kind").alias("b")).distinct()
         answers = stored(_compared(pairs, sets), "set-answers")
@@ -160,11 +171,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         roots = stored(groups_of(kinds, links, "set-groups"), "set-groups")
         # Pivots are done with their lists, and so is every list whose other members are all in one group.
         rest = open_.drop("root", "distance").join(chosen.select("list", F.col("pivot_kind").alias("kind")), ["list", "kind"], "left_anti").join(roots, "kind")
+        if pivots == 1:
+            rest = stored(rest, "set-rest")
+            rest = rest.drop("common").join(_common(rest, sets), "kind")
+        # A partner of this set has at most so many members: percent * (size + partner - common) <= 100 * common.
+        partner = F.col("common") * (100 + percent) / percent - F.col("size")
+        low = rest.groupBy("list").agg(F.min("size").alias("smallest"))
+        rest = stored(rest.join(low, "list").where(F.col("smallest") <= partner + 1e-6).drop("smallest"), "set-rest")
         mixed = rest.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("list")
         known = answers.select("a", "b", (1 - F.col("shared") / F.col("all")).alias("distance"))
-        first = chosen.groupBy("list").agg(F.min("pivot_kind").alias("pivot"))
+        first = chosen.groupBy("list").agg(F.max_by("pivot_kind", F.struct("pivot_met", "pivot_kind")).alias("pivot"))
         rest = rest.join(mixed, "list").join(first, "list").withColumns({"a": F.least("kind", "pivot"), "b": F.greatest("kind", "pivot")})
-        open_ = stored(rest.join(known, ["a", "b"], "left").select("list", "kind", "size", "distance", "root"), "set-lists")
+        open_ = stored(rest.join(known, ["a", "b"], "left").select("list", "kind", "met", "size", "common", "distance", "root"), "set-lists")
         pivots *= 2
     lowest = kinds.join(roots, "kind").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     found = roots.join(lowest, "root").select("kind", F.col("root").alias("component"), "component_id")
