@@ -31,6 +31,16 @@ _DOCS = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64())])
 _SUMS = pa.schema([*_DOCS, ("log_sum", pa.float64()), ("n_single", pa.int64())])
 
 
+def _packed(data: bytes) -> bytes:
+    """Counts and word numbers are mostly small, which this codec stores in far less than shuffle files do."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(data: pa.BinaryScalar | bytes) -> bytes:
+    data = data if isinstance(data, bytes) else data.as_py()
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _ROW)], schema=_ROW)
 
@@ -58,13 +68,13 @@ def _send_counts(order: int, parts: int):
             distinct, found, _ = _grams(words, counts, order)
             cuts = np.append(np.searchsorted(distinct, borders), len(distinct))
             piece = task + number
-            rows = [(p, piece, False, distinct[a:b].tobytes(), found[a:b].astype("<u4").tobytes())
+            rows = [(p, piece, False, distinct[a:b].tobytes(), _packed(found[a:b].astype("<u4").tobytes()))
                     for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
             # The words travel as numbers into a vocabulary, which shuffle files compress well.
             vocabulary, spelled = np.unique(words, return_inverse=True)
             docs = pa.RecordBatch.from_arrays([table.column("doc_id").combine_chunks(), pa.array(counts, pa.int64())], schema=_DOCS)
             text = np.int64(len(vocabulary)).tobytes() + vocabulary.tobytes() + spelled.astype("<u4").tobytes()
-            yield _rows([*rows, (piece % parts, piece, True, docs.serialize().to_pybytes(), text)])
+            yield _rows([*rows, (piece % parts, piece, True, docs.serialize().to_pybytes(), _packed(text))])
 
     return run
 
@@ -78,10 +88,10 @@ def _total_counts(group: pa.Table) -> pa.Table:
         return out
     keys = [np.frombuffer(k.as_buffer(), "<u8") for k in sent.column("keys")]
     _, which = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.concatenate([np.frombuffer(c.as_buffer(), "<u4") for c in sent.column("counts")])
+    counts = np.concatenate([np.frombuffer(_unpacked(c), "<u4") for c in sent.column("counts")])
     totals = np.bincount(which, counts)[which].astype("<u8")
     rows = zip(sent.column("part").to_pylist(), sent.column("piece").to_pylist(), np.split(totals, np.cumsum([len(k) for k in keys])[:-1]))
-    return pa.concat_tables([out, pa.Table.from_batches([_rows([(part, piece, False, b"", total.tobytes()) for part, piece, total in rows])]).cast(out.schema)])
+    return pa.concat_tables([out, pa.Table.from_batches([_rows([(part, piece, False, b"", _packed(total.tobytes())) for part, piece, total in rows])]).cast(out.schema)])
 
 
 def _sum_documents(order: int, min_count: int):
@@ -89,11 +99,12 @@ def _sum_documents(order: int, min_count: int):
         header = group.column("header").to_numpy()
         head = group.filter(pa.array(header)).slice(0, 1).to_pylist()[0]
         docs = pa.ipc.read_record_batch(head["keys"], _DOCS)
-        size = int(np.frombuffer(head["counts"], "<i8", 1)[0])
-        words = np.frombuffer(head["counts"], "<u8", size, 8)[np.frombuffer(head["counts"], "<u4", offset=8 * (size + 1))]
+        text = _unpacked(head["counts"])
+        size = int(np.frombuffer(text, "<i8", 1)[0])
+        words = np.frombuffer(text, "<u8", size, 8)[np.frombuffer(text, "<u4", offset=8 * (size + 1))]
         counts = docs.column("n_words").to_numpy()
         _, _, gram = _grams(words, counts, order)
-        totals = [np.frombuffer(c.as_buffer(), "<u8") for c in group.filter(pa.array(~header)).sort_by("part").column("counts")]
+        totals = [np.frombuffer(_unpacked(c), "<u8") for c in group.filter(pa.array(~header)).sort_by("part").column("counts")]
         logs = np.log(np.append(np.concatenate([np.zeros(0), *totals]), 1.0))
         score = logs[gram[0]]
         single = np.ones(len(words), bool)
