@@ -42,8 +42,8 @@ def test_checkin_bitmap_stream_equals_batch(spark, odd_dir, tmp_path):
 def test_text_sources(spark, tmp_path):
     # Made-up text file for the reader.
     path = tmp_path / "words.txt"
-    path.write_text("hello flink\nhello world\nhello java\n", encoding="utf-8")
-    assert [r.value for r in read_lines(spark, str(path)).collect()] == ["hello flink", "hello world", "hello java"]
+    path.write_text("two boats\none harbour\nlate tide\n", encoding="utf-8")
+    assert [r.value for r in read_lines(spark, str(path)).collect()] == ["two boats", "one harbour", "late tide"]
     assert [r.value for r in generate_sequence(spark, 3).orderBy("value").collect()] == [
         "Number:0", "Number:1", "Number:2"]
 
@@ -114,11 +114,10 @@ def test_stream_lines_ends_with_its_input(spark, tmp_path):
     # Made-up text files for the stream.
     folder = tmp_path / "in"
     folder.mkdir()
-    (folder / "a.txt").write_text("hello flink\nhello world\n", encoding="utf-8")
-    (folder / "b.txt").write_text("hello java\n", encoding="utf-8")
+    (folder / "a.txt").write_text("two boats\none harbour\n", encoding="utf-8")
+    (folder / "b.txt").write_text("late tide\n", encoding="utf-8")
     out = tmp_path / "out"
     writer = stream_lines(spark, str(folder), max_files_per_trigger=1).writeStream.format("parquet").option(
         "path", str(out))
     run_to_end(writer, str(tmp_path / "ck"))
-    assert sorted(r.value for r in spark.read.parquet(str(out)).collect()) == ["hello flink", "hello java",
-                                                                             "hello world"]
+    assert sorted(r.value for r in spark.read.parquet(str(out)).collect()) == ["late tide", "one harbour", "two boats"]

@@ -38,3 +38,12 @@ def test_running_and_rank_equal_plain_windows(spark):
         F.coalesce(F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("sm"),
         F.row_number().over(w).cast("long").alias("rk"))
     assert sorted(got.select("seq", "mx", "sm", "rk").collect()) == sorted(want.collect())
+
+
+def test_rows_made_by_an_explode_count(spark, tmp_path):
+    # Made-up table: few stored bytes that become many rows.
+    path = str(tmp_path / "few")
+    spark.range(20).write.parquet(path)
+    df = spark.read.parquet(path).select(F.explode(F.sequence(F.col("id") * 1000, F.col("id") * 1000 + 999)).alias("t"))
+    b = bucket_of(df, F.col("t"), rows_per_bucket=2000)
+    assert df.groupBy(b.alias("b")).count().agg(F.max("count")).first()[0] <= 2000

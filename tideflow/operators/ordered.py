@@ -23,8 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1 << 22
-# Most quantile bounds asked for in one pass.
-MAX_GRID = 1 << 16
 
 _BUCKET = "_bkt"
 
@@ -37,25 +35,19 @@ def bucket_of(df: DataFrame, key: Column, rows_per_bucket: int = DEFAULT_ROWS_PE
     Returns None when one bucket holds everything; the helpers below then use a
     plain window. ``key`` must be numeric (use ``unix_micros`` for timestamps).
 
-    Bucket bounds are approximate quantiles of ``key`` (one job over the key
-    column gives the count and a quantile grid), so a burst of rows in a short
+    Bucket bounds are approximate quantiles of ``key`` (one job counts
+    the rows of ``df`` itself, a second finds the quantiles), so a burst of rows in a short
     key range gets as many buckets as its size needs. A row finds its bucket by
     a binary search over the bounds inside the expression. Rows sharing one key value
-    stay together. When the largest input ``df`` reads is at most
-    ``rows_per_bucket`` bytes, one bucket is enough and no job runs.
+    stay together.
     """
-    estimate = _estimated_bytes(df)
-    if estimate is not None and estimate <= rows_per_bucket:
-        return None
-    # One pass gives the count and a quantile grid fine enough for the most
-    # buckets the input could need (each row takes at least a byte of input).
-    grid = min(MAX_GRID, max(2, math.ceil(1.25 * (estimate or MAX_GRID * rows_per_bucket) / rows_per_bucket)))
-    probs = [i / grid for i in range(1, grid)]
     k = df.select(key.cast("double").alias("k")).where(F.col("k").isNotNull())
-    row = k.agg(F.count("k").alias("n"), F.percentile_approx("k", probs, 10 * grid).alias("q")).first()
-    n = row["n"]
-    if n <= rows_per_bucket or not row["q"]:
+    n = k.count()
+    if n <= rows_per_bucket:
         return None
+    # A grid fine enough for the buckets these rows need.
+    grid = max(2, math.ceil(2.5 * n / rows_per_bucket))
+    row = k.agg(F.percentile_approx("k", [i / grid for i in range(1, grid)], 10 * grid).alias("q")).first()
     # A quarter more buckets than the count needs keeps each within the bound.
     buckets = min(grid, math.ceil(1.25 * n / rows_per_bucket))
     picks = sorted({min(len(row["q"]) - 1, round(i * grid / buckets) - 1) for i in range(1, buckets)})
@@ -83,21 +75,6 @@ def _rank_in(bounds: list[float], value: Column) -> Column:
     return found.cast("long")
 
 
-def _estimated_bytes(df: DataFrame) -> int | None:
-    """Size of the largest input the plan reads, from the optimizer's statistics (no job runs).
-
-    The jobs here derive their tables by filters, aggregates and lookups from
-    one main input, so that input bounds their rows; the plan's own estimate
-    multiplies sizes across joins and would overstate them.
-    """
-    try:
-        leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-        return max((int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())),
-                   default=0)
-    except Exception:
-        return None
-
-
 def time_bucket(df: DataFrame, ts: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                 descending: bool = False) -> Column | None:
     micros = F.unix_micros(F.col(ts))

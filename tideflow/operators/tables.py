@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideflow.sources.tables import write_version
+from tideflow.sources.tables import write_next_version
 
 
 def last_changes(changes: DataFrame, key: str = "id") -> DataFrame:
@@ -61,6 +61,6 @@ def split_records(df: DataFrame, key: str, parent_cols: Sequence[str], child_col
     parent = df.select(*parent_cols)
     child_src = df if child_filter is None else df.where(child_filter)
     child = child_src.select(F.col(key).alias(child_key or key), *child_cols)
-    write_version(parent, parent_path, 0)
-    write_version(child, child_path, 0)
+    write_next_version(parent, parent_path)
+    write_next_version(child, child_path)
     return parent_path, child_path

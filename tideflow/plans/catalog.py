@@ -10,7 +10,7 @@ from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_of, runni
 from tideflow.operators.transforms import active_rows
 from tideflow.session import new_run_dir
 from tideflow.sources.cache import export_json, read_back_json
-from tideflow.sources.tables import read_latest, read_table, write_and_read_back, write_version
+from tideflow.sources.tables import read_latest, read_table, write_and_read_back, write_next_version
 
 ITEM_COLUMNS = ["id", "name", "title", "price", "image", "category", "brand", "spec", "status", "create_time",
                 "update_time"]
@@ -33,7 +33,7 @@ def applied_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_apply_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the snapshot after the change log as a new table version and read it back."""
     root = out_dir or new_run_dir(spark, "item_catalog")
-    write_version(applied_changes(spark, tables_dir), root, 0)
+    write_next_version(applied_changes(spark, tables_dir), root)
     return read_latest(spark, root)
 
 

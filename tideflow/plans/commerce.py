@@ -9,7 +9,7 @@ from tideflow.operators import commerce
 from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, time_bucket
 from tideflow.operators.tables import split_records
 from tideflow.session import new_run_dir
-from tideflow.sources.tables import distinct_rows, read_latest, read_table, write_version
+from tideflow.sources.tables import distinct_rows, read_latest, read_table, write_next_version
 
 
 def _attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def flash_sale_order_tables(spark: SparkSession, tables_dir: str, out_dir: str,
         F.col("create_time").alias("update_time"))
     flow = flash_sale_order_flow(spark, tables_dir, rows_per_bucket)
     paths = {name: f"{out_dir}/{name}" for name in ("outcomes", "voucher_orders", "sales")}
-    write_version(flash_sale_allocation(spark, tables_dir, rows_per_bucket), paths["outcomes"], 0)
-    write_version(orders.unionByName(new_rows.select(*orders.columns)), paths["voucher_orders"], 0)
-    write_version(flow.select("voucher_id", F.col("stock_after").alias("stock")), paths["sales"], 0)
+    write_next_version(flash_sale_allocation(spark, tables_dir, rows_per_bucket), paths["outcomes"])
+    write_next_version(orders.unionByName(new_rows.select(*orders.columns)), paths["voucher_orders"])
+    write_next_version(flow.select("voucher_id", F.col("stock_after").alias("stock")), paths["sales"])
     return paths

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tideflow.operators import joins, social
 from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_of, running_rank
-from tideflow.sources.tables import distinct_rows, read_table, write_version
+from tideflow.sources.tables import distinct_rows, read_table, write_next_version
 
 
 ACTION_FIELDS = ["ts", "user_id", "action", "target_id"]
@@ -292,4 +292,4 @@ def feed_inbox_table(spark: SparkSession, tables_dir: str, out_dir: str,
                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> str:
     """Write the inbox of every follower as a new table version, partitioned by follower; returns its folder."""
     inbox = _inbox(spark, tables_dir, rows_per_bucket).repartition("follower_id")
-    return write_version(inbox, out_dir, 0)
+    return write_next_version(inbox, out_dir)

@@ -49,7 +49,7 @@ def sensor_stream_top2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-2 levels per sliding window from the line stream, each window emitted once."""
     root = new_run_dir(spark, "sensor_top2")
     return sensor_streams.stream_top_n(_stream(spark, tables_dir, "sensor_lines"), f"{root}/state",
-                                       f"{root}/checkpoint")
+                                       f"{root}/checkpoint", finish=True)
 
 
 def sensor_topic_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,6 +100,12 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
+def write_next_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as a new version after all committed ones."""
+    newest = latest_version(df.sparkSession, root)
+    return write_version(df, root, newest[0] + 1 if newest else 0)
+
+
 def read_latest(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """The newest committed version of a versioned table."""
     got = latest_version(spark, root)

@@ -7,7 +7,7 @@ kept in the checkpoint, so a copy that arrives after a restart is dropped too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -45,6 +45,27 @@ def relay_once(lines: DataFrame, out_path: str, checkpoint: str, available_now:
     run_to_end(writer, checkpoint, available_now)
 
 
+# A backslash and line breaks inside an id, and how the text files spell them.
+_ESCAPES = (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"))
+
+
+def _escaped(value: Column) -> Column:
+    for plain, written in _ESCAPES:
+        value = F.replace(value, F.lit(plain), F.lit(written))
+    return value
+
+
+def _unescaped(line: Column) -> Column:
+    parts = F.split(line, "\\\\\\\\", -1)  # pairs of backslashes first, as what stands between them is no part of them
+    return F.array_join(F.transform(parts, _line_breaks), "\\")
+
+
+def _line_breaks(part: Column) -> Column:
+    for plain, written in _ESCAPES[1:]:
+        part = F.replace(part, F.lit(written), F.lit(plain))
+    return part
+
+
 def write_hourly_files(lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> None:
     """Write readings as UTF-8 text, one folder per arrival hour ('yyyy-MM-dd HH', UTC).
 
@@ -56,10 +77,10 @@ def write_hourly_files(lines: DataFrame, out_path: str, checkpoint: str, availab
     out = readings.select(
         utc_hour_text(F.col("arrival_time")).alias("hour"),
         F.concat_ws("\t", F.col("seq").cast("string"),
-                    F.concat_ws(",", "id", F.col("ts").cast("string"), F.col("vc").cast("string"))).alias("value"),
+                    F.concat_ws(",", _escaped(F.col("id")), F.col("ts").cast("string"), F.col("vc").cast("string"))).alias("value"),
     )
     writer = (out.writeStream.format("text").partitionBy("hour").option("path", out_path)
-              .option("maxRecordsPerFile", LINES_PER_FILE))
+              .option("lineSep", "\n").option("maxRecordsPerFile", LINES_PER_FILE))
     if not available_now:
         writer = writer.trigger(processingTime=ROLL_INTERVAL)
     run_to_end(writer, checkpoint, available_now)
@@ -67,9 +88,9 @@ def write_hourly_files(lines: DataFrame, out_path: str, checkpoint: str, availab
 
 def read_hourly_files(spark: SparkSession, out_path: str) -> DataFrame:
     """Read the hourly folders back: hour, seq, line."""
-    raw = spark.read.schema("value string, hour string").text(out_path)
+    raw = spark.read.schema("value string, hour string").option("lineSep", "\n").text(out_path)
     return raw.select("hour", F.substring_index("value", "\t", 1).cast("long").alias("seq"),
-                      F.expr("substr(value, instr(value, '\t') + 1)").alias("line"))
+                      _unescaped(F.expr("substr(value, instr(value, '\t') + 1)")).alias("line"))
 
 
 WINDOW_COUNT_SCHEMA = StructType([
@@ -143,8 +164,11 @@ class SlidingTopN:
 
 def stream_top_n(lines: DataFrame, root: str, checkpoint: str, n: int = 2,
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, available_now: bool = True,
-                 finish: bool = True) -> DataFrame:
-    """Run the sliding top-N over a line stream; returns the emitted windows."""
+                 finish: bool = False) -> DataFrame:
+    """Run the sliding top-N over a line stream; returns the emitted windows.
+
+    ``finish`` says that no more lines will ever come, which also emits the open windows.
+    """
     job = SlidingTopN(lines.sparkSession, root, n=n, rows_per_bucket=rows_per_bucket)
     writer = stream_readings(lines).writeStream.foreachBatch(foreach_batch(job.process))
     run_to_end(writer, checkpoint, available_now)
