@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +34,11 @@ _SUMS = pa.schema([*_DOCS, ("log_sum", pa.float64()), ("n_single", pa.int64())])
 
 def _packed(data: bytes) -> bytes:
     """Counts and word numbers are mostly small, which this codec stores in far less than shuffle files do."""
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+    return zstandard.compress(data)
 
 
 def _unpacked(data: pa.BinaryScalar | bytes) -> bytes:
-    data = data if isinstance(data, bytes) else data.as_py()
-    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return zstandard.decompress(data if isinstance(data, bytes) else data.as_py())
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
@@ -104,7 +104,9 @@ def _sum_documents(order: int, min_count: int):
         words = np.frombuffer(text, "<u8", size, 8)[np.frombuffer(text, "<u4", offset=8 * (size + 1))]
         counts = docs.column("n_words").to_numpy()
         _, _, gram = _grams(words, counts, order)
-        totals = [np.frombuffer(_unpacked(c), "<u8") for c in group.filter(pa.array(~header)).sort_by("part").column("counts")]
+        sent = group.filter(pa.array(~header))
+        packed = sent.column("counts").to_pylist()
+        totals = [np.frombuffer(_unpacked(packed[i]), "<u8") for i in np.argsort(sent.column("part").to_numpy())]
         logs = np.log(np.append(np.concatenate([np.zeros(0), *totals]), 1.0))
         score = logs[gram[0]]
         single = np.ones(len(words), bool)
