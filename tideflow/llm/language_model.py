@@ -41,6 +41,16 @@ def _unpacked(data: pa.BinaryScalar | bytes) -> bytes:
     return zstandard.decompress(data if isinstance(data, bytes) else data.as_py())
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as gaps, stored byte by byte: the upper bytes are then runs of zeros."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpacked_keys(data: pa.BinaryScalar) -> np.ndarray:
+    planes = np.frombuffer(_unpacked(data), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
+
+
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _ROW)], schema=_ROW)
 
@@ -68,7 +78,7 @@ def _send_counts(order: int, parts: int):
             distinct, found, _ = _grams(words, counts, order)
             cuts = np.append(np.searchsorted(distinct, borders), len(distinct))
             piece = task + number
-            rows = [(p, piece, False, distinct[a:b].tobytes(), _packed(found[a:b].astype("<u4").tobytes()))
+            rows = [(p, piece, False, _packed_keys(distinct[a:b]), _packed(found[a:b].astype("<u4").tobytes()))
                     for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
             # The words travel as numbers into a vocabulary, which shuffle files compress well.
             vocabulary, spelled = np.unique(words, return_inverse=True)
@@ -86,7 +96,7 @@ def _total_counts(group: pa.Table) -> pa.Table:
     out = group.filter(pa.array(header))
     if not sent.num_rows:
         return out
-    keys = [np.frombuffer(k.as_buffer(), "<u8") for k in sent.column("keys")]
+    keys = [_unpacked_keys(k) for k in sent.column("keys")]
     _, which = np.unique(np.concatenate(keys), return_inverse=True)
     counts = np.concatenate([np.frombuffer(_unpacked(c), "<u4") for c in sent.column("counts")])
     totals = np.bincount(which, counts)[which].astype("<u8")
