@@ -97,8 +97,8 @@ def _members(size: int):
     return run
 
 
-def groups_of(nodes: DataFrame, links: DataFrame, job: str) -> DataFrame:
-    """The smallest ``kind`` that each kind in ``links`` (a, b) reaches, as (kind, root); unlinked nodes are their own."""
+def groups_of(links: DataFrame, job: str) -> DataFrame:
+    """The smallest node that each node in ``links`` (a, b) reaches, as (kind, root)."""
     both = stored(links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), job)
     roots = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")).select(F.col("a").alias("kind"), "root")
     while True:
@@ -108,9 +108,14 @@ def groups_of(nodes: DataFrame, links: DataFrame, job: str) -> DataFrame:
         jump = roots.select(F.col("kind").alias("root"), F.col("root").alias("next"))
         step = stored(step.join(jump, "root").select("kind", "old", F.least("root", "next").alias("root")), job)
         if step.where("root <> old").isEmpty():
-            break
+            return step.select("kind", "root")
         roots = step.select("kind", "root")
-    return nodes.select("kind").join(roots, "kind", "left").select("kind", F.coalesce("root", "kind").alias("root"))
+
+
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (kind, root) after ``links`` (a, b) between whole groups, each named by its root."""
+    moved = groups_of(links, "set-links").select(F.col("kind").alias("root"), F.col("root").alias("next"))
+    return stored(roots.join(moved, "root", "left").select("kind", F.coalesce("next", "root").alias("root")), "set-groups")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -118,7 +123,7 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     a = sets.select(F.col("kind").alias("a"), F.col("members").alias("_a"))
     b = sets.select(F.col("kind").alias("b"), F.col("members").alias("_b"))
     shared = F.size(F.array_intersect("_a", "_b"))
-    return pairs.join(b, "b").join(a, "a").select("a", "b", shared.alias("shared"), (F.size("_a") + F.size("_b") - shared).alias("all"))
+    return pairs.join(b, "b").join(a, "a").select(*pairs.columns, shared.alias("shared"), (F.size("_a") + F.size("_b") - shared).alias("all"))
 
 
 def _common(open_: DataFrame, sets: DataFrame) -> DataFrame:
@@ -154,7 +159,6 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     met = kinds.join(open_.select("kind").distinct(), "kind", "left_semi").select("kind", "row.*")
     sets = docs.select("text", *row_key()).join(met.hint("shuffle_hash"), ["row_hash", "row_hash2"]).select("kind", "text").mapInArrow(_members(size), "kind long, members array<long>")
     sets = stored(sets.groupBy("kind").agg(F.first("members").alias("members")), "set-members")
-    links = open_.select(F.col("kind").alias("a"), F.col("kind").alias("b")).limit(0)
     roots = kinds.select("kind", F.col("kind").alias("root"))
     pivots = 1
     while not open_.isEmpty():
@@ -165,10 +169,14 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
             (F.col("root") != F.col("pivot_root")) & (100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size"))
             & (100 * F.least("common", "pivot_common") >= percent * (F.col("size") + F.col("pivot_size") - F.least("common", "pivot_common")))
             & F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")) <= limit + 1e-9, F.lit(True)))
-        pairs = met.select(F.least("kind", "pivot_kind").alias("a"), F.greatest("kind", "pivot_kind").alias("b")).distinct()
+        pairs = met.select(
+            F.least("kind", "pivot_kind").alias("a"), F.greatest("kind", "pivot_kind").alias("b"),
+            F.least("root", "pivot_root").alias("root_a"), F.greatest("root", "pivot_root").alias("root_b")).distinct()
         answers = stored(_compared(pairs, sets), "set-answers")
-        links = stored(links.unionAll(answers.where(100 * F.col("shared") >= percent * F.col("all")).select("a", "b")), "set-links")
-        roots = stored(groups_of(kinds, links, "set-groups"), "set-groups")
+        # Only groups that this round links are merged; the others keep their roots.
+        links = answers.where(100 * F.col("shared") >= percent * F.col("all")).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+        if not links.isEmpty():
+            roots = _merged(roots, links)
         # Pivots are done with their lists, and so is every list whose other members are all in one group.
         rest = open_.drop("root", "distance").join(chosen.select("list", F.col("pivot_kind").alias("kind")), ["list", "kind"], "left_anti").join(roots, "kind")
         if pivots == 1:
