@@ -14,7 +14,7 @@ the others, and their answers serve the rest:
 * members that no other open set has can't be shared, which leaves most copies edited
   beyond the limit without a possible partner; sizes rule out others.
 
-Pivots double from round to round, so a list is done after few rounds whatever it holds.
+Pivots grow fourfold from round to round, so a list is done after few rounds whatever it holds.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ CHUNK_BYTES = 4 << 20
 # Lists per set and smallest hashes that must agree in one: misses (1 - 0.8 ** 3) ** 24 = 3e-8 of links at 0.8.
 LISTS, HASHES = 24, 3
 _SEEDS = mix(np.arange(1, LISTS * HASHES + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)) | np.uint64(1)
+# How many times more pivots each round takes: more rounds cost more jobs, fewer find fewer answers to reuse.
+GROWTH = 4
 # Members hashed at a time, which bounds the scratch table of a very long text.
 BLOCK = 1 << 13
 
@@ -191,7 +193,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         first = chosen.groupBy("list").agg(F.max_by("pivot_kind", F.struct("pivot_met", "pivot_kind")).alias("pivot"))
         rest = rest.join(mixed, "list").join(first, "list").withColumns({"a": F.least("kind", "pivot"), "b": F.greatest("kind", "pivot")})
         open_ = stored(rest.join(known, ["a", "b"], "left").select("list", "kind", "met", "size", "common", "distance", "root"), "set-lists")
-        pivots *= 2
+        pivots *= GROWTH
     lowest = kinds.join(roots, "kind").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     found = roots.join(lowest, "root").select("kind", F.col("root").alias("component"), "component_id")
     return rows.select("doc_id", "n_shingles", "kind", "row_hash", "row_hash2").join(found, "kind", "left").select(
