@@ -85,13 +85,27 @@ with_ids AS (
 ORDER_ID_ASSIGNMENT_SQL = f"WITH {_IDS_CTE_SQL}\nSELECT seq, order_id FROM with_ids"
 
 
-def _stored(spark: SparkSession, tables_dir: str, rows_per_bucket: int) -> DataFrame:
-    bucket = _time_bucket(spark, tables_dir, rows_per_bucket)
-    messages = _with_ids(spark, tables_dir, rows_per_bucket, bucket)
+def _stored(spark: SparkSession, tables_dir: str, rows_per_bucket: int, labelled: DataFrame | None = None,
+            bucket=None) -> DataFrame:
+    """New orders; ``labelled`` may give attempts labelled before, with the ``bucket`` they were labelled by."""
+    if labelled is None:
+        bucket = _time_bucket(spark, tables_dir, rows_per_bucket)
+        labelled = _labelled(spark, tables_dir, rows_per_bucket, bucket)
+    messages = commerce.assign_order_ids(labelled.where(F.col("outcome") == "accepted"), rows_per_bucket, bucket)
     existing = read_table(spark, tables_dir, "voucher_orders")
     return commerce.store_orders(messages, existing, _sales(spark, tables_dir), rows_per_bucket, bucket)
 
 
+def _sale_steps(spark: SparkSession, tables_dir: str, rows_per_bucket: int) -> tuple[DataFrame, DataFrame]:
+    """Labelled attempts and the orders stored from them, each written once and read back."""
+    root = new_run_dir(spark, "flash_sale")
+    bucket = _time_bucket(spark, tables_dir, rows_per_bucket)
+    write_next_version(_labelled(spark, tables_dir, rows_per_bucket, bucket), f"{root}/labelled")
+    labelled = read_latest(spark, f"{root}/labelled")
+    write_next_version(_stored(spark, tables_dir, rows_per_bucket, labelled, bucket), f"{root}/stored")
+    return labelled, read_latest(spark, f"{root}/stored")
+
+
 def order_ingest(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Orders stored from the accepted attempts: once per user and voucher, while stock lasts."""
     return _stored(spark, tables_dir, rows_per_bucket)
@@ -112,11 +126,13 @@ ORDER_INGEST_SQL = f"WITH {_STORED_CTE_SQL}\nSELECT * FROM stored"
 def flash_sale_order_flow(spark: SparkSession, tables_dir: str,
                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per flash-sale voucher: stock before, attempts, accepted, stored and stock after."""
-    sales = _sales(spark, tables_dir)
-    labelled = _labelled(spark, tables_dir, rows_per_bucket)
+    return _sale_report(_sales(spark, tables_dir), *_sale_steps(spark, tables_dir, rows_per_bucket))
+
+
+def _sale_report(sales: DataFrame, labelled: DataFrame, stored: DataFrame) -> DataFrame:
     per_voucher = labelled.groupBy("voucher_id").agg(
         F.count(F.lit(1)).alias("attempts"), F.count(F.when(F.col("outcome") == "accepted", 1)).alias("accepted"))
-    stored = _stored(spark, tables_dir, rows_per_bucket).groupBy("voucher_id").agg(F.count(F.lit(1)).alias("stored"))
+    stored = stored.groupBy("voucher_id").agg(F.count(F.lit(1)).alias("stored"))
     out = sales.join(per_voucher, "voucher_id", "left").join(stored, "voucher_id", "left")
     stored_n = F.coalesce(F.col("stored"), F.lit(0)).cast("long")
     return out.select(
@@ -167,15 +183,15 @@ def flash_sale_order_tables(spark: SparkSession, tables_dir: str, out_dir: str,
     nothing new, because every (user, voucher) stored once is skipped.
     """
     orders = read_table(spark, tables_dir, "voucher_orders")
-    stored = _stored(spark, tables_dir, rows_per_bucket)
+    labelled, stored = _sale_steps(spark, tables_dir, rows_per_bucket)
     new_rows = stored.select(
         F.col("order_id").alias("id"), "user_id", "voucher_id", F.col("pay_type").cast("int").alias("pay_type"),
         F.col("status").cast("int").alias("status"), "create_time",
         *[F.lit(None).cast("timestamp").alias(c) for c in ("pay_time", "use_time", "refund_time")],
         F.col("create_time").alias("update_time"))
-    flow = flash_sale_order_flow(spark, tables_dir, rows_per_bucket)
+    flow = _sale_report(_sales(spark, tables_dir), labelled, stored)
     paths = {name: f"{out_dir}/{name}" for name in ("outcomes", "voucher_orders", "sales")}
-    write_next_version(flash_sale_allocation(spark, tables_dir, rows_per_bucket), paths["outcomes"])
+    write_next_version(labelled.select("seq", "voucher_id", "user_id", "outcome"), paths["outcomes"])
     write_next_version(orders.unionByName(new_rows.select(*orders.columns)), paths["voucher_orders"])
     write_next_version(flow.select("voucher_id", F.col("stock_after").alias("stock")), paths["sales"])
     return paths
