@@ -7,7 +7,7 @@ be traced back to the feed.
 
 from __future__ import annotations
 
-import os
+import logging
 
 import pandas as pd
 from pyspark import TaskContext
@@ -172,20 +172,14 @@ def spread_rows(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFrame:
     return transforms.spread_rows(ingest(spark, tables_dir), n)
 
 
-_TASK_LOG = "TIDEFLOW_TASK_LOG"
-
-
 def _task_setup():
-    """Per-task resource: here a record of the task for the optional audit log."""
+    """Per-task resource: here a count of the task's rows."""
     ctx = TaskContext.get()
     return {"partition": ctx.partitionId() if ctx else -1, "rows": 0}
 
 
 def _task_teardown(state) -> None:
-    path = os.environ.get(_TASK_LOG)
-    if path:
-        with open(path, "a", encoding="utf-8") as fh:
-            fh.write(f"{state['partition']},{state['rows']}\n")
+    logging.getLogger(__name__).info("partition %d: %d rows", state["partition"], state["rows"])
 
 
 def _add_one(state, batch: pd.DataFrame) -> pd.DataFrame:
