@@ -249,6 +249,21 @@ def test_html_text(spark):
     assert got == {i: f"Text {i}\nSame line" for i in range(5)} | {9: "Text 9\nSign up today\nSame line", 10: "", 11: ""}
 
 
+@pytest.mark.parametrize("page, texts", [
+    ('<article><p class="promo">Buy<p>Real text.</p><p>More.</p></article>', ["Real text.", "More."]),
+    ('<article><p class="promo">Buy<hr>Real text.</article>', ["Real text."]),
+    ('<article><ul><li class="promo">Buy<ul><li>now</ul><li>One<li>Two</ul><p>More.</article>', ["One", "Two", "More."]),
+    ('<article><table><tr><td class="promo">Buy<td>One<tr><td>Two</table></article>', ["One", "Two"]),
+    ('<main><article>One<div class="promo">Buy<p>now</article><article>Two</article></main>', ["One", "Two"]),
+    ('<article><p>One <span class="promo">Buy</p><p>Two</p></article>', ["One", "Two"]),
+    ('<article><p>One <span class="promo">Buy <span>now</span> or never</span> two</p></article>', ["One two"]),
+    ('<article><img class="promo" src="x"><p>One</p></article>', ["One"]),
+    ('<article><div><table class="promo"><tr><td>Buy</div>now</table>One</div></article>', ["One"]),
+])
+def test_skipped_elements_end_where_html_ends_them(page, texts):
+    assert [text for text, _ in page_blocks(page)] == texts
+
+
 def test_urls_by_rule_then_reputation(spark):
     rules = [UrlRule("block", "bad.example.org/x/"), UrlRule("allow", "org/x/")]
     rows = [(f"http://Bad.example.org/x/{i}",) for i in range(30)] + [(f"http://good.example.org/x/{i}",) for i in range(30)]

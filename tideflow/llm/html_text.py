@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,6 +33,17 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 CONTAINERS = {"div", "section", "ul", "ol", "dl", "table", "figure", "header", "details", "blockquote", "center", "fieldset"}
+# Start tags that end an open paragraph, and those that end an open element of their own kind.
+ENDS_P = {
+    "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset", "figcaption", "figure",
+    "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "search", "section",
+    "summary", "table", "ul"}
+ITEMS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
+ROWS = {"tr", "thead", "tbody", "tfoot"}
+TABLE_PARTS = {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "caption"}} | dict.fromkeys(ROWS - {"tr"}, ROWS - {"tr"} | {"caption"})
+# An end tag does not reach an element outside these.
+CELLS = {"table", "td", "th", "caption"}
+LIMITS = {"p": CELLS | {"button"}, "li": CELLS | {"ul", "ol"}} | dict.fromkeys(CELLS | ROWS, {"table"}) | dict.fromkeys(("article", "main", "body", "html"), set())
 SKIPPED_NAMES = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
     "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "share", "sharing",
@@ -57,6 +69,8 @@ class _Page:
     def __init__(self) -> None:
         self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
         self.open: list[tuple[str, int]] = []  # tag and, for containers, their number
+        self.tags: Counter[str] = Counter()  # of the open elements
+        self.skipped = 0  # place of the skipped element among the open ones, from 1
         self.parts: list[str] = []
         self.hashes: dict[int, list[str]] = {}  # what each container holds
         self.main = 0
@@ -71,22 +85,52 @@ class _Page:
                 for number in around:
                     self.hashes[number].append(text)
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, attributes: str, skip: bool = False) -> None:
         number = 0
-        if tag in CONTAINERS:
+        if tag in CONTAINERS and not skip and not self.skipped:
             number = len(self.hashes) + 1
             self.hashes[number] = [tag + attributes]
         self.open.append((tag, number))
+        self.tags[tag] += 1
         self.main += tag in ("article", "main")
+        if skip:
+            self.skipped = len(self.open)
 
     def end(self, tag: str) -> None:
-        if any(name == tag for name, _ in self.open):
-            while True:
-                name, _ = self.open.pop()
-                self.main -= name in ("article", "main")
+        """End the innermost element of this tag that an end tag reaches, with all in it."""
+        if self.tags[tag]:
+            limits = LIMITS.get(tag, CELLS)
+            for place in range(len(self.open), 0, -1):
+                name = self.open[place - 1][0]
                 if name == tag:
+                    return self.close(place)
+                if name in limits:
                     return
 
+    def end_before(self, tag: str) -> None:
+        """End what the start of ``tag`` ends without an end tag."""
+        if tag in ENDS_P:
+            self.end("p")
+        if ended := ITEMS.get(tag) or TABLE_PARTS.get(tag):
+            for place in range(len(self.open), 0, -1):
+                name = self.open[place - 1][0]
+                if name in ended:
+                    return self.close(place)
+                if name == "table" or tag in ITEMS and name not in INLINE and name not in ("address", "div", "p"):
+                    return
+
+    def close(self, place: int) -> None:
+        """End the open elements from ``place`` on; text before a skipped element in them ends with them."""
+        if place <= self.skipped:
+            skipped, self.skipped = self.skipped, 0
+            if place < skipped:
+                self.close(skipped)
+                self.end_block()
+        for name, _ in self.open[place - 1:]:
+            self.tags[name] -= 1
+            self.main -= name in ("article", "main")
+        del self.open[place - 1:]
+
 
 def page_blocks(source: str) -> list[tuple[str, list[int]]]:
     """Texts of the main part's blocks in order, each with the hashes of the containers around it.
@@ -94,9 +138,9 @@ def page_blocks(source: str) -> list[tuple[str, list[int]]]:
     The main part is what ``article`` and ``main`` elements hold. On a page without
     them it is the whole body, and each block counts as a container of its own.
     """
-    page, at, skipped = _Page(), 0, []
+    page, at = _Page(), 0
     while found := _TAG.search(source, at):
-        if not skipped and found.start() > at:
+        if not page.skipped and found.start() > at:
             page.parts.append(source[at:found.start()])
         at = found.end()
         slash, tag, attributes = found.group(1, 2, 3) if found[2] else found.group(4, 5, 6)
@@ -106,27 +150,24 @@ def page_blocks(source: str) -> list[tuple[str, list[int]]]:
         if not slash and tag in RAW:
             end = _RAW_END[tag].search(source, at)
             at = end.end() if end else len(source)
-        elif skipped:
-            if slash and tag in skipped:
-                while skipped.pop() != tag:
-                    pass
-            elif not slash and tag not in VOID and (tag == skipped[0] or tag in CONTAINERS):
-                skipped.append(tag)
         elif tag in INLINE:
-            if tag == "br":
+            if page.skipped:
+                if tag == page.open[page.skipped - 1][0]:
+                    page.end(tag) if slash else page.start(tag, attributes)
+            elif tag == "br":
                 page.parts.append(" ")
-            elif not slash and tag != "a" and _is_skipped(tag, attributes, page.main > 0):
-                skipped.append(tag)
+            elif not slash and tag != "a" and tag not in VOID and _is_skipped(tag, attributes, page.main > 0):
+                page.start(tag, attributes, skip=True)
         else:
-            page.end_block()
+            if not page.skipped:
+                page.end_block()
             if slash:
                 page.end(tag)
-            elif tag not in VOID:
-                if _is_skipped(tag, attributes, page.main > 0):
-                    skipped.append(tag)
-                else:
-                    page.start(tag, attributes)
-    if not skipped:
+                continue
+            page.end_before(tag)
+            if tag not in VOID:
+                page.start(tag, attributes, skip=not page.skipped and _is_skipped(tag, attributes, page.main > 0))
+    if not page.skipped:
         page.parts.append(source[at:])
     page.end_block()
     signed = {number: xxh3_64_intdigest("\n".join(held).encode("utf-8", "replace")) - (1 << 63) for number, held in page.hashes.items()}
