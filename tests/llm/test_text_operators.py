@@ -264,6 +264,21 @@ def test_skipped_elements_end_where_html_ends_them(page, texts):
     assert [text for text, _ in page_blocks(page)] == texts
 
 
+@pytest.mark.parametrize("page, texts", [
+    ('<div class="layout has-sidebar"><article>One</article><div class="sidebar">Menu</div></div>', ["One"]),
+    ('<div class="no-sidebar"><p>One</p></div>', ["One"]),
+    ('<article class="post share-enabled"><p>One</p><div class="share-buttons">Send</div><p data-id="ad">Two</p></article>', ["One", "Two"]),
+    ('<article class="promo">One</article><main class="widget">Two</main>', ["One", "Two"]),
+    ('<div class="widget"><div id="social"><div class="ad">Buy</div><article>One</article></div></div>', ["One"]),
+    ('<main><article>One</article><div class="widget"><article>Two</article></div></main>', ["One", "Two"]),
+    ('<main><article>One</article><ol class="comment-list"><li><article>Nice</article></ol></main>', ["One"]),
+    ('<main><div class="comment"><article>One</article></div><div class="comment"><article>Two</article></div></main>', ["One", "Two"]),
+    ('<div class="widget"><nav><article>Menu</article></nav></div><article>One</article>', ["One"]),
+])
+def test_names_never_take_away_the_article(page, texts):
+    assert [text for text, _ in page_blocks(page)] == texts
+
+
 def test_urls_by_rule_then_reputation(spark):
     rules = [UrlRule("block", "bad.example.org/x/"), UrlRule("allow", "org/x/")]
     rows = [(f"http://Bad.example.org/x/{i}",) for i in range(30)] + [(f"http://good.example.org/x/{i}",) for i in range(30)]

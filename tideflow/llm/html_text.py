@@ -1,7 +1,7 @@
 """Main text of web pages, with site templates removed.
 
 Elements whose tag or class tells their role (menus, adverts, forms and the like) are
-skipped while a page is read. What a site repeats without such marks is found by
+skipped while a page is read, but no class takes away the page's article. What a site repeats without such marks is found by
 counting: every container element is hashed with all it holds, and a container that
 recurs on many pages of a host is part of its template, not of the text.
 """
@@ -48,19 +48,28 @@ SKIPPED_NAMES = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
     "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "share", "sharing",
     "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+# Words that leave a name's meaning as it is: "related-posts" is skipped like "related", but "has-sidebar" is not a sidebar.
+NAME_FORMS = {
+    "area", "articles", "bar", "block", "box", "button", "buttons", "form", "icons", "item", "items", "link", "links", "list", "posts", "section", "site",
+    "slot", "text", "title"}
+# What is named so holds articles too: comments, or teasers of other pages. It is skipped with them once the page's own article was found.
+OF_OTHERS = {"comment", "comments", "related"}
 
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([A-Za-z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|(/?)([A-Za-z][^\s/>]*)([^>]*)>)""", re.S)
-_NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_WORD = re.compile(r"[a-z]+")
+_NAMES = re.compile(r"""(?<![\w:.-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_BREAK = re.compile(r"[-_\d]+")
 _RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in RAW}
 
 
-def _is_skipped(tag: str, attributes: str, in_main: bool) -> bool:
-    if tag in SKIPPED or tag == "header" and not in_main:
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    return any(not SKIPPED_NAMES.isdisjoint(_WORD.findall(found.lower())) for found in _NAMES.findall(attributes))
+def _marks(attributes: str) -> set[str]:
+    """Words from names that as a whole mean something to skip."""
+    marks = set()
+    for found in _NAMES.findall(attributes):
+        for name in found.strip("\"'").lower().split():
+            words = set(_BREAK.split(name)) - NAME_FORMS - {""}
+            if words <= SKIPPED_NAMES:
+                marks |= words
+    return marks
 
 
 class _Page:
@@ -68,9 +77,12 @@ class _Page:
 
     def __init__(self) -> None:
         self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int]] = []  # tag and, for containers, their number
+        self.open: list[tuple[str, int, int]] = []  # tag, number if it is a container, and place in the source
         self.tags: Counter[str] = Counter()  # of the open elements
-        self.skipped = 0  # place of the skipped element among the open ones, from 1
+        # Places among the open elements, from 1: the skipped one, the one skipped even with articles in it, and the one of others' texts.
+        self.skipped = self.settled = self.of_others = 0
+        self.holders: set[int] = set()  # places in the source of elements that hold an article
+        self.own = False  # an article that is not of others was found
         self.parts: list[str] = []
         self.hashes: dict[int, list[str]] = {}  # what each container holds
         self.main = 0
@@ -80,21 +92,42 @@ class _Page:
             text = " ".join(html.unescape("".join(self.parts)).split())
             self.parts.clear()
             if text:
-                around = tuple(number for _, number in self.open if number)
+                around = tuple(number for _, number, _ in self.open if number)
                 self.blocks.append((text, self.main > 0, around))
                 for number in around:
                     self.hashes[number].append(text)
 
-    def start(self, tag: str, attributes: str, skip: bool = False) -> None:
+    def start(self, tag: str, attributes: str, at: int) -> int | None:
+        """Open an element, skipped or not.
+
+        If an article starts in an element skipped for its name, that element is taken
+        back, and its place in the source is returned to read on from there.
+        """
+        place, is_main = len(self.open) + 1, tag in ("article", "main")
+        if not self.settled:
+            marks = _marks(attributes) if attributes and tag not in ("html", "body", "main") else set()
+            of_others = not marks.isdisjoint(OF_OTHERS)
+            if tag in SKIPPED or tag == "header" and not self.main or of_others and self.own:
+                self.settled, self.skipped = place, self.skipped or place
+            elif self.skipped:
+                if is_main:
+                    holders = [start for _, _, start in self.open[self.skipped - 1:]]
+                    self.holders.update(holders)
+                    self.close(self.skipped)
+                    return holders[0]
+            elif marks and not is_main and at not in self.holders:
+                self.skipped = place
+            else:
+                self.of_others = self.of_others or of_others and place
+                self.own |= tag == "article" and not self.of_others
         number = 0
-        if tag in CONTAINERS and not skip and not self.skipped:
+        if tag in CONTAINERS and not self.skipped:
             number = len(self.hashes) + 1
             self.hashes[number] = [tag + attributes]
-        self.open.append((tag, number))
+        self.open.append((tag, number, at))
         self.tags[tag] += 1
-        self.main += tag in ("article", "main")
-        if skip:
-            self.skipped = len(self.open)
+        self.main += is_main
+        return None
 
     def end(self, tag: str) -> None:
         """End the innermost element of this tag that an end tag reaches, with all in it."""
@@ -126,7 +159,11 @@ class _Page:
             if place < skipped:
                 self.close(skipped)
                 self.end_block()
-        for name, _ in self.open[place - 1:]:
+        if place <= self.settled:
+            self.settled = 0
+        if place <= self.of_others:
+            self.of_others = 0
+        for name, _, _ in self.open[place - 1:]:
             self.tags[name] -= 1
             self.main -= name in ("article", "main")
         del self.open[place - 1:]
@@ -153,11 +190,11 @@ def page_blocks(source: str) -> list[tuple[str, list[int]]]:
         elif tag in INLINE:
             if page.skipped:
                 if tag == page.open[page.skipped - 1][0]:
-                    page.end(tag) if slash else page.start(tag, attributes)
+                    page.end(tag) if slash else page.start(tag, attributes, found.start())
             elif tag == "br":
                 page.parts.append(" ")
-            elif not slash and tag != "a" and tag not in VOID and _is_skipped(tag, attributes, page.main > 0):
-                page.start(tag, attributes, skip=True)
+            elif not slash and tag != "a" and tag not in VOID and attributes and found.start() not in page.holders and _marks(attributes):
+                page.start(tag, attributes, found.start())
         else:
             if not page.skipped:
                 page.end_block()
@@ -165,8 +202,8 @@ def page_blocks(source: str) -> list[tuple[str, list[int]]]:
                 page.end(tag)
                 continue
             page.end_before(tag)
-            if tag not in VOID:
-                page.start(tag, attributes, skip=not page.skipped and _is_skipped(tag, attributes, page.main > 0))
+            if tag not in VOID and (back := page.start(tag, attributes, found.start())) is not None:
+                at = back
     if not page.skipped:
         page.parts.append(source[at:])
     page.end_block()
