@@ -279,6 +279,16 @@ def test_names_never_take_away_the_article(page, texts):
     assert [text for text, _ in page_blocks(page)] == texts
 
 
+def test_html_template_of_one_section(spark):
+    page = "<article><p>Text {0}</p><div>Sign up today</div></article>"
+    rows = [(i, f"http://a.example.org/{('en', 'fr', 'de', 'es')[i % 4]}/{i}", page.format(i) if i % 4 == 0 else f"<article><p>Text {i}</p></article>") for i in range(80)]
+    rows += [(80 + i, f"http://a.example.org/7/{i}", f"<article><div>One article</div><p>Form {i}</p></article>") for i in range(4)]
+    rows += [(90 + i, f"http://b.example.org/{i // 12}/{i}", f"<p>Text {i}</p><p>{'Same line' if i < 12 else 'Other'}</p>") for i in range(36)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == ({i: f"Text {i}" for i in range(80)} | {80 + i: f"One article\nForm {i}" for i in range(4)}
+                   | {90 + i: f"Text {i}\nSame line" if i < 12 else f"Text {i}" for i in range(36)})
+
+
 def test_urls_by_rule_then_reputation(spark):
     rules = [UrlRule("block", "bad.example.org/x/"), UrlRule("allow", "org/x/")]
     rows = [(f"http://Bad.example.org/x/{i}",) for i in range(30)] + [(f"http://good.example.org/x/{i}",) for i in range(30)]

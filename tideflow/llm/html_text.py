@@ -3,7 +3,8 @@
 Elements whose tag or class tells their role (menus, adverts, forms and the like) are
 skipped while a page is read, but no class takes away the page's article. What a site repeats without such marks is found by
 counting: every container element is hashed with all it holds, and a container that
-recurs on many pages of a host is part of its template, not of the text.
+recurs on many pages of a host, or of one section of it, is part of its template, not
+of the text.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tideflow.llm.tables import stored
-from tideflow.llm.url_reputation import host_of
+from tideflow.llm.url_reputation import host_of, path_of
 from tideflow.llm.words import chunks
 
 CHUNK_BYTES = 4 << 20
 # A container is template from so many different pages of a host on, if they are at least this share of all.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.5
+# The same within a section (first part of the path). A few pages there may be one article in several forms, so it takes more of them.
+SECTION_PAGES = 10
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math"}
@@ -169,11 +172,16 @@ class _Page:
         del self.open[place - 1:]
 
 
+def _hash(text: str) -> int:
+    return xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1
+
+
 def page_blocks(source: str) -> list[tuple[str, list[int]]]:
     """Texts of the main part's blocks in order, each with the hashes of the containers around it.
 
     The main part is what ``article`` and ``main`` elements hold. On a page without
-    them it is the whole body, and each block counts as a container of its own.
+    them it is the whole body, and each block counts as a container of its own, with a
+    negative hash.
     """
     page, at = _Page(), 0
     while found := _TAG.search(source, at):
@@ -207,10 +215,10 @@ def page_blocks(source: str) -> list[tuple[str, list[int]]]:
     if not page.skipped:
         page.parts.append(source[at:])
     page.end_block()
-    signed = {number: xxh3_64_intdigest("\n".join(held).encode("utf-8", "replace")) - (1 << 63) for number, held in page.hashes.items()}
+    signed = {number: _hash("\n".join(held)) for number, held in page.hashes.items()}
     if any(main for _, main, _ in page.blocks):
         return [(text, [signed[n] for n in around]) for text, main, around in page.blocks if main]
-    return [(text, [signed[n] for n in around] + [xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)]) for text, _, around in page.blocks]
+    return [(text, [signed[n] for n in around] + [~_hash(text)]) for text, _, around in page.blocks]
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,6 +229,13 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     .append_column("around", pa.array([[around for _, around in page] for page in pages], pa.list_(pa.list_(pa.int64())))).to_batches())
 
 
+def _templates(parts: DataFrame, pages: DataFrame, site: list[str], least: int) -> DataFrame:
+    """Containers on at least ``least`` different pages and the set share of all pages of a ``site``."""
+    sizes = pages.select(*site, "_page").distinct().groupBy(*site).agg(F.count("*").alias("_pages"))
+    found = parts.select(*site, "_page", "_part").distinct().groupBy(*site, "_part").agg(F.count("*").alias("_found"))
+    return found.where(F.col("_found") >= least).join(sizes, site).where(F.col("_found") >= TEMPLATE_SHARE * F.col("_pages")).select(*site, "_part")
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``, the blocks of the main part joined by line feeds, in place of ``html``.
 
@@ -234,12 +249,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     read = stored(pages.mapInArrow(_read_pages, f"{fields}, texts array<string>, around array<array<bigint>>"), "page-blocks")
 
     plain = F.forall("around", lambda a: F.size(a) == 0)
-    held = read.where(~plain).withColumns({"_host": host_of(F.col("url")), "_page": F.xxhash64("texts")})
-    pages_of_host = read.select(host_of(F.col("url")).alias("_host"), F.xxhash64("texts").alias("_page")).distinct().groupBy("_host").agg(F.count("*").alias("_pages"))
-    parts = held.select("_host", "_page", F.explode(F.array_distinct(F.flatten("around"))).alias("_part")).distinct()
-    template = (parts.groupBy("_host", "_part").agg(F.count("*").alias("_found")).where(F.col("_found") >= TEMPLATE_PAGES)
-                .join(pages_of_host, "_host").where(F.col("_found") >= TEMPLATE_SHARE * F.col("_pages")).select("_host", "_part"))
-    removed = parts.join(template, ["_host", "_part"]).groupBy("_host", "_page").agg(F.collect_set("_part").alias("_removed"))
+    host, section, key = ["_host"], ["_host", "_section"], ["_host", "_section", "_page"]
+    placed = read.withColumns({"_host": host_of(F.col("url")), "_section": F.regexp_extract(path_of(F.col("url")), "^/*([^/]*)", 1), "_page": F.xxhash64("texts")})
+    held = placed.where(~plain)
+    parts = held.select(*key, F.explode(F.array_distinct(F.flatten("around"))).alias("_part")).distinct()
+    containers = parts.where("_part >= 0")
+    removed = (parts.join(_templates(parts, placed, host, TEMPLATE_PAGES), [*host, "_part"]).select(*key, "_part")
+               .unionAll(containers.join(_templates(containers, placed, section, SECTION_PAGES), [*section, "_part"]).select(*key, "_part"))
+               .groupBy(*key).agg(F.collect_set("_part").alias("_removed")))
     blocks = F.filter(F.arrays_zip("texts", "around"), lambda b: F.col("_removed").isNull() | ~F.arrays_overlap(b["around"], "_removed"))
-    cleaned = held.join(removed, ["_host", "_page"], "left").select(*kept, F.array_join(F.transform(blocks, lambda b: b["texts"]), "\n").alias("text"))
+    cleaned = held.join(removed, key, "left").select(*kept, F.array_join(F.transform(blocks, lambda b: b["texts"]), "\n").alias("text"))
     return read.where(plain).select(*kept, F.array_join("texts", "\n").alias("text")).unionAll(cleaned)
