@@ -6,6 +6,7 @@ import pytest
 
 from sqlcheck import assert_same
 from tideflow.plans import sensor
+from tideflow.sources.sensor import LINE_SCHEMA
 
 CASES = [
     (sensor.ingest, sensor.INGEST_SQL),
@@ -57,6 +58,16 @@ def test_many_buckets_give_the_same_rows(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir, rows_per_bucket=37), small_dir, sql)
 
 
+def test_readings_beyond_any_timestamp_are_classed(spark, tmp_path):
+    # Made-up lines: microseconds written as seconds, and their negative.
+    seconds = [-1772582400000000, 1772582400, 1772582400000000, -1772582400000000, 1772582401]
+    rows = [(i, "primary", f"s,{s},1", None) for i, s in enumerate(seconds)]
+    spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(str(tmp_path / "sensor_lines.parquet"))
+    got = {r.seq: (r.window_end is None, r["class"]) for r in sensor.late_classes(spark, str(tmp_path)).collect()}
+    assert got == {0: (True, "on_time"), 1: (False, "on_time"), 2: (True, "on_time"), 3: (True, "dropped"), 4: (False, "on_time")}
+    assert [r.cnt for r in sensor.windows_with_lateness(spark, str(tmp_path)).collect()] == [2]
+
+
 SIDE_OUTPUTS = [
     (sensor.rejects, sensor.REJECTS_SQL),
     (sensor.dropped_readings, sensor.DROPPED_READINGS_SQL),

@@ -40,21 +40,28 @@ def arrival_lag(df: DataFrame, delay_ms: int = 5000, seq: str = "seq", time: str
 
 def late_classes(df: DataFrame, size: str = "10 seconds", delay_ms: int = 3000, grace_ms: int = 2000,
                  seq: str = "seq", time: str = "event_time",
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, long_ago: Column | None = None) -> DataFrame:
     """Label each row ``on_time``, ``late_accepted`` or ``dropped`` for tumbling windows.
 
     A row is on time while the watermark before it is below its window's last
     instant (end - 1 ms), late but accepted while it is below that instant plus
     the grace, and dropped after that.
+
+    A row whose time is null, as it is beyond what a timestamp holds, has null window
+    bounds. It lies after every watermark and is on time, or before every watermark
+    where ``long_ago`` is true, and is then dropped once there is one.
     """
     d = max_before(df, seq, time, rows_per_bucket=rows_per_bucket)
     d = d.withColumn("wm", _minus_ms(F.col("max_before"), delay_ms + 1))
-    d = d.withColumn("_w", F.window(F.col(time), size))
-    d = d.withColumn("window_start", F.col("_w.start")).withColumn("window_end", F.col("_w.end")).drop("_w")
+    # F.window leaves out rows without a time, so they pass through it with another one.
+    d = d.withColumn("_w", F.window(F.coalesce(F.col(time), F.timestamp_seconds(F.lit(0))), size))
+    timed = F.col(time).isNotNull()
+    d = d.withColumn("window_start", F.when(timed, F.col("_w.start"))).withColumn("window_end", F.when(timed, F.col("_w.end"))).drop("_w")
     last = F.unix_micros("window_end") - F.lit(1000)
     wm = F.unix_micros("wm")
     cls = (
         F.when(F.col("wm").isNull() | (wm < last), F.lit("on_time"))
+        .when(~timed, F.when(F.lit(False) if long_ago is None else long_ago, F.lit("dropped")).otherwise(F.lit("on_time")))
         .when(wm < last + F.lit(grace_ms * 1000), F.lit("late_accepted"))
         .otherwise(F.lit("dropped"))
     )

@@ -340,7 +340,7 @@ FROM ordered""")
 
 def _classes(spark: SparkSession, tables_dir: str, rows_per_bucket: int) -> DataFrame:
     r = ingest(spark, tables_dir)
-    return lateness.late_classes(r, _TEN_S, 3000, 2000, rows_per_bucket=rows_per_bucket)
+    return lateness.late_classes(r, _TEN_S, 3000, 2000, rows_per_bucket=rows_per_bucket, long_ago=F.col("ts") < 0)
 
 
 def late_classes(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -375,7 +375,7 @@ DROPPED_READINGS_SQL = _with_readings(
 def windows_with_lateness(spark: SparkSession, tables_dir: str,
                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per sensor and 10 s event window, count and level sum of the readings kept."""
-    kept = _classes(spark, tables_dir, rows_per_bucket).where(F.col("class") != "dropped")
+    kept = _classes(spark, tables_dir, rows_per_bucket).where((F.col("class") != "dropped") & F.col("window_start").isNotNull())
     return kept.groupBy("id", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("cnt"), F.sum(F.col("vc").cast("long")).alias("vc_sum"))
 

@@ -226,13 +226,13 @@ class LateWindows:
             # The highest earlier event time enters as a row ahead of the batch.
             ahead = t.spark.createDataFrame([(None, None, None, None, None, prev_max, None)], READING_SCHEMA)
             classed = late_classes(readings.unionByName(ahead), self.size, self.delay_ms, self.grace_ms,
-                                   rows_per_bucket=self.rows_per_bucket).where(F.col("seq").isNotNull())
+                                   rows_per_bucket=self.rows_per_bucket, long_ago=F.col("ts") < 0).where(F.col("seq").isNotNull())
         else:
             classed = late_classes(readings, self.size, self.delay_ms, self.grace_ms,
-                                   rows_per_bucket=self.rows_per_bucket)
+                                   rows_per_bucket=self.rows_per_bucket, long_ago=F.col("ts") < 0)
         classed = t.write("classed", batch_id, classed.select(*READING_COLUMNS, "window_start", "window_end", "class"))
         t.write("dropped", batch_id, classed.where(F.col("class") == "dropped").select(*READING_COLUMNS))
-        kept = classed.where(F.col("class") != "dropped").groupBy("id", "window_start", "window_end").agg(
+        kept = classed.where((F.col("class") != "dropped") & F.col("window_start").isNotNull()).groupBy("id", "window_start", "window_end").agg(
             F.count(F.lit(1)).alias("cnt"), F.sum(F.col("vc").cast("long")).alias("vc_sum"))
         prev = t.previous("counts", batch_id, self.COUNT_SCHEMA)
         if prev is not None:
