@@ -107,8 +107,11 @@ def _sale_steps(spark: SparkSession, tables_dir: str, rows_per_bucket: int) -> t
 
 
 def order_ingest(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Orders stored from the accepted attempts: once per user and voucher, while stock lasts."""
-    return _stored(spark, tables_dir, rows_per_bucket)
+    """Orders stored from the accepted attempts: once per user and voucher, while stock lasts.
+
+    Writes the order table with them and the sale table with the stock left, and returns them as stored.
+    """
+    return _order_tables(spark, tables_dir, new_run_dir(spark, "order_ingest"), rows_per_bucket)[1]
 
 
 _STORED_CTE_SQL = _IDS_CTE_SQL + """,
@@ -182,6 +185,11 @@ def flash_sale_order_tables(spark: SparkSession, tables_dir: str, out_dir: str,
     remaining stock. Running this again against the written order table stores
     nothing new, because every (user, voucher) stored once is skipped.
     """
+    return _order_tables(spark, tables_dir, out_dir, rows_per_bucket)[0]
+
+
+def _order_tables(spark: SparkSession, tables_dir: str, out_dir: str, rows_per_bucket: int) -> tuple[dict[str, str], DataFrame]:
+    """The folders of the tables written and the new orders."""
     orders = read_table(spark, tables_dir, "voucher_orders")
     labelled, stored = _sale_steps(spark, tables_dir, rows_per_bucket)
     new_rows = stored.select(
@@ -194,4 +202,4 @@ def flash_sale_order_tables(spark: SparkSession, tables_dir: str, out_dir: str,
     write_next_version(labelled.select("seq", "voucher_id", "user_id", "outcome"), paths["outcomes"])
     write_next_version(orders.unionByName(new_rows.select(*orders.columns)), paths["voucher_orders"])
     write_next_version(flow.select("voucher_id", F.col("stock_after").alias("stock")), paths["sales"])
-    return paths
+    return paths, stored

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tideflow.operators import joins, social
 from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_of, running_rank
+from tideflow.session import new_run_dir
 from tideflow.sources.tables import distinct_rows, read_table, write_next_version
 
 
@@ -228,8 +229,8 @@ def _inbox(spark: SparkSession, tables_dir: str, rows_per_bucket: int) -> DataFr
 
 
 def feed_fan_out(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Inbox rows: each post for every member following its author at publish time."""
-    return _inbox(spark, tables_dir, rows_per_bucket)
+    """The inbox table, written and read back: each post for every member following its author at publish time."""
+    return spark.read.parquet(feed_inbox_table(spark, tables_dir, new_run_dir(spark, "feed_inbox"), rows_per_bucket))
 
 
 INBOX_SQL = """at_publish AS (

@@ -30,6 +30,18 @@ def _stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | No
     return stream_table(spark, tables_dir, name, schema, max_files)
 
 
+def sensor_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the line stream into a readings table and a rejects table; returns the readings as stored."""
+    root = new_run_dir(spark, "sensor_ingest")
+    return sensor_streams.ingest_stream(_stream(spark, tables_dir, "sensor_lines"), f"{root}/tables", f"{root}/checkpoint")[0]
+
+
+def sensor_windows_with_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window counts from the line stream, revised for late readings; dropped readings go to a table of their own."""
+    root = new_run_dir(spark, "sensor_late_windows")
+    return sensor_streams.stream_late_windows(_stream(spark, tables_dir, "sensor_lines"), f"{root}/tables", f"{root}/checkpoint")[0]
+
+
 def sensor_exactly_once_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the sensor line stream to a folder exactly once; returns the folder read back."""
     root = new_run_dir(spark, "sensor_relay")
