@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,11 @@ from tideflow.llm.quality_model import fit_quality_model, score_quality
 from tideflow.llm.quality_rules import apply_quality_rules
 from tideflow.llm.repeated_spans import remove_repeated_spans
 from tideflow.llm.similar_sets import similar_groups
+from tideflow.llm.tables import stored
 from tideflow.llm.token_counts import redact, token_trees
 from tideflow.llm.url_reputation import UrlRule, judge_urls
+from tideflow.llm.vector_codes import compress_vectors
+from tideflow.llm.web_archives import archive_pages
 from tideflow.sources.tables import read_table
 
 # E-mail addresses and card numbers, and what stands for them in training text.
@@ -112,3 +117,25 @@ def redacted_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return redact(token_trees(docs), PERSONAL_DATA).select("doc_id", "n_edits", "n_before", "n_after", "n_encoded")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product codes of all embeddings: 16 parts with 64 codebook entries each.
+
+    Returns vec_id, code (two hex digits per part), error, label_error (the error of all
+    rows with the same label) and the SHA-256 of the codebooks.
+    """
+    codes, books = compress_vectors(read_table(spark, tables_dir, "embeddings"), parts=16, entries=64, rounds=2)
+    codes = stored(codes, "vector_codes")
+    labels = codes.groupBy(F.col("label").alias("l")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    return codes.join(stored(labels, "label_errors"), F.col("label").eqNullSafe(F.col("l"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page as read back from WARC archives that store equal pages once.
+
+    Returns page_id, payload_bytes, payload_digest, record_type and refers_to.
+    """
+    return archive_pages(read_table(spark, tables_dir, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
