@@ -8,6 +8,7 @@ from sqlcheck import assert_same
 from tideflow.plans import members, sensor, text
 from tideflow.sources.sensor import LINE_SCHEMA
 from tideflow.sources.text import generate_sequence, read_lines
+from tideflow.streaming import event_time
 from tideflow.streaming import sensor as sensor_streams
 from tideflow.streaming import stateful
 from tideflow.streaming import text as text_streams
@@ -77,7 +78,7 @@ def test_late_windows_stream_equals_batch(spark, odd_dir, tmp_path):
     for upto in (1, 3):
         _publish(files, upto, inbox)
         lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(inbox)
-        counts, dropped = sensor_streams.stream_late_windows(lines, str(tmp_path / "t"), str(tmp_path / "ck"))
+        counts, dropped = event_time.stream_late_windows(lines, str(tmp_path / "t"), str(tmp_path / "ck"))
     assert_same(counts, odd_dir, sensor.WINDOWS_WITH_LATENESS_SQL)
     assert_same(dropped, odd_dir, sensor.DROPPED_READINGS_SQL)
 

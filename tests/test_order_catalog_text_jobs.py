@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sqlcheck import assert_same, spark_rows
+from tideflow.operators.tables import apply_changes
 from tideflow.plans import cache, catalog, commerce, text
 
 CASES = [
@@ -13,6 +14,7 @@ CASES = [
     (commerce.order_ingest, commerce.ORDER_INGEST_SQL),
     (commerce.flash_sale_order_flow, commerce.FLASH_SALE_ORDER_FLOW_SQL),
     (commerce.voucher_split, commerce.VOUCHER_SPLIT_SQL),
+    (commerce.voucher_settlement, commerce.VOUCHER_SETTLEMENT_SQL),
     (catalog.catalog_apply_changes, catalog.CATALOG_APPLY_CHANGES_SQL),
     (catalog.catalog_active, catalog.CATALOG_ACTIVE_SQL),
     (catalog.catalog_pages, catalog.CATALOG_PAGES_SQL),
@@ -117,6 +119,17 @@ def test_soft_delete_reaches_the_change_log(spark, odd_dir):
     assert rows.agg({"seq": "min"}).first()[0] > top
 
 
+def test_the_change_log_gives_soft_deleted_items_status_3(spark, odd_dir, tmp_path):
+    log = str(tmp_path / "item_changes")
+    spark.read.parquet(f"{odd_dir}/item_changes.parquet").write.parquet(log)
+    catalog.append_soft_deletes(spark, odd_dir, log)
+    items = spark.read.parquet(f"{odd_dir}/item_catalog.parquet")
+    after = apply_changes(items, spark.read.parquet(log)).select("id", "status")
+    deleted = catalog.catalog_soft_delete(spark, odd_dir).where("deleted").select("id")
+    assert deleted.count() > 0
+    assert after.join(deleted, "id").where("status = 3").count() == deleted.count()
+
+
 def test_java_token_rule(spark):
     from tideflow.functions.tokens import split_drop_trailing
     from pyspark.sql import functions as F

@@ -97,3 +97,10 @@ def test_fixture_lines(spark):
     readings, bad = ingest_readings(lines_frame(spark, ["s1,1,2,x", "s1,1", "s1,a,2", "s1,1,2\r", ",5,-3", "a,1,"]))
     assert {(r.id, r.ts, r.vc) for r in readings.collect()} == {("s1", 1, 2), ("", 5, -3)}
     assert {r.reason for r in bad.collect()} == {"too_few_fields", "bad_ts", "bad_vc"}
+
+
+def test_routes_are_outputs_of_their_own(spark, odd_dir, tmp_path):
+    outputs = sensor.route_outputs(spark, odd_dir, str(tmp_path / "out"))
+    assert {p.name for p in (tmp_path / "out").iterdir() if p.is_dir()} == {"route=s1", "route=s2", "route=main"}
+    for name, rows in outputs.items():
+        assert_same(rows.select("seq", "id"), odd_dir, f"SELECT seq, id FROM ({sensor.ROUTE_SQL}) WHERE route = '{name}'")

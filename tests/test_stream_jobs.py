@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from sqlcheck import assert_same, spark_rows, sql_rows
 from tideflow.operators.commerce import flash_sales
-from tideflow.plans import catalog, social, streams
+from tideflow.plans import catalog, sensor, social, streams
 from tideflow.sources.sensor import LINE_SCHEMA
 from tideflow.streaming import sensor as sensor_streams
-from tideflow.streaming import stateful
+from tideflow.streaming import event_time, stateful
 
 CASES = [
     (streams.sensor_exactly_once_relay, streams.RELAY_SQL),
@@ -24,6 +24,9 @@ CASES = [
     (streams.catalog_cdc_stream, catalog.CATALOG_APPLY_CHANGES_SQL),
     (streams.like_state_stream, social.LIKE_STATE_SQL),
     (streams.follow_state_stream, social.FOLLOW_STATE_SQL),
+    (streams.sensor_key_deadlines_stream, sensor.KEY_DEADLINES_SQL.replace("2026-03-04 00:00:00", "2026-03-01 00:05:00")),
+    (streams.order_ingest_stream, streams.ORDER_INGEST_STREAM_SQL),
+    (streams.post_like_counts_stream, social.POST_LIKE_COUNTS_SQL),
 ]
 
 
@@ -127,8 +130,8 @@ def test_relay_and_top2_across_batches_and_restart(spark, odd_dir, tmp_path):
     for upto in (1, 3):
         _publish(files, upto, inbox)
         sensor_streams.relay_once(_stream(spark, inbox, LINE_SCHEMA), str(tmp_path / "out"), str(tmp_path / "rck"))
-        top = sensor_streams.stream_top_n(_stream(spark, inbox, LINE_SCHEMA), str(tmp_path / "top"),
-                                          str(tmp_path / "tck"), finish=upto == 3)
+        top = event_time.stream_top_n(_stream(spark, inbox, LINE_SCHEMA), str(tmp_path / "top"),
+                                      str(tmp_path / "tck"), finish=upto == 3)
     relayed = spark.read.schema(LINE_SCHEMA).parquet(str(tmp_path / "out"))
     assert_same(relayed.select("seq", "feed", "line", "arrival_time"), odd_dir, streams.RELAY_SQL)
     assert_same(top, odd_dir, streams.STREAM_TOP2_SQL)

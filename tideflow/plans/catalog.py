@@ -93,11 +93,20 @@ def _delete_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_soft_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every item with status 3 where a delete was requested; no item is removed."""
+    """Every item with status 3 where a delete was requested; no item is removed.
+
+    The status changes are appended to the change log as updates.
+    """
+    append_soft_deletes(spark, tables_dir, f"{new_run_dir(spark, 'soft_delete')}/item_changes")
     out = tbl.soft_delete(_catalog(spark, tables_dir), _delete_requests(spark, tables_dir))
     return out.select("id", "status", "deleted")
 
 
+def append_soft_deletes(spark: SparkSession, tables_dir: str, log: str) -> None:
+    """Append the soft deletes to the change log at ``log``, numbered after the last change."""
+    soft_delete_log_rows(spark, tables_dir).write.mode("append").parquet(log)
+
+
 def soft_delete_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The soft deletes as update rows for the change log, numbered after its last seq."""
     changes = _changes(spark, tables_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideflow.functions.time import utc_month_text
 from tideflow.operators import commerce
 from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, time_bucket
 from tideflow.operators.tables import split_records
@@ -128,8 +129,11 @@ ORDER_INGEST_SQL = f"WITH {_STORED_CTE_SQL}\nSELECT * FROM stored"
 
 def flash_sale_order_flow(spark: SparkSession, tables_dir: str,
                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Per flash-sale voucher: stock before, attempts, accepted, stored and stock after."""
-    return _sale_report(_sales(spark, tables_dir), *_sale_steps(spark, tables_dir, rows_per_bucket))
+    """Per flash-sale voucher: stock before, attempts, accepted, stored and stock after.
+
+    Writes every attempt's outcome, the order table and the sale table with the stock left.
+    """
+    return _order_tables(spark, tables_dir, new_run_dir(spark, "flash_sale_flow"), rows_per_bucket)[2]
 
 
 def _sale_report(sales: DataFrame, labelled: DataFrame, stored: DataFrame) -> DataFrame:
@@ -153,6 +157,9 @@ SELECT s.id AS voucher_id, s.stock AS stock_before,
        CAST(s.stock - (SELECT count(*) FROM stored o WHERE o.voucher_id = s.id) AS INTEGER) AS stock_after
 FROM sales s"""
 
+# Order states whose money counts as paid (2 paid, 3 redeemed, 5 refunding, 6 refunded), redeemed and refunded.
+SETTLED_STATES = {"paid_cents": (2, 3, 5, 6), "redeemed_cents": (3,), "refunded_cents": (6,)}
+
 VOUCHER_COLUMNS = ["id", "shop_id", "title", "sub_title", "rules", "pay_value", "actual_value", "type", "status",
                    "create_time", "update_time"]
 SALE_COLUMNS = ["stock", "begin_time", "end_time", "create_time", "update_time"]
@@ -188,8 +195,8 @@ def flash_sale_order_tables(spark: SparkSession, tables_dir: str, out_dir: str,
     return _order_tables(spark, tables_dir, out_dir, rows_per_bucket)[0]
 
 
-def _order_tables(spark: SparkSession, tables_dir: str, out_dir: str, rows_per_bucket: int) -> tuple[dict[str, str], DataFrame]:
-    """The folders of the tables written and the new orders."""
+def _order_tables(spark: SparkSession, tables_dir: str, out_dir: str, rows_per_bucket: int) -> tuple[dict[str, str], DataFrame, DataFrame]:
+    """The folders of the tables written, the new orders and the report per voucher."""
     orders = read_table(spark, tables_dir, "voucher_orders")
     labelled, stored = _sale_steps(spark, tables_dir, rows_per_bucket)
     new_rows = stored.select(
@@ -197,9 +204,32 @@ def _order_tables(spark: SparkSession, tables_dir: str, out_dir: str, rows_per_b
         F.col("status").cast("int").alias("status"), "create_time",
         *[F.lit(None).cast("timestamp").alias(c) for c in ("pay_time", "use_time", "refund_time")],
         F.col("create_time").alias("update_time"))
-    flow = _sale_report(_sales(spark, tables_dir), labelled, stored)
+    write_next_version(_sale_report(_sales(spark, tables_dir), labelled, stored), f"{out_dir}/report")
+    flow = read_latest(spark, f"{out_dir}/report")
     paths = {name: f"{out_dir}/{name}" for name in ("outcomes", "voucher_orders", "sales")}
     write_next_version(labelled.select("seq", "voucher_id", "user_id", "outcome"), paths["outcomes"])
     write_next_version(orders.unionByName(new_rows.select(*orders.columns)), paths["voucher_orders"])
     write_next_version(flow.select("voucher_id", F.col("stock_after").alias("stock")), paths["sales"])
-    return paths, stored
+    return paths, stored, flow
+
+
+def voucher_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shop and month: orders, and the cents paid, redeemed and refunded.
+
+    Orders of vouchers that are unknown or have no shop count for shop null.
+    """
+    vouchers = read_table(spark, tables_dir, "vouchers").select(F.col("id").alias("voucher_id"), "shop_id", "pay_value")
+    orders = read_table(spark, tables_dir, "voucher_orders").select("voucher_id", "status", utc_month_text(F.col("create_time")).alias("month"))
+    # Orders are summed up by voucher first, so a voucher with many orders is few rows in the join.
+    sums = orders.groupBy("voucher_id", "month").agg(
+        F.count(F.lit(1)).alias("orders"), *[F.count_if(F.col("status").isin(*states)).alias(name) for name, states in SETTLED_STATES.items()])
+    sums = sums.join(vouchers, "voucher_id", "left").groupBy("shop_id", "month")
+    cents = [F.coalesce(F.sum(F.col(name) * F.col("pay_value")), F.lit(0)).cast("long").alias(name) for name in SETTLED_STATES]
+    return sums.agg(F.sum("orders").alias("orders"), *cents)
+
+
+VOUCHER_SETTLEMENT_SQL = """SELECT v.shop_id, strftime(o.create_time, '%Y%m') AS month, count(*) AS orders,
+       CAST(coalesce(sum(v.pay_value) FILTER (o.status IN (2, 3, 5, 6)), 0) AS BIGINT) AS paid_cents,
+       CAST(coalesce(sum(v.pay_value) FILTER (o.status = 3), 0) AS BIGINT) AS redeemed_cents,
+       CAST(coalesce(sum(v.pay_value) FILTER (o.status = 6), 0) AS BIGINT) AS refunded_cents
+FROM voucher_orders o LEFT JOIN vouchers v ON v.id = o.voucher_id GROUP BY 1, 2"""

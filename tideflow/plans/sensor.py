@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tideflow.operators import joins, lateness, transforms, windows
 from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_of, running
+from tideflow.session import new_run_dir
 from tideflow.sources.sensor import READING_COLUMNS, ingest_readings, read_lines_table, read_readings
 
 # ---------------------------------------------------------------------------
@@ -93,14 +94,19 @@ def routed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transforms.route(r, [("s1", F.col("id") == "sensor_1"), ("s2", F.col("id") == "sensor_2")], "main")
 
 
-def route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each reading with its route: s1, s2 or main."""
-    return routed(spark, tables_dir).select("seq", "id", "route")
+def route_outputs(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Write each route's readings to a folder of its own under ``out_dir``, in one pass, and read them back."""
+    rows = routed(spark, tables_dir)
+    rows.write.partitionBy("route").parquet(out_dir)
+    return transforms.split_routes(spark.read.schema(rows.schema).parquet(out_dir), ["s1", "s2", "main"])
 
 
-def route_outputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The three route outputs as separate DataFrames."""
-    return transforms.split_routes(routed(spark, tables_dir), ["s1", "s2", "main"])
+def route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading with the route to whose output it was written: s1, s2 or main."""
+    out_dir = f"{new_run_dir(spark, 'routes')}/readings"
+    outputs = route_outputs(spark, tables_dir, out_dir)
+    rows = [rows.select("seq", "id", F.lit(name).alias("route")) for name, rows in outputs.items()]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
 
 ROUTE_SQL = _with_readings("""

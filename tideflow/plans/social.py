@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tideflow.operators import joins, social
 from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_of, running_rank
 from tideflow.session import new_run_dir
-from tideflow.sources.tables import distinct_rows, read_table, write_next_version
+from tideflow.sources.tables import distinct_rows, read_table, write_and_read_back, write_next_version
 
 
 ACTION_FIELDS = ["ts", "user_id", "action", "target_id"]
@@ -294,3 +294,41 @@ def feed_inbox_table(spark: SparkSession, tables_dir: str, out_dir: str,
     """Write the inbox of every follower as a new table version, partitioned by follower; returns its folder."""
     inbox = _inbox(spark, tables_dir, rows_per_bucket).repartition("follower_id")
     return write_next_version(inbox, out_dir)
+
+
+def member_info_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member's info record: fans, followed accounts, posts, likes received and last activity.
+
+    Writes the member info table and returns it as stored.
+    """
+    edges = follow_state(spark, tables_dir)
+    posts = _posts(spark, tables_dir).select(F.col("id").alias("post_id"), "user_id")
+    likes = _live(spark, tables_dir).groupBy("post_id").agg(F.count(F.lit(1)).alias("likes"))
+    seen = read_table(spark, tables_dir, "member_actions").groupBy("user_id").agg(F.max("ts").alias("last_seen"))
+    one = F.lit(1).cast("long")
+    parts = [
+        edges.select(F.col("follow_user_id").alias("user_id"), one.alias("fans")),
+        edges.select("user_id", one.alias("followee")),
+        posts.select("user_id", one.alias("posts")),
+        posts.join(likes, "post_id").select("user_id", "likes"),
+        seen,
+    ]
+    facts = parts[0]
+    for part in parts[1:]:
+        facts = facts.unionByName(part, allowMissingColumns=True)
+    counts = ["fans", "followee", "posts", "likes"]
+    facts = facts.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in counts], F.max("last_seen").alias("last_seen"))
+    info = _members(spark, tables_dir).select(F.col("id").alias("user_id")).join(facts, "user_id", "left")
+    return write_and_read_back(
+        info.select("user_id", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts], "last_seen"), "member_info")
+
+
+MEMBER_INFO_REFRESH_SQL = f"""WITH {LIKES_CTE_SQL},
+{FOLLOW_ROWS_SQL},
+{EDGES_SQL}
+SELECT m.id AS user_id, (SELECT count(*) FROM edges e WHERE e.follow_user_id = m.id) AS fans,
+       (SELECT count(*) FROM edges e WHERE e.user_id = m.id) AS followee,
+       (SELECT count(*) FROM posts p WHERE p.user_id = m.id) AS posts,
+       (SELECT count(*) FROM live l JOIN posts p ON p.id = l.post_id WHERE p.user_id = m.id) AS likes,
+       (SELECT max(ts) FROM member_actions a WHERE a.user_id = m.id) AS last_seen
+FROM members m"""

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import os
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -64,18 +63,6 @@ class BatchTables:
         path = write_version(df, self.path(name), batch_id)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def keep(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` to a folder of its own and return it as stored."""
-        path = f"{self.root}/changed/{name}-{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def latest(self, name: str, schema: StructType) -> DataFrame:
-        got = latest_version(self.spark, self.path(name))
-        if got is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(got[1])
-
     def appended(self, name: str, schema: StructType) -> DataFrame:
         """All committed versions together, for outputs that each batch appends to."""
         paths = list(committed_versions(self.spark, self.path(name)).values())
@@ -84,19 +71,6 @@ class BatchTables:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
-def upsert(tables: BatchTables, name: str, batch_id: int, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the rows of ``keys`` present in ``changed`` and write the result as the batch's version.
-
-    The changed rows are written out first. That reads the batch once and to its end,
-    also when its version is there already after a restart, so Spark can commit the
-    state of the stream's aggregation.
-    """
-    changed = tables.keep(name, changed)
-    prev = tables.previous(name, batch_id, changed.schema)
-    merged = changed if prev is None else prev.join(changed.select(*keys), list(keys), "left_anti").unionByName(changed)
-    return tables.write(name, batch_id, merged)
-
-
 def foreach_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Run ``fn`` on a cached micro-batch that has been read to its end.
 

@@ -1,4 +1,4 @@
-"""Streaming jobs over the sensor line feed: relay, hourly text files and top-2 per window.
+"""Streaming jobs over the sensor line feed: relay, hourly text files, ingestion, arrival windows and running maxima.
 
 The feed is read as a file stream of ``sensor_lines`` rows; redelivered copies
 (same ``seq``) are dropped by Spark's streaming deduplication, whose state is
@@ -7,16 +7,13 @@ kept in the checkpoint, so a copy that arrives after a restart is dropped too.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tideflow.functions.time import utc_hour_text
-from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_of, running
-from tideflow.operators.windows import window_top_n
-from tideflow.operators.lateness import late_classes
 from tideflow.sources.sensor import READING_COLUMNS, READING_SCHEMA, ingest_readings, parse_lines
-from tideflow.sources.tables import committed_versions
+from tideflow.streaming.changes import adding_to, keep_current, latest_rows
 from tideflow.streaming.runner import BatchTables, foreach_batch, run_to_end
 
 # Roll hourly files at about 1 MiB of lines (a reading line is about 30 bytes).
@@ -93,90 +90,6 @@ def read_hourly_files(spark: SparkSession, out_path: str) -> DataFrame:
                       _unescaped(F.expr("substr(value, instr(value, '\t') + 1)")).alias("line"))
 
 
-WINDOW_COUNT_SCHEMA = StructType([
-    StructField("window_end", TimestampType()), StructField("vc", IntegerType()), StructField("cnt", LongType())])
-TOP_SCHEMA = StructType([
-    StructField("window_end", TimestampType()), StructField("rank", IntegerType()),
-    StructField("vc", IntegerType()), StructField("cnt", LongType())])
-MAX_SCHEMA = StructType([StructField("max_event_time", TimestampType())])
-
-
-class SlidingTopN:
-    """Top-N levels per sliding event-time window over a reading stream, each window emitted once.
-
-    A reading counts in a window only while the watermark before it (the
-    highest earlier event time minus the disorder, minus 1 ms) is below the
-    window's last instant. Counts of open windows, the highest event time and
-    the emitted windows are versioned tables under ``root``. A window is
-    emitted in the batch after which the watermark passes its end; ``finish``
-    emits the windows still open once a bounded input has been read to the end.
-    Batches must arrive in ``seq`` order.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, size: str = "10 seconds", slide: str = "5 seconds",
-                 delay_ms: int = 3000, n: int = 2, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET):
-        self.tables = BatchTables(spark, root)
-        self.size, self.slide, self.delay_ms, self.n = size, slide, delay_ms, n
-        self.rows_per_bucket = rows_per_bucket
-
-    def _top(self, counts: DataFrame) -> DataFrame:
-        top = window_top_n(counts, "window_end", "vc", "cnt", self.n)
-        return top.select("window_end", F.col("rank").cast("int").alias("rank"), "vc", "cnt")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        t = self.tables
-        meta = t.previous("max", batch_id, MAX_SCHEMA)
-        prev_max = meta.first()["max_event_time"] if meta is not None else None
-        r = batch.select("seq", "vc", "event_time")
-        d = running(r, {"_mb": ("max", F.col("event_time"))}, [], [F.col("seq")],
-                    bucket_of(r, F.col("seq"), self.rows_per_bucket), inclusive=False)
-        mb = F.greatest(F.col("_mb"), F.lit(prev_max).cast("timestamp")) if prev_max is not None else F.col("_mb")
-        d = d.withColumn("_wm", F.unix_micros(mb) - F.lit((self.delay_ms + 1) * 1000))
-        d = d.withColumn("window_end", F.window("event_time", self.size, self.slide).end)
-        kept = d.where(F.col("_wm").isNull() | (F.unix_micros("window_end") - F.lit(1000) > F.col("_wm")))
-        counts = kept.groupBy("window_end", "vc").agg(F.count(F.lit(1)).alias("cnt"))
-        prev_open = t.previous("open", batch_id, WINDOW_COUNT_SCHEMA)
-        if prev_open is not None:
-            counts = counts.unionByName(prev_open).groupBy("window_end", "vc").agg(F.sum("cnt").alias("cnt"))
-        batch_max = r.agg(F.max("event_time")).first()[0]
-        new_max = max([v for v in (prev_max, batch_max) if v is not None], default=None)
-        if new_max is None:
-            closed_flag = F.lit(False)
-        else:
-            new_wm = F.unix_micros(F.lit(new_max).cast("timestamp")) - F.lit((self.delay_ms + 1) * 1000)
-            closed_flag = F.unix_micros("window_end") - F.lit(1000) <= new_wm
-        counts = counts.withColumn("_closed", closed_flag)
-        t.write("emitted", batch_id, self._top(counts.where("_closed").drop("_closed")))
-        t.write("open", batch_id, counts.where(~F.col("_closed")).drop("_closed"))
-        t.write("max", batch_id, t.spark.createDataFrame([(new_max,)], MAX_SCHEMA))
-
-    def finish(self) -> None:
-        """Emit every window still open: a bounded input has ended, which closes all windows."""
-        versions = committed_versions(self.tables.spark, self.tables.path("open"))
-        if versions:
-            last = max(versions)
-            open_counts = self.tables.spark.read.schema(WINDOW_COUNT_SCHEMA).parquet(versions[last])
-            self.tables.write("final", last, self._top(open_counts))
-
-    def result(self) -> DataFrame:
-        return self.tables.appended("emitted", TOP_SCHEMA).unionByName(self.tables.latest("final", TOP_SCHEMA))
-
-
-def stream_top_n(lines: DataFrame, root: str, checkpoint: str, n: int = 2,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, available_now: bool = True,
-                 finish: bool = False) -> DataFrame:
-    """Run the sliding top-N over a line stream; returns the emitted windows.
-
-    ``finish`` says that no more lines will ever come, which also emits the open windows.
-    """
-    job = SlidingTopN(lines.sparkSession, root, n=n, rows_per_bucket=rows_per_bucket)
-    writer = stream_readings(lines).writeStream.foreachBatch(foreach_batch(job.process))
-    run_to_end(writer, checkpoint, available_now)
-    if finish:
-        job.finish()
-    return job.result()
-
-
 def ingest_stream(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> tuple[DataFrame, DataFrame]:
     """Parse a line stream into a readings table and a rejects table under ``root``.
 
@@ -197,63 +110,43 @@ def ingest_stream(lines: DataFrame, root: str, checkpoint: str, available_now: b
     return tables.appended("readings", READING_SCHEMA), tables.appended("rejects", reject_schema)
 
 
-class LateWindows:
-    """Per sensor and tumbling event-time window, counts of the readings kept, revised as late ones arrive.
+def stream_arrival_windows(lines: DataFrame, root: str, checkpoint: str, size: str = "10 seconds", available_now: bool = True) -> DataFrame:
+    """Per sensor and window of arrival times: cnt, vc_sum and last_arrival, current after every batch.
 
-    Each reading is classed against the watermark before it (as
-    ``operators.lateness.late_classes`` does for a stored log): on-time and
-    late-but-accepted readings add to their window's count and level sum, which
-    are upserted per batch; dropped readings go to a side table. Batches must
-    arrive in ``seq`` order.
+    Every reading counts, however late it streams in, so windows stay in Spark's state store.
     """
+    windows = stream_readings(lines).groupBy("id", F.window("arrival_time", size).alias("window")).agg(
+        F.count(F.lit(1)).alias("cnt"), F.sum(F.col("vc").cast("long")).alias("vc_sum"), F.max("arrival_time").alias("last_arrival"))
+    out = keep_current(windows, ["id", "window"], root, checkpoint, available_now)
+    return out.select("id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "cnt", "vc_sum", "last_arrival")
+
+
+_HOLDERS = "seq bigint, id string, page bigint, first struct<vc:int,seq:bigint>, last struct<vc:int,seq:bigint>"
 
-    COUNT_SCHEMA = StructType([
-        StructField("id", StringType()), StructField("window_start", TimestampType()),
-        StructField("window_end", TimestampType()), StructField("cnt", LongType()), StructField("vc_sum", LongType())])
-
-    def __init__(self, spark: SparkSession, root: str, size: str = "10 seconds", delay_ms: int = 3000,
-                 grace_ms: int = 2000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET):
-        self.tables = BatchTables(spark, root)
-        self.size, self.delay_ms, self.grace_ms = size, delay_ms, grace_ms
-        self.rows_per_bucket = rows_per_bucket
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        t = self.tables
-        meta = t.previous("max", batch_id, MAX_SCHEMA)
-        prev_max = meta.first()["max_event_time"] if meta is not None else None
-        readings = batch.select(*READING_COLUMNS)
-        if prev_max is not None:
-            # The highest earlier event time enters as a row ahead of the batch.
-            ahead = t.spark.createDataFrame([(None, None, None, None, None, prev_max, None)], READING_SCHEMA)
-            classed = late_classes(readings.unionByName(ahead), self.size, self.delay_ms, self.grace_ms,
-                                   rows_per_bucket=self.rows_per_bucket, long_ago=F.col("ts") < 0).where(F.col("seq").isNotNull())
-        else:
-            classed = late_classes(readings, self.size, self.delay_ms, self.grace_ms,
-                                   rows_per_bucket=self.rows_per_bucket, long_ago=F.col("ts") < 0)
-        classed = t.write("classed", batch_id, classed.select(*READING_COLUMNS, "window_start", "window_end", "class"))
-        t.write("dropped", batch_id, classed.where(F.col("class") == "dropped").select(*READING_COLUMNS))
-        kept = classed.where((F.col("class") != "dropped") & F.col("window_start").isNotNull()).groupBy("id", "window_start", "window_end").agg(
-            F.count(F.lit(1)).alias("cnt"), F.sum(F.col("vc").cast("long")).alias("vc_sum"))
-        prev = t.previous("counts", batch_id, self.COUNT_SCHEMA)
-        if prev is not None:
-            kept = kept.unionByName(prev).groupBy("id", "window_start", "window_end").agg(
-                F.sum("cnt").alias("cnt"), F.sum("vc_sum").alias("vc_sum"))
-        t.write("counts", batch_id, kept)
-        batch_max = readings.agg(F.max("event_time")).first()[0]
-        new_max = max([v for v in (prev_max, batch_max) if v is not None], default=None)
-        t.write("max", batch_id, t.spark.createDataFrame([(new_max,)], MAX_SCHEMA))
-
-    def result(self) -> DataFrame:
-        return self.tables.latest("counts", self.COUNT_SCHEMA)
-
-    def dropped(self) -> DataFrame:
-        return self.tables.appended("dropped", READING_SCHEMA)
-
-
-def stream_late_windows(lines: DataFrame, root: str, checkpoint: str,
-                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                        available_now: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Run the late-data windows over a line stream; returns (window counts, dropped readings)."""
-    job = LateWindows(lines.sparkSession, root, rows_per_bucket=rows_per_bucket)
-    run_to_end(stream_readings(lines).writeStream.foreachBatch(foreach_batch(job.process)), checkpoint, available_now)
-    return job.result(), job.dropped()
+
+def stream_running_max(lines: DataFrame, root: str, checkpoint: str, page: int = 4096, available_now: bool = True) -> DataFrame:
+    """Per reading, its sensor's highest level so far and the first and latest reading with it, by ``seq``.
+
+    Lines may come in any order and more than once. The feed is cut into pages of ``page`` seq
+    numbers; Spark's state holds each sensor's readings by page, and a batch answers again only for
+    the pages it adds to. Readers put the highest of the earlier pages on top, one row per sensor and page.
+    """
+    readings = parse_lines(lines).where("accepted").select("seq", "id", "vc", F.floor(F.col("seq") / page).alias("page"))
+    pages = readings.groupBy("id", "page").agg(F.collect_set(F.struct("seq", "vc")).alias("readings"))
+
+    def answer(changed: DataFrame, batch_id: int) -> None:
+        so_far = Window.partitionBy("id", "page").orderBy("seq")
+        rows = changed.select("id", "page", F.inline("readings"))
+        # Among equal levels, the smallest seq is the first holder and the largest the latest.
+        first = F.max(F.struct("vc", (-F.col("seq")).alias("seq"))).over(so_far)
+        rows = rows.select("seq", "id", "page", first.alias("first"), F.max(F.struct("vc", "seq")).over(so_far).alias("last"))
+        adding_to(root)(rows, batch_id)
+
+    run_to_end(pages.writeStream.outputMode("update").foreachBatch(answer), checkpoint, available_now)
+    rows = latest_rows(lines.sparkSession, root, StructType.fromDDL(_HOLDERS), ["seq"])
+    earlier = Window.partitionBy("id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("id", "page").agg(F.max("first").alias("first"), F.max("last").alias("last")).select(
+        "id", "page", F.max("first").over(earlier).alias("first_before"), F.max("last").over(earlier).alias("last_before"))
+    first, last = F.greatest("first", "first_before"), F.greatest("last", "last_before")
+    return rows.join(before, ["id", "page"]).select(
+        "seq", "id", first["vc"].alias("max_vc"), (-first["seq"]).alias("first_seq"), last["seq"].alias("last_seq"))

@@ -1,28 +1,34 @@
 """Stateful stream jobs: flash-sale allocation, catalog change capture, likes, follows, visitors.
 
 Each job reads its log as a stream, drops redelivered rows (same ``seq``) with
-Spark's streaming deduplication and keeps its own state as versioned tables
-(``streaming.runner.BatchTables``), one version per micro-batch. Grouped state
-that Spark can merge itself (like parity, latest follow row, visitor sketches)
-is a streaming aggregation in update mode whose changed groups are upserted.
+Spark's streaming deduplication and keeps its state in Spark's state store: like parity, latest follow row, last
+change of an item and visitor sketches are streaming aggregations, of which each
+batch writes the groups that it changed (``streaming.changes``). Only the
+flash sale, whose labels depend on all earlier buyers, has tables of its own
+(``streaming.runner.BatchTables``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tideflow.functions.time import utc_date, utc_day_of_month, utc_month_text
-from tideflow.operators.commerce import allocate
+from tideflow.operators.commerce import ORDER_ID_COUNTER_BITS, allocate, order_id
 from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET
-from tideflow.operators.tables import last_changes
-from tideflow.sources.tables import latest_version
-from tideflow.streaming.runner import BatchTables, foreach_batch, run_to_end, upsert
+from tideflow.sources.tables import write_next_version
+from tideflow.streaming.changes import added_rows, adding_to, keep_current
+from tideflow.streaming.runner import BatchTables, foreach_batch, run_to_end
 
 ACCEPTED_SCHEMA = StructType([StructField("voucher_id", LongType()), StructField("user_id", LongType())])
 UNITS_SCHEMA = StructType([StructField("voucher_id", LongType()), StructField("units", LongType())])
-LABEL_SCHEMA = StructType([StructField("seq", LongType()), StructField("voucher_id", LongType()),
+LABEL_SCHEMA = StructType([StructField("seq", LongType()), StructField("ts", TimestampType()), StructField("voucher_id", LongType()),
                            StructField("user_id", LongType()), StructField("outcome", StringType())])
 
 
@@ -47,14 +53,14 @@ class FlashSaleStream:
         labels = allocate(batch.select("seq", "ts", "user_id", "voucher_id"), self.sales, order=("seq",),
                           rows_per_bucket=self.rows_per_bucket, accepted_before=accepted_before,
                           units_before=units_before)
-        stored = t.write("labels", batch_id, labels.select("seq", "voucher_id", "user_id", "outcome"))
+        stored = t.write("labels", batch_id, labels.select(*LABEL_SCHEMA.names))
         new = stored.where(F.col("outcome") == "accepted").select("voucher_id", "user_id")
         accepted = new if accepted_before is None else accepted_before.unionByName(new)
         accepted = t.write("accepted", batch_id, accepted)
         t.write("units", batch_id, accepted.groupBy("voucher_id").agg(F.count(F.lit(1)).alias("units")))
 
     def result(self) -> DataFrame:
-        return self.tables.appended("labels", LABEL_SCHEMA)
+        return self.tables.appended("labels", LABEL_SCHEMA).drop("ts")
 
 
 def run_flash_sale(attempts: DataFrame, sales: DataFrame, root: str, checkpoint: str,
@@ -66,87 +72,104 @@ def run_flash_sale(attempts: DataFrame, sales: DataFrame, root: str, checkpoint:
     return job.result()
 
 
-class CatalogChangeStream:
-    """Keeps an item snapshot current from a change-log stream.
+def run_order_store(attempts: DataFrame, sales: DataFrame, orders: DataFrame, root: str, checkpoint: str,
+                    available_now: bool = True) -> DataFrame:
+    """Orders stored from the accepted attempts of an attempt stream, once per user and voucher.
 
-    The stored snapshot carries, per id, the seq of the last applied change and
-    a tombstone flag for deletes, so a redelivered or replayed change whose seq
-    is not above the last applied one changes nothing.
+    Attempts by a user who has an order for the voucher in ``orders`` are skipped. Spark's state
+    remembers every buyer, and an order's id follows from its attempt (the second in the high
+    bits, the attempt's seq in the low ones), so a replay changes no row. Also writes ``sales`` under ``root``: the
+    stock left per voucher.
     """
-
-    def __init__(self, spark: SparkSession, root: str, initial: DataFrame, key: str = "id"):
-        self.tables = BatchTables(spark, root)
-        self.key = key
-        self.fields = [c for c in initial.columns if c != key]
-        self.initial = initial.select("*", F.lit(None).cast("long").alias("_last_seq"),
-                                      F.lit(False).alias("_deleted"))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        t, key = self.tables, self.key
-        prev = t.previous("snapshot", batch_id, self.initial.schema)
-        base = self.initial if prev is None else prev
-        last = last_changes(batch, key)
-        seen = base.select(key, F.col("_last_seq").alias("_seen"))
-        fresh = last.join(seen, key, "left").where(F.col("_seen").isNull() | (F.col("seq") > F.col("_seen")))
-        deleted = F.col("op") == "delete"
-        changed = fresh.select(
-            key, *[F.when(~deleted, F.col(f"after.{c}")).alias(c) for c in self.fields],
-            F.col("seq").alias("_last_seq"), deleted.alias("_deleted"))
-        merged = base.join(changed.select(key), key, "left_anti").unionByName(changed)
-        t.write("snapshot", batch_id, merged)
-
-    def result(self) -> DataFrame:
-        stored = latest_version(self.tables.spark, self.tables.path("snapshot"))
-        snap = self.initial if stored is None else self.tables.spark.read.schema(self.initial.schema).parquet(stored[1])
-        return snap.where(~F.col("_deleted")).drop("_last_seq", "_deleted")
+    spark = attempts.sparkSession
+    run_flash_sale(attempts, sales, f"{root}/sale", f"{checkpoint}/sale", available_now)
+    queue = spark.readStream.schema(LABEL_SCHEMA).parquet(f"{root}/sale/labels/*").where(F.col("outcome") == "accepted")
+    fresh = queue.dropDuplicates(["voucher_id", "user_id"]).join(orders.select("voucher_id", "user_id").distinct(), ["voucher_id", "user_id"], "left_anti")
+    number = F.pmod("seq", F.lit(1 << ORDER_ID_COUNTER_BITS))
+    stored = fresh.select("seq", order_id(F.col("ts"), number).alias("order_id"), "user_id", "voucher_id",
+                          F.lit(1).alias("status"), F.lit(1).alias("pay_type"), F.col("ts").alias("create_time"))
+    run_to_end(stored.writeStream.format("parquet").option("path", f"{root}/orders"), f"{checkpoint}/orders", available_now)
+    written = spark.read.schema(stored.schema).parquet(f"{root}/orders")
+    sold = written.groupBy("voucher_id").agg(F.count(F.lit(1)).alias("sold"))
+    left = F.col("stock") - F.coalesce("sold", F.lit(0))
+    write_next_version(sales.join(sold, "voucher_id", "left").select("voucher_id", left.cast("int").alias("stock")), f"{root}/sales")
+    return written
 
 
 def run_catalog_changes(changes: DataFrame, initial: DataFrame, root: str, checkpoint: str,
-                        available_now: bool = True) -> DataFrame:
-    job = CatalogChangeStream(changes.sparkSession, root, initial)
-    writer = changes.dropDuplicates(["seq"]).writeStream.foreachBatch(foreach_batch(job.process))
-    run_to_end(writer, checkpoint, available_now)
-    return job.result()
+                        available_now: bool = True, key: str = "id") -> DataFrame:
+    """An item snapshot kept current from a change-log stream.
+
+    Spark's state has the last change of each changed item by ``seq``, so a change that is
+    delivered again or replayed late changes nothing. A batch writes the items it changed.
+    """
+    last = changes.groupBy(key).agg(F.max_by(F.struct("op", "after"), "seq").alias("last"))
+    changed = keep_current(last, [key], f"{root}/changed", checkpoint, available_now)
+    fields = [F.col(f"last.after.{c}").alias(c) for c in initial.columns if c != key]
+    written = changed.where("last.op <> 'delete'").select(key, *fields)
+    return initial.join(changed, key, "left_anti").unionByName(written)
 
 
 def run_like_state(actions: DataFrame, posts: DataFrame, root: str, checkpoint: str,
                    available_now: bool = True) -> DataFrame:
-    """Live likes kept current from an action stream; also writes per-post like counts.
+    """Live likes kept current from an action stream; also writes the counter table ``post_likes`` under ``root``.
 
     Only the parity and the last toggle time of a (post, user) pair matter, so
     the pair state is a streaming count and max merged by Spark's state store.
     """
-    spark = actions.sparkSession
-    tables = BatchTables(spark, root)
-    toggles = actions.dropDuplicates(["seq"]).where(
-        (F.col("action") == "like") & F.col("user_id").isNotNull() & F.col("target_id").isNotNull())
-    toggles = toggles.join(posts.select(F.col("id").alias("target_id")), "target_id", "left_semi")
-    pairs = toggles.groupBy(F.col("target_id").alias("post_id"), "user_id").agg(
-        F.count(F.lit(1)).alias("toggles"), F.max("ts").alias("liked_at"))
+    pairs = _toggles(actions, posts).groupBy("post_id", "user_id").agg(F.count(F.lit(1)).alias("toggles"), F.max("ts").alias("liked_at"))
+    out = keep_current(pairs, ["post_id", "user_id"], f"{root}/pairs", checkpoint, available_now)
+    live = out.where(F.col("toggles") % 2 == 1).select("post_id", "user_id", "liked_at")
+    write_next_version(live.groupBy("post_id").agg(F.count(F.lit(1)).alias("live_likes")), f"{root}/post_likes")
+    return live
+
 
-    def process(changed: DataFrame, batch_id: int) -> None:
-        merged = upsert(tables, "pairs", batch_id, changed, ["post_id", "user_id"])
-        live = merged.where(F.col("toggles") % 2 == 1)
-        tables.write("post_likes", batch_id, live.groupBy("post_id").agg(F.count(F.lit(1)).alias("live_likes")))
+def _toggles(actions: DataFrame, posts: DataFrame) -> DataFrame:
+    """Like actions of known members on known posts, each once: post_id, user_id, ts."""
+    likes = actions.dropDuplicates(["seq"]).where((F.col("action") == "like") & F.col("user_id").isNotNull())
+    return likes.select(F.col("target_id").alias("post_id"), "user_id", "ts").join(posts.select(F.col("id").alias("post_id")), "post_id", "left_semi")
 
-    run_to_end(pairs.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
-    out = tables.latest("pairs", pairs.schema)
-    return out.where(F.col("toggles") % 2 == 1).select("post_id", "user_id", "liked_at")
+
+# Members whose likes of a post share one state: a bit each.
+_SLOT = 64
+
+
+def _flip_likes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Flips one bit per toggle and gives the change in the number of bits set."""
+    old = np.uint64(state.get[0] % 2**64) if state.exists else np.uint64(0)
+    odd = sum(np.bincount(rows["bit"], minlength=_SLOT) for rows in batches) % 2
+    new = old ^ np.bitwise_or.reduce(odd.astype(np.uint64) << np.arange(_SLOT, dtype=np.uint64))
+    state.update((int(new.astype(np.int64)),))
+    change = int(new).bit_count() - int(old).bit_count()
+    if change:
+        yield pd.DataFrame({"post_id": [key[0]], "change": [change]})
+
+
+def run_like_counts(actions: DataFrame, posts: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> DataFrame:
+    """Live likes of every liked post, from an action stream: post_id, live_likes.
+
+    Each batch turns its toggles into likes gained and lost, and writes one change per post
+    that it touched; the counts are the sums of the changes. A post's members are spread over
+    many small states, so a post that everybody likes is no single piece of work.
+    """
+    bits = _toggles(actions, posts).select("post_id", F.floor(F.col("user_id") / _SLOT).alias("slot"), F.pmod("user_id", F.lit(_SLOT)).cast("int").alias("bit"))
+    changes = bits.groupBy("post_id", "slot").applyInPandasWithState(
+        _flip_likes, "post_id long, change long", "likes long", "append", GroupStateTimeout.NoTimeout)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        adding_to(f"{root}/changes")(batch.groupBy("post_id").agg(F.sum("change").alias("change")), batch_id)
+
+    run_to_end(changes.writeStream.foreachBatch(write), checkpoint, available_now)
+    return added_rows(actions.sparkSession, f"{root}/changes", changes.schema).groupBy("post_id").agg(F.sum("change").alias("live_likes"))
 
 
 def run_follow_state(actions: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> DataFrame:
     """Current follow edges kept from an action stream; a late row still wins by (ts, seq)."""
-    spark = actions.sparkSession
-    tables = BatchTables(spark, root)
     rows = actions.dropDuplicates(["seq"]).where(
         F.col("action").isin("follow", "unfollow") & F.col("user_id").isNotNull() & F.col("target_id").isNotNull())
     last = rows.groupBy("user_id", "target_id").agg(F.max(F.struct("ts", "seq", "action")).alias("last"))
 
-    def process(changed: DataFrame, batch_id: int) -> None:
-        upsert(tables, "edges", batch_id, changed, ["user_id", "target_id"])
-
-    run_to_end(last.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
-    out = tables.latest("edges", last.schema)
+    out = keep_current(last, ["user_id", "target_id"], f"{root}/edges", checkpoint, available_now)
     return out.where(F.col("last.action") == "follow").select(
         "user_id", F.col("target_id").alias("follow_user_id"), F.col("last.ts").alias("since"))
 
@@ -158,16 +181,10 @@ def run_unique_visitors(actions: DataFrame, root: str, checkpoint: str, lg_k: in
     A sketch ignores repeated members, so redelivered rows, batch boundaries
     and restarts do not change the estimate.
     """
-    spark = actions.sparkSession
-    tables = BatchTables(spark, root)
     days = actions.where(F.col("user_id").isNotNull()).groupBy(utc_date(F.col("ts")).alias("day")).agg(
         F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
 
-    def process(changed: DataFrame, batch_id: int) -> None:
-        upsert(tables, "days", batch_id, changed, ["day"])
-
-    run_to_end(days.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
-    out = tables.latest("days", days.schema)
+    out = keep_current(days, ["day"], f"{root}/days", checkpoint, available_now)
     return out.select("day", F.hll_sketch_estimate("sketch").alias("uv"))
 
 
@@ -177,14 +194,9 @@ def run_checkin_bitmaps(actions: DataFrame, root: str, checkpoint: str, availabl
 
     ``bit_or`` ignores repeated days, so redelivered rows need no deduplication.
     """
-    tables = BatchTables(actions.sparkSession, root)
     signs = actions.where((F.col("action") == "sign") & F.col("user_id").isNotNull()).select(
         "user_id", utc_month_text(F.col("ts")).alias("month"), utc_day_of_month(F.col("ts")).alias("day"))
     masks = signs.groupBy("user_id", "month").agg(F.bit_or(F.expr("shiftleft(1L, day - 1)")).alias("mask"))
 
-    def process(changed: DataFrame, batch_id: int) -> None:
-        upsert(tables, "masks", batch_id, changed, ["user_id", "month"])
-
-    run_to_end(masks.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
-    out = tables.latest("masks", masks.schema)
+    out = keep_current(masks, ["user_id", "month"], f"{root}/masks", checkpoint, available_now)
     return out.select("user_id", "month", "mask", F.bit_count("mask").cast("int").alias("days"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideflow.plans.text import lines_of, tokens_of
-from tideflow.streaming.runner import BatchTables, run_to_end, upsert
+from tideflow.streaming.changes import keep_current
 
 
 def run_word_counts(posts: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> DataFrame:
@@ -14,12 +14,6 @@ def run_word_counts(posts: DataFrame, root: str, checkpoint: str, available_now:
 
     Posts are counted once per id, also when a post arrives again.
     """
-    tables = BatchTables(posts.sparkSession, root)
     tokens = tokens_of(lines_of(posts.dropDuplicates(["id"])))
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-
-    def process(changed: DataFrame, batch_id: int) -> None:
-        upsert(tables, "counts", batch_id, changed, ["word"])
-
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
-    return tables.latest("counts", counts.schema)
+    return keep_current(counts, ["word"], f"{root}/counts", checkpoint, available_now)
