@@ -26,6 +26,17 @@ def test_bursts_are_split_into_bounded_buckets(spark):
     assert all(x.b <= y.b for x, y in zip(ordered, ordered[1:]))
 
 
+def test_one_crowded_instant_is_split(spark):
+    # Made-up rush: most rows share one time, and some lie shortly before and after it.
+    rush = spark.range(20_000).select(F.col("id").alias("seq"), F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(9_999).alias("t"))
+    b = bucket_of(rush, F.col("t"), rows_per_bucket=1000, ties=F.col("seq"))
+    assert rush.groupBy(b.alias("b")).count().agg(F.max("count")).first()[0] <= 1500
+    ordered = rush.select("t", "seq", b.alias("b")).orderBy("t", "seq").collect()
+    assert all(x.b <= y.b for x, y in zip(ordered, ordered[1:]))
+    got = running_rank(rush, "rank", [], [F.col("t"), F.col("seq")], b).orderBy("rank").select("t", "seq").collect()
+    assert got == [(r.t, r.seq) for r in ordered]
+
+
 def test_running_and_rank_equal_plain_windows(spark):
     df = _bursty(spark)
     b = bucket_of(df, F.col("t"), rows_per_bucket=600)

@@ -67,7 +67,7 @@ def allocate(attempts: DataFrame, sales: DataFrame, order: Sequence[str] = ("ts"
     eligible = eligible.withColumn("_flag", F.coalesce(key == F.col("_first"), F.lit(False)).cast("int"))
     if bucket is None:
         if order[0] == "ts":
-            bucket = time_bucket(eligible, "ts", rows_per_bucket)
+            bucket = time_bucket(eligible, "ts", rows_per_bucket, ties="seq")
         else:
             bucket = bucket_of(eligible, F.col(order[0]), rows_per_bucket)
     counted = running(eligible, {"_q": ("sum", F.col("_flag"))}, ["voucher_id"], [F.col(c) for c in order],
@@ -98,7 +98,7 @@ def assign_order_ids(accepted: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PE
     """Adds ``order_id``; the counter restarts at 1 on each UTC day in (ts, seq) order."""
     dated = accepted.withColumn("_day", utc_date(F.col("ts")))
     if bucket is None:
-        bucket = time_bucket(dated, "ts", rows_per_bucket)
+        bucket = time_bucket(dated, "ts", rows_per_bucket, ties="seq")
     ranked = running_rank(dated, "_counter", ["_day"], [F.col("ts"), F.col("seq")], bucket)
     return ranked.withColumn("order_id", order_id(F.col("ts"), F.col("_counter"))).drop("_day", "_counter")
 
@@ -117,7 +117,7 @@ def store_orders(messages: DataFrame, existing_orders: DataFrame, sales: DataFra
         F.struct("ts", "seq") == F.col("_first")).drop("_first")
     fresh = once.join(existing_orders.select("voucher_id", "user_id").distinct(), ["voucher_id", "user_id"], "left_anti")
     if bucket is None:
-        bucket = time_bucket(fresh, "ts", rows_per_bucket)
+        bucket = time_bucket(fresh, "ts", rows_per_bucket, ties="seq")
     ranked = running_rank(fresh, "_n", ["voucher_id"], [F.col("ts"), F.col("seq")], bucket)
     ranked = ranked.join(sales.select("voucher_id", "stock"), "voucher_id", "left")
     stored = ranked.where(F.col("_n") <= F.coalesce(F.col("stock"), F.lit(0)))

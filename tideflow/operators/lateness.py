@@ -20,16 +20,19 @@ def _minus_ms(ts: Column, ms: int) -> Column:
 
 
 def max_before(df: DataFrame, seq: str = "seq", time: str = "event_time", name: str = "max_before",
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, inclusive: bool = False) -> DataFrame:
-    """Highest ``time`` among rows with a smaller ``seq`` (or up to and including, with ``inclusive``)."""
-    bucket = bucket_of(df, F.col(seq), rows_per_bucket)
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, inclusive: bool = False, log: DataFrame | None = None) -> DataFrame:
+    """Highest ``time`` among rows with a smaller ``seq`` (or up to and including, with ``inclusive``).
+
+    ``log`` may give the stored table that the rows come from, to size buckets by.
+    """
+    bucket = bucket_of(df if log is None else log, F.col(seq), rows_per_bucket)
     return running(df, {name: ("max", F.col(time))}, [], [F.col(seq)], bucket, inclusive=inclusive)
 
 
 def arrival_lag(df: DataFrame, delay_ms: int = 5000, seq: str = "seq", time: str = "event_time",
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, log: DataFrame | None = None) -> DataFrame:
     """Per row: ``max_before``, ``lag_ms`` behind it and the watermark ``wm`` it implies."""
-    d = max_before(df, seq, time, rows_per_bucket=rows_per_bucket)
+    d = max_before(df, seq, time, rows_per_bucket=rows_per_bucket, log=log)
     return d.select(
         seq, "max_before",
         (F.unix_millis("max_before") - F.unix_millis(time)).alias("lag_ms"),
@@ -40,7 +43,8 @@ def arrival_lag(df: DataFrame, delay_ms: int = 5000, seq: str = "seq", time: str
 
 def late_classes(df: DataFrame, size: str = "10 seconds", delay_ms: int = 3000, grace_ms: int = 2000,
                  seq: str = "seq", time: str = "event_time",
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, long_ago: Column | None = None) -> DataFrame:
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, long_ago: Column | None = None,
+                 log: DataFrame | None = None) -> DataFrame:
     """Label each row ``on_time``, ``late_accepted`` or ``dropped`` for tumbling windows.
 
     A row is on time while the watermark before it is below its window's last
@@ -51,7 +55,7 @@ def late_classes(df: DataFrame, size: str = "10 seconds", delay_ms: int = 3000,
     bounds. It lies after every watermark and is on time, or before every watermark
     where ``long_ago`` is true, and is then dropped once there is one.
     """
-    d = max_before(df, seq, time, rows_per_bucket=rows_per_bucket)
+    d = max_before(df, seq, time, rows_per_bucket=rows_per_bucket, log=log)
     d = d.withColumn("wm", _minus_ms(F.col("max_before"), delay_ms + 1))
     # F.window leaves out rows without a time, so they pass through it with another one.
     d = d.withColumn("_w", F.window(F.coalesce(F.col(time), F.timestamp_seconds(F.lit(0))), size))
@@ -68,16 +72,16 @@ def late_classes(df: DataFrame, size: str = "10 seconds", delay_ms: int = 3000,
     return d.withColumn("class", cls)
 
 
-def late_join_rows(left: DataFrame, right: DataFrame, delay_ms: int = 3000, seq: str = "seq",
-                   time: str = "event_time", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def late_join_rows(both: DataFrame, delay_ms: int = 3000, seq: str = "seq", time: str = "event_time",
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, log: DataFrame | None = None) -> DataFrame:
     """Rows of either join side that are behind the join's combined watermark.
 
     Each side's watermark before a row comes from that side's earlier rows; the
     join's watermark is the lower of the two and undefined until both sides have
-    a row. Returns both sides tagged with ``side`` and a ``late`` flag.
+    a row. ``both`` has the rows of both sides, told apart by ``side`` (left or right); a
+    ``late`` flag is added.
     """
-    both = left.withColumn("side", F.lit("left")).unionByName(right.withColumn("side", F.lit("right")))
-    bucket = bucket_of(both, F.col(seq), rows_per_bucket)
+    bucket = bucket_of(both if log is None else log, F.col(seq), rows_per_bucket)
     d = running(
         both,
         {

@@ -17,6 +17,7 @@ than one bucket of one key.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,17 +30,19 @@ _BUCKET = "_bkt"
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
-def bucket_of(df: DataFrame, key: Column, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column | None:
+def bucket_of(df: DataFrame, key: Column, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+              ties: Column | None = None) -> Column | None:
     """A long column that rises with ``key`` and holds about ``rows_per_bucket`` rows per value.
 
     Returns None when one bucket holds everything; the helpers below then use a
     plain window. ``key`` must be numeric (use ``unix_micros`` for timestamps).
 
     Bucket bounds are approximate quantiles of ``key`` (one job counts
-    the rows of ``df`` itself, a second finds the quantiles), so a burst of rows in a short
-    key range gets as many buckets as its size needs. A row finds its bucket by
+    the rows of ``df``, a second finds the quantiles), so a burst of rows in a short
+    key range gets as many buckets as its size needs. ``df`` is best the stored table that the
+    rows come from: then the jobs read one column instead of running what derives the rows. A row finds its bucket by
     a binary search over the bounds inside the expression. Rows sharing one key value
-    stay together.
+    stay together unless ``ties`` orders them; a value with more rows than a bucket holds is then split by it.
     """
     k = df.select(key.cast("double").alias("k")).where(F.col("k").isNotNull())
     n = k.count()
@@ -54,13 +57,26 @@ def bucket_of(df: DataFrame, key: Column, rows_per_bucket: int = DEFAULT_ROWS_PE
     bounds = sorted(set(row["q"][i] for i in picks if i >= 0))
     if not bounds:
         return None
-    return _rank_in(bounds, key.cast("double"))
-
-
-def _rank_in(bounds: list[float], value: Column) -> Column:
-    """Number of ``bounds`` (sorted) that are <= ``value``, by binary search."""
-    arr = F.lit(bounds)
-    steps = max(1, math.ceil(math.log2(len(bounds) + 1)))
+    rank = _rank_in(F.lit(bounds), len(bounds), key.cast("double"))
+    # A value that is several quantiles at once has more rows than lie between two of them.
+    crowded = sorted(v for v, times in Counter(row["q"]).items() if times > 1)
+    if ties is None or not crowded:
+        return rank
+    within = df.select(key.cast("double").alias("k"), ties.cast("double").alias("t")).where(F.col("k").isin(crowded)).groupBy("k")
+    cuts = {k: sorted(set(q)) for k, q in within.agg(F.percentile_approx("t", [i / grid for i in range(1, grid)], 10 * grid)).collect()}
+    most = max(map(len, cuts.values()))
+    # A crowded value starts a bucket or lies inside one; lower values come before its parts, higher ones after.
+    place = F.lit(0).cast("long")
+    for n, value in enumerate(crowded):
+        part = F.when(key.cast("double") > value, F.lit(most + 1)).when(
+            key.cast("double") == value, _rank_in(F.lit(cuts[value]), len(cuts[value]), ties.cast("double")))
+        place = place + F.coalesce(part, F.lit(0))
+    return rank * F.lit((most + 2) * (len(crowded) + 1)) + place
+
+
+def _rank_in(arr: Column, size: int, value: Column) -> Column:
+    """Number of the ``size`` sorted bounds in ``arr`` that are <= ``value``, by binary search."""
+    steps = max(1, math.ceil(math.log2(size + 1)))
 
     def step(acc: Column, _: Column) -> Column:
         lo, hi = acc["lo"], acc["hi"]
@@ -70,15 +86,18 @@ def _rank_in(bounds: list[float], value: Column) -> Column:
                 .when(go_right, F.struct((mid + 1).alias("lo"), hi.alias("hi")))
                 .otherwise(F.struct(lo.alias("lo"), mid.alias("hi"))))
 
-    start = F.struct(F.lit(0).alias("lo"), F.lit(len(bounds)).alias("hi"))
+    start = F.struct(F.lit(0).alias("lo"), F.lit(size).alias("hi"))
     found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
     return found.cast("long")
 
 
 def time_bucket(df: DataFrame, ts: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                descending: bool = False) -> Column | None:
-    micros = F.unix_micros(F.col(ts))
-    return bucket_of(df, -micros if descending else micros, rows_per_bucket)
+                descending: bool = False, ties: str | None = None) -> Column | None:
+    """Buckets of a time column; ``ties`` names the column that orders rows of one instant, such as ``seq``."""
+    micros, seq = F.unix_micros(F.col(ts)), None if ties is None else F.col(ties)
+    if descending:
+        micros, seq = -micros, None if seq is None else -seq
+    return bucket_of(df, micros, rows_per_bucket, seq)
 
 
 def _join_summary(d: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -37,16 +37,18 @@ def like_counts(posts: DataFrame, live: DataFrame) -> DataFrame:
                       (F.coalesce(F.col("_opening"), F.lit(0)).cast("long") + live_likes).alias("liked"))
 
 
-def liked_at_view(views: DataFrame, toggles: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def liked_at_view(views: DataFrame, toggles: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                  log: DataFrame | None = None) -> DataFrame:
     """Per view (seq, user_id, post_id, ts): whether the viewer's like on the post was live then.
 
     A like is live when the pair has an odd number of toggles ordered before the
-    view by (ts, seq); anonymous views give null.
+    view by (ts, seq); anonymous views give null. ``log`` may give the stored table that both
+    come from, to size buckets by.
     """
     known = views.where(F.col("user_id").isNotNull())
     events = known.select("seq", "ts", "user_id", "post_id", F.lit(0).alias("_t"), F.lit(True).alias("_view")).unionByName(
         toggles.select("seq", "ts", "user_id", "post_id", F.lit(1).alias("_t"), F.lit(False).alias("_view")))
-    bucket = time_bucket(events, "ts", rows_per_bucket)
+    bucket = time_bucket(events if log is None else log, "ts", rows_per_bucket, ties="seq")
     counted = running(events, {"_before": ("sum", F.col("_t"))}, ["post_id", "user_id"],
                       [F.col("ts"), F.col("seq"), F.col("_t")], bucket, inclusive=False)
     flags = counted.where("_view").select("seq", (F.col("_before") % 2 == 1).alias("is_liked"))
@@ -82,11 +84,14 @@ def common_follows(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     return both.select("user_id", "other_id", "common_id")
 
 
-def follow_intervals(log: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Periods in which each follower -> author edge holds: ``[start, end)``, end null when open."""
+def follow_intervals(log: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, stored: DataFrame | None = None) -> DataFrame:
+    """Periods in which each follower -> author edge holds: ``[start, end)``, end null when open.
+
+    ``stored`` may give the table that ``log`` was read from, to size buckets by.
+    """
     rows = log.where(F.col("action").isin("follow", "unfollow") & F.col("user_id").isNotNull()
                      & F.col("target_id").isNotNull()).select("seq", "ts", "user_id", "target_id", "action")
-    bucket = time_bucket(rows, "ts", rows_per_bucket, descending=True)
+    bucket = time_bucket(rows if stored is None else stored, "ts", rows_per_bucket, descending=True, ties="seq")
     nxt = running(rows, {"end": ("min", F.col("ts"))}, ["user_id", "target_id"],
                   [F.col("ts").desc(), F.col("seq").desc()], bucket, inclusive=False)
     return nxt.where(F.col("action") == "follow").select(
@@ -128,8 +133,11 @@ def scroll_pages(inbox: DataFrame, size: int = 2, rows_per_bucket: int = DEFAULT
     return out.select("follower_id", "page", "pos", "post_id", "next_max", "next_offset")
 
 
-def first_positions(views: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Per user and listed id, the 1-based position of its first occurrence in the user's list."""
-    bucket = time_bucket(views, "ts", rows_per_bucket)
+def first_positions(views: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, log: DataFrame | None = None) -> DataFrame:
+    """Per user and listed id, the 1-based position of its first occurrence in the user's list.
+
+    ``log`` may give the stored table that the views come from, to size buckets by.
+    """
+    bucket = time_bucket(views if log is None else log, "ts", rows_per_bucket, ties="seq")
     ranked = running_rank(views, "_pos", ["user_id"], [F.col("ts"), F.col("seq")], bucket)
     return ranked.groupBy("user_id", "post_id").agg(F.min("_pos").alias("pos"))

@@ -22,9 +22,8 @@ def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _time_bucket(spark: SparkSession, tables_dir: str, rows_per_bucket: int):
-    """Bucket bounds on attempt time, from the raw log once; every derived set of attempts shares them."""
-    raw = read_table(spark, tables_dir, "order_attempts").select("ts")
-    return time_bucket(raw, "ts", rows_per_bucket)
+    """Bucket bounds on attempt time and seq, from the raw log once; every derived set of attempts shares them."""
+    return time_bucket(read_table(spark, tables_dir, "order_attempts"), "ts", rows_per_bucket, ties="seq")
 
 
 def _labelled(spark: SparkSession, tables_dir: str, rows_per_bucket: int, bucket=None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tideflow.operators import joins, lateness, transforms, windows
 from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_of, running
 from tideflow.session import new_run_dir
-from tideflow.sources.sensor import READING_COLUMNS, ingest_readings, read_lines_table, read_readings
+from tideflow.sources.sensor import READING_COLUMNS, ingest_readings, parse_lines, read_lines_table, read_readings
 
 # ---------------------------------------------------------------------------
 # Readings and rejects
@@ -133,9 +133,11 @@ EVEN_LEVELS_SQL = _with_readings("SELECT seq, vc FROM readings WHERE vc % 2 = 0"
 
 
 def feed_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Primary readings followed by secondary readings, duplicates kept."""
-    r = ingest(spark, tables_dir)
-    return transforms.union_all(r.where(F.col("feed") == "primary"), r.where(F.col("feed") == "secondary"))
+    """The readings of both feeds in one table, duplicates kept.
+
+    Both feeds lie in one table of lines, so one scan gives their union; ``transforms.union_all`` joins feeds that are apart.
+    """
+    return ingest(spark, tables_dir).where(F.col("feed").isin("primary", "secondary"))
 
 
 FEED_UNION_SQL = _with_readings("""
@@ -146,11 +148,9 @@ SELECT seq, feed, id, ts, vc, event_time, arrival_time FROM readings WHERE feed
 
 def tagged_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings (level as text) and rejects (raw line) in one labelled text table."""
-    readings, bad = ingest_readings(read_lines_table(spark, tables_dir))
-    return transforms.merge_tagged([
-        ("reading", readings, {"seq": F.col("seq"), "text": F.col("vc").cast("string")}),
-        ("reject", bad, {"seq": F.col("seq"), "text": F.col("line")}),
-    ])
+    parsed = parse_lines(read_lines_table(spark, tables_dir).distinct())
+    return parsed.select(F.when(F.col("accepted"), "reading").otherwise("reject").alias("origin"), "seq",
+                         F.when(F.col("accepted"), F.col("vc").cast("string")).otherwise(F.col("line")).alias("text"))
 
 
 TAGGED_MERGE_SQL = _with_readings("""
@@ -209,7 +209,8 @@ def _running_max(spark: SparkSession, tables_dir: str, earliest: bool, rows_per_
     r = ingest(spark, tables_dir)
     tie = -F.col("seq") if earliest else F.col("seq")
     best = F.struct(F.col("vc").alias("vc"), tie.alias("tie"), F.col("seq").alias("seq"), F.col("ts").alias("ts"))
-    out = running(r, {"best": ("max", best)}, ["id"], [F.col("seq")], bucket_of(r, F.col("seq"), rows_per_bucket))
+    out = running(r, {"best": ("max", best)}, ["id"], [F.col("seq")],
+                  bucket_of(read_lines_table(spark, tables_dir), F.col("seq"), rows_per_bucket))
     return out.select("seq", "id", F.col("best.seq").alias("best_seq"), F.col("best.ts").alias("best_ts"),
                       F.col("best.vc").alias("best_vc"))
 
@@ -329,7 +330,7 @@ def arrival_lag(spark: SparkSession, tables_dir: str, delay_ms: int = 5000,
                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per reading: highest earlier event time, lag behind it and the implied watermark."""
     r = ingest(spark, tables_dir)
-    return lateness.arrival_lag(r, delay_ms, rows_per_bucket=rows_per_bucket).select("seq", "max_before", "lag_ms", "wm")
+    return lateness.arrival_lag(r, delay_ms, rows_per_bucket=rows_per_bucket, log=read_lines_table(spark, tables_dir)).select("seq", "max_before", "lag_ms", "wm")
 
 
 _MAX_BEFORE_SQL = """
@@ -346,7 +347,8 @@ FROM ordered""")
 
 def _classes(spark: SparkSession, tables_dir: str, rows_per_bucket: int) -> DataFrame:
     r = ingest(spark, tables_dir)
-    return lateness.late_classes(r, _TEN_S, 3000, 2000, rows_per_bucket=rows_per_bucket, long_ago=F.col("ts") < 0)
+    return lateness.late_classes(r, _TEN_S, 3000, 2000, rows_per_bucket=rows_per_bucket, long_ago=F.col("ts") < 0,
+                                 log=read_lines_table(spark, tables_dir))
 
 
 def late_classes(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -432,8 +434,9 @@ WHERE l.feed = 'primary' AND r.feed = 'secondary'""")
 
 
 def _join_lateness(spark: SparkSession, tables_dir: str, rows_per_bucket: int) -> DataFrame:
-    left, right = _sides(spark, tables_dir)
-    return lateness.late_join_rows(left, right, 3000, rows_per_bucket=rows_per_bucket)
+    side = F.when(F.col("feed") == "primary", "left").when(F.col("feed") == "secondary", "right")
+    both = ingest(spark, tables_dir).select("seq", "id", "vc", "event_time", side.alias("side")).where(F.col("side").isNotNull())
+    return lateness.late_join_rows(both, 3000, rows_per_bucket=rows_per_bucket, log=read_lines_table(spark, tables_dir))
 
 
 def interval_late_rows(spark: SparkSession, tables_dir: str,

@@ -36,6 +36,11 @@ def actions(spark: SparkSession, tables_dir: str, *kinds: str, where: Column | N
     return distinct_rows(log)
 
 
+def stored_actions(spark: SparkSession, tables_dir: str, *kinds: str) -> DataFrame:
+    """The request log as stored, repeated rows included: what buckets are sized by."""
+    return read_table(spark, tables_dir, "member_actions").where(F.col("action").isin(*kinds))
+
+
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "posts")
 
@@ -105,10 +110,12 @@ def hot_posts(spark: SparkSession, tables_dir: str, viewer: int | None = 1, page
     posts = _posts(spark, tables_dir)
     live = _live(spark, tables_dir)
     counts = social.like_counts(posts, live)
-    by_id = bucket_of(counts, F.col("post_id"), rows_per_bucket)
-    parts = [(-F.col("liked")).alias("l")] + ([] if by_id is None else [by_id.alias("b")])
-    bucket = F.struct(*parts)
-    ranked = running_rank(counts, "rank", [], [F.col("liked").desc(), F.col("post_id").asc()], bucket)
+    by_id = bucket_of(posts.select(F.col("id").alias("post_id")), F.col("post_id"), rows_per_bucket)
+    # A post comes after all posts with more likes, of which one row per like count tells, and those with smaller ids in its own count.
+    higher = Window.orderBy(F.col("liked").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = counts.groupBy("liked").agg(F.count(F.lit(1)).alias("n")).select("liked", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("above"))
+    ranked = running_rank(counts, "place", ["liked"], [F.col("post_id")], by_id).join(above, "liked")
+    ranked = ranked.withColumn("rank", F.col("above") + F.col("place"))
     ranked = ranked.withColumn("page", F.floor((F.col("rank") - 1) / page_size).cast("long") + 1)
     authors = posts.select(F.col("id").alias("post_id"), "user_id")
     out = ranked.join(authors, "post_id")
@@ -150,7 +157,7 @@ def like_flags(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFA
     """Per post view: whether the viewer's like on that post was live at that moment."""
     acts = actions(spark, tables_dir, "like", "view_post", columns=ACTION_FIELDS)
     toggles = social.like_toggles(acts, _posts(spark, tables_dir))
-    out = social.liked_at_view(_views(acts), toggles, rows_per_bucket)
+    out = social.liked_at_view(_views(acts), toggles, rows_per_bucket, stored_actions(spark, tables_dir, "view_post", "like"))
     return out.select("seq", "user_id", "post_id", "is_liked")
 
 
@@ -172,7 +179,7 @@ def post_detail_requests(spark: SparkSession, tables_dir: str,
     acts = actions(spark, tables_dir, "like", "view_post", columns=ACTION_FIELDS)
     posts = _posts(spark, tables_dir)
     toggles = social.like_toggles(acts, posts)
-    flagged = social.liked_at_view(_views(acts), toggles, rows_per_bucket)
+    flagged = social.liked_at_view(_views(acts), toggles, rows_per_bucket, stored_actions(spark, tables_dir, "view_post", "like"))
     p = posts.select(F.col("id").alias("_pid"), "title", F.col("user_id").alias("author_id"), F.lit(True).alias("_hit"))
     out = flagged.join(p, flagged["post_id"] == p["_pid"], "left")
     out = joins.enrich(out, _members(spark, tables_dir), "author_id", "id", ["nick_name", "icon"])
@@ -224,7 +231,7 @@ FROM pairs p JOIN edges a ON a.user_id = p.user_id JOIN edges b ON b.user_id = p
 
 def _inbox(spark: SparkSession, tables_dir: str, rows_per_bucket: int) -> DataFrame:
     follows = actions(spark, tables_dir, "follow", "unfollow", columns=ACTION_FIELDS)
-    intervals = social.follow_intervals(follows, rows_per_bucket)
+    intervals = social.follow_intervals(follows, rows_per_bucket, stored_actions(spark, tables_dir, "follow", "unfollow"))
     return social.fan_out(_posts(spark, tables_dir), intervals)
 
 
@@ -247,7 +254,7 @@ FEED_FAN_OUT_SQL = f"WITH {_INBOX_CTE_SQL}\nSELECT follower_id, post_id, author_
 def feed_scroll_pages(spark: SparkSession, tables_dir: str, size: int = 2,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Each member's inbox cut into scroll pages of two with the next cursor."""
-    return social.scroll_pages(_inbox(spark, tables_dir, rows_per_bucket), size, rows_per_bucket)
+    return social.scroll_pages(feed_fan_out(spark, tables_dir, rows_per_bucket), size, rows_per_bucket)
 
 
 FEED_SCROLL_PAGES_SQL = f"""WITH {_INBOX_CTE_SQL},
@@ -276,7 +283,7 @@ def posts_in_list_order(spark: SparkSession, tables_dir: str,
     """Posts of each member's viewed-id list, at the position of their first occurrence."""
     acts = actions(spark, tables_dir, "view_post", columns=ACTION_FIELDS)
     views = _views(acts).where(F.col("user_id").isNotNull())
-    firsts = social.first_positions(views, rows_per_bucket)
+    firsts = social.first_positions(views, rows_per_bucket, stored_actions(spark, tables_dir, "view_post"))
     posts = _posts(spark, tables_dir).select(F.col("id").alias("post_id"), "title")
     return firsts.join(posts, "post_id").select("user_id", "pos", "post_id", "title")
 
