@@ -14,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tideflow.llm.decontamination import contamination
 from tideflow.llm.html_text import extract_text, page_blocks
 from tideflow.llm.language_model import score_documents
 from tideflow.llm.packing import best_fit_runs, pack_documents
+from tideflow.llm.queries import PERSONAL_DATA
 from tideflow.llm.quality_model import fit, fit_quality_model, score_quality
 from tideflow.llm.quality_rules import apply_quality_rules, cascade_order
 from tideflow.llm.repeated_spans import remove_repeated_spans
@@ -111,6 +113,23 @@ def test_near_duplicate_groups_match_all_pairs(docs, empty):
     assert similar_groups(empty).count() == 0
 
 
+def test_ids_are_those_of_the_full_tokenizer():
+    full = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rnd = random.Random(4)
+    parts = ["<|endoftext|>", " ", "  ", "\n", "word", "it's", "é", "中文", "12", "!?", "<|end", "\t", " the"]
+    texts = ["".join(rnd.choices(parts, k=rnd.randint(0, 12))) for _ in range(3000)]
+    for text in [*texts, " " * 2_000_000, "\n" * 700_000 + "x", "a" * 1_000_000]:
+        ids = full.encode(text, add_special_tokens=False).ids
+        assert coder(default_ranks()).encode(text) == np.array(ids, "<u4").tobytes(), text[:80]
+
+
+def test_long_runs_without_an_address_are_fast(spark):
+    texts = ["x" * 1_000_000, "a@" * 300_000, "write to ann.b+c@mail.example.org, now"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    edits = {r.doc_id: r.n_edits for r in redact(token_trees(docs), PERSONAL_DATA).collect()}
+    assert edits == {0: 0, 1: 0, 2: 1}
+
+
 def test_packing_is_gapless_and_loses_no_token(docs, empty):
     encode = coder(default_ranks()).whole
     got = pack_documents(docs, length=64).collect()

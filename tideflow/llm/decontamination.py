@@ -47,6 +47,12 @@ def _small(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if rows <= BROADCAST_ROWS else table
 
 
+def _places(docs: DataFrame, lengths: list[int]) -> DataFrame:
+    """Every run of as many words as one of ``lengths`` in each text: length, at and passage (its hash)."""
+    places = docs.select(*text_key(F.col("text")), words_of(F.col("text")).alias("words"), F.explode(F.array(*map(F.lit, lengths))).alias("length"))
+    return places.select("text_hash", "text_hash2", "length", F.posexplode(_groups(F.col("words"), F.col("length"))).alias("at", "passage"))
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit`` and ``items``.
 
@@ -62,20 +68,25 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> Da
     lengths = [r.length for r in items.select("length").distinct().collect()]  # at most ``window`` numbers
     if not lengths:
         return docs.select("*", F.size(words_of(F.col("text"))).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
-    shortest = min(lengths)
+    short = [length for length in lengths if length < window]
 
     marked = stored(docs.select(*text_key(F.col("text")), words_of(F.col("text")).alias("words"))
-                    .select("text_hash", "text_hash2", F.size("words").alias("n_words"), fingerprints(F.col("words"), shortest).alias("prints")), "document-fingerprints")
-    item_prints = items.select(F.explode(fingerprints(F.col("words"), shortest)).alias("print")).distinct()
+                    .select("text_hash", "text_hash2", F.size("words").alias("n_words"), fingerprints(F.col("words"), window).alias("prints")), "document-fingerprints")
+    item_prints = items.select(F.explode(fingerprints(F.col("words"), window)).alias("print")).distinct()
     suspects = (marked.select("text_hash", "text_hash2", F.explode("prints").alias("print"))
-                .join(_small(item_prints, item_prints.count()), "print", "left_semi").select("text_hash", "text_hash2").distinct())
+                .join(_small(item_prints, item_prints.count()), "print", "left_semi").select("text_hash", "text_hash2"))
+    passages = items.select("item", "length", F.explode(_groups(F.col("words"), F.col("length"))).alias("passage"))
+    # Items that share a passage, such as a common prompt, are one row for it.
+    passages = stored(passages.groupBy("length", "passage").agg(F.collect_set("item").alias("items")), "benchmark-passages")
+    if short:
+        # Shorter items have no fingerprint, so each is looked for as it is.
+        whole = passages.where(F.col("length") < window).select("length", "passage")
+        suspects = suspects.unionAll(_places(docs, short).join(_small(whole, whole.count()), ["length", "passage"], "left_semi").select("text_hash", "text_hash2"))
+    suspects = suspects.distinct()
 
-    passages = items.select("item", "length", F.explode(_groups(F.col("words"), F.col("length"))).alias("passage")).distinct()
     texts = docs.select(*text_key(F.col("text")), "text").join(suspects, ["text_hash", "text_hash2"], "left_semi").dropDuplicates(["text_hash", "text_hash2"])
-    places = texts.select("text_hash", "text_hash2", words_of(F.col("text")).alias("words"), F.explode(F.array(*map(F.lit, lengths))).alias("length"))
-    places = places.select("text_hash", "text_hash2", "length", F.posexplode(_groups(F.col("words"), F.col("length"))).alias("at", "passage"))
-    hits = places.join(_small(passages, passages.count()), ["length", "passage"]).groupBy("text_hash", "text_hash2").agg(
-        F.sort_array(F.collect_set(F.struct("at", (F.col("at") + F.col("length")).alias("end")))).alias("spans"), F.sort_array(F.collect_set("item")).alias("items"))
+    hits = _places(texts, lengths).join(_small(passages, passages.count()), ["length", "passage"]).groupBy("text_hash", "text_hash2").agg(
+        F.sort_array(F.collect_set(F.struct("at", (F.col("at") + F.col("length")).alias("end")))).alias("spans"), F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     covered = F.aggregate("spans", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda a, s: F.struct(
         (a.n + F.greatest(F.lit(0), s.end - F.greatest(a.end, s.at))).alias("n"), F.greatest(a.end, s.end).alias("end"))).n
     hits = hits.select("text_hash", "text_hash2", covered.cast("long").alias("n_hit"), "items")

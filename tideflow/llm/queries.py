@@ -22,8 +22,9 @@ from tideflow.llm.vector_codes import compress_vectors
 from tideflow.llm.web_archives import archive_pages
 from tideflow.sources.tables import read_table
 
-# E-mail addresses and card numbers, and what stands for them in training text.
-PERSONAL_DATA = {r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+": "<email>", r"(?<!\d)\d{13,16}(?!\d)": "<card>"}
+# E-mail addresses and card numbers, and what stands for them in training text. A search never starts or turns back
+# inside a run of address characters, so long runs without an address take no longer than other text.
+PERSONAL_DATA = {r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+": "<email>", r"(?<!\d)\d{13,16}(?!\d)": "<card>"}
 URL_RULES = [
     UrlRule("allow", "org/"),
     UrlRule("block", "example.org/es/"),
