@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -317,3 +318,33 @@ def test_urls_by_rule_then_reputation(spark):
         "http://bad.example.org/other?a#b": ("bad.example.org", "/other", "block"), "http://good.example.org/other": ("good.example.org", "/other", "allow"),
         None: ("", "", "allow"), "no scheme": ("", "", "allow"), "http://new.example.com": ("new.example.com", "", "allow")}
     assert judge_urls(spark.createDataFrame([], "url string"), rules).count() == 0
+
+
+@pytest.mark.parametrize("name", [
+    "site-header", "ad-container", "ad-wrapper", "google-ad", "main-menu", "top-nav", "left-sidebar", "cookie-notice-container", "newsletter-signup",
+    "user-comments"])
+def test_page_parts_named_in_several_words_are_no_text(name):
+    # Made-up pages, with and without an article.
+    part = f'<div class="{name}"><p>gone</p></div>'
+    for page in (f"<body>{part}<p>kept</p></body>", f"<body><article><p>kept</p>{part}</article></body>"):
+        assert [text for text, _ in page_blocks(page)] == ["kept"]
+
+
+def test_complementary_parts_and_site_headers_are_no_text():
+    assert [t for t, _ in page_blocks('<article><div role="complementary">gone</div><p>kept</p><!-- a > b</article>')] == ["kept"]
+    assert [t for t, _ in page_blocks('<div class="header">gone</div><article><div class="header">Title</div><p>kept</p></article>')] == ["Title", "kept"]
+
+
+@pytest.mark.parametrize("page, blocks", [("<a " * 350_000, 1), ("<div>x" * 100_000, 100_000), ("<p>x" * 100_000, 100_000)], ids=["open tags", "nested", "paragraphs"])
+def test_broken_pages_take_no_longer(page, blocks):
+    start = time.monotonic()
+    assert len(page_blocks(page)) == blocks
+    assert time.monotonic() - start < 30
+
+
+def test_input_columns_keep_their_names_and_values(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/x", "<p>text</p>", "mine", "yours")], "page_id long, url string, html string, _host string, _page string")
+    assert [(r["_host"], r["_page"], r.text) for r in extract_text(pages).collect()] == [("mine", "yours", "text")]
+    assert extract_text(pages.where("false")).count() == 0
+    docs = spark.createDataFrame([(1, "a b c d e f", "mine"), (2, "a b c d e f", "yours")], "doc_id long, text string, row_hash string")
+    assert [tuple(r) for r in drop_near_duplicates(docs).collect()] == [(1, "a b c d e f", "mine")]

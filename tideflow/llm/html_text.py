@@ -24,6 +24,8 @@ from tideflow.llm.url_reputation import host_of, path_of
 from tideflow.llm.words import chunks
 
 CHUNK_BYTES = 4 << 20
+# Containers inside so many other elements count as part of those.
+DEEPEST = 100
 # A container is template from so many different pages of a host on, if they are at least this share of all.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.5
 # The same within a section (first part of the path). A few pages there may be one article in several forms, so it takes more of them.
@@ -48,13 +50,16 @@ TABLE_PARTS = {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "caption"}}
 CELLS = {"table", "td", "th", "caption"}
 LIMITS = {"p": CELLS | {"button"}, "li": CELLS | {"ul", "ol"}} | dict.fromkeys(CELLS | ROWS, {"table"}) | dict.fromkeys(("article", "main", "body", "html"), set())
 SKIPPED_NAMES = {
-    "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
-    "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "share", "sharing",
+    "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent",
+    "contentinfo", "cookie", "cookies", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "share", "sharing",
     "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 # Words that leave a name's meaning as it is: "related-posts" is skipped like "related", but "has-sidebar" is not a sidebar.
 NAME_FORMS = {
-    "area", "articles", "bar", "block", "box", "button", "buttons", "form", "icons", "item", "items", "link", "links", "list", "posts", "section", "site",
-    "slot", "text", "title"}
+    "area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "global", "google", "icons", "inner", "item", "items",
+    "left", "link", "links", "list", "main", "outer", "page", "panel", "posts", "right", "section", "signup", "site", "slot", "text", "title", "top", "user",
+    "wrap", "wrapper"}
+# A header belongs to the site by these words; without them, one inside an article is the article's own.
+SITE_NAMES = {"global", "main", "page", "site", "top"}
 # What is named so holds articles too: comments, or teasers of other pages. It is skipped with them once the page's own article was found.
 OF_OTHERS = {"comment", "comments", "related"}
 
@@ -69,9 +74,10 @@ def _marks(attributes: str) -> set[str]:
     marks = set()
     for found in _NAMES.findall(attributes):
         for name in found.strip("\"'").lower().split():
-            words = set(_BREAK.split(name)) - NAME_FORMS - {""}
-            if words <= SKIPPED_NAMES:
-                marks |= words
+            words = set(_BREAK.split(name)) - {""}
+            meant = words - NAME_FORMS
+            if meant <= SKIPPED_NAMES:
+                marks |= {"masthead"} if meant == {"header"} and words & SITE_NAMES else meant
     return marks
 
 
@@ -81,6 +87,7 @@ class _Page:
     def __init__(self) -> None:
         self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
         self.open: list[tuple[str, int, int]] = []  # tag, number if it is a container, and place in the source
+        self.inside: list[int] = []  # numbers of the open containers
         self.tags: Counter[str] = Counter()  # of the open elements
         # Places among the open elements, from 1: the skipped one, the one skipped even with articles in it, and the one of others' texts.
         self.skipped = self.settled = self.of_others = 0
@@ -95,7 +102,7 @@ class _Page:
             text = " ".join(html.unescape("".join(self.parts)).split())
             self.parts.clear()
             if text:
-                around = tuple(number for _, number, _ in self.open if number)
+                around = tuple(self.inside)
                 self.blocks.append((text, self.main > 0, around))
                 for number in around:
                     self.hashes[number].append(text)
@@ -109,6 +116,8 @@ class _Page:
         place, is_main = len(self.open) + 1, tag in ("article", "main")
         if not self.settled:
             marks = _marks(attributes) if attributes and tag not in ("html", "body", "main") else set()
+            if self.main:
+                marks.discard("header")
             of_others = not marks.isdisjoint(OF_OTHERS)
             if tag in SKIPPED or tag == "header" and not self.main or of_others and self.own:
                 self.settled, self.skipped = place, self.skipped or place
@@ -124,9 +133,10 @@ class _Page:
                 self.of_others = self.of_others or of_others and place
                 self.own |= tag == "article" and not self.of_others
         number = 0
-        if tag in CONTAINERS and not self.skipped:
+        if tag in CONTAINERS and not self.skipped and place <= DEEPEST:
             number = len(self.hashes) + 1
             self.hashes[number] = [tag + attributes]
+            self.inside.append(number)
         self.open.append((tag, number, at))
         self.tags[tag] += 1
         self.main += is_main
@@ -166,7 +176,9 @@ class _Page:
             self.settled = 0
         if place <= self.of_others:
             self.of_others = 0
-        for name, _, _ in self.open[place - 1:]:
+        for name, number, _ in self.open[place - 1:]:
+            if number:
+                self.inside.pop()
             self.tags[name] -= 1
             self.main -= name in ("article", "main")
         del self.open[place - 1:]
@@ -184,12 +196,16 @@ def page_blocks(source: str) -> list[tuple[str, list[int]]]:
     negative hash.
     """
     page, at = _Page(), 0
-    while found := _TAG.search(source, at):
+    # What has no ">" after it can't be a tag, however much it looks like one.
+    last = source.rfind(">") + 1
+    while found := _TAG.search(source, at, last):
         if not page.skipped and found.start() > at:
             page.parts.append(source[at:found.start()])
         at = found.end()
         slash, tag, attributes = found.group(1, 2, 3) if found[2] else found.group(4, 5, 6)
         if not tag:
+            if source.startswith("<!--", found.start()) and not found[0].endswith("-->"):
+                at = len(source)
             continue
         tag = tag.lower()
         if not slash and tag in RAW:
@@ -213,7 +229,7 @@ def page_blocks(source: str) -> list[tuple[str, list[int]]]:
             if tag not in VOID and (back := page.start(tag, attributes, found.start())) is not None:
                 at = back
     if not page.skipped:
-        page.parts.append(source[at:])
+        page.parts.append(source[at:].partition("<!--")[0])
     page.end_block()
     signed = {number: _hash("\n".join(held)) for number, held in page.hashes.items()}
     if any(main for _, main, _ in page.blocks):
@@ -231,8 +247,8 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _templates(parts: DataFrame, pages: DataFrame, site: list[str], least: int) -> DataFrame:
     """Containers on at least ``least`` different pages and the set share of all pages of a ``site``."""
-    sizes = pages.select(*site, "_page").distinct().groupBy(*site).agg(F.count("*").alias("_pages"))
-    found = parts.select(*site, "_page", "_part").distinct().groupBy(*site, "_part").agg(F.count("*").alias("_found"))
+    sizes = pages.select(*site, "_text_page").distinct().groupBy(*site).agg(F.count("*").alias("_pages"))
+    found = parts.select(*site, "_text_page", "_part").distinct().groupBy(*site, "_part").agg(F.count("*").alias("_found"))
     return found.where(F.col("_found") >= least).join(sizes, site).where(F.col("_found") >= TEMPLATE_SHARE * F.col("_pages")).select(*site, "_part")
 
 
@@ -249,8 +265,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     read = stored(pages.mapInArrow(_read_pages, f"{fields}, texts array<string>, around array<array<bigint>>"), "page-blocks")
 
     plain = F.forall("around", lambda a: F.size(a) == 0)
-    host, section, key = ["_host"], ["_host", "_section"], ["_host", "_section", "_page"]
-    placed = read.withColumns({"_host": host_of(F.col("url")), "_section": F.regexp_extract(path_of(F.col("url")), "^/*([^/]*)", 1), "_page": F.xxhash64("texts")})
+    host, section, key = ["_text_host"], ["_text_host", "_text_section"], ["_text_host", "_text_section", "_text_page"]
+    placed = read.withColumns({"_text_host": host_of(F.col("url")), "_text_section": F.regexp_extract(path_of(F.col("url")), "^/*([^/]*)", 1), "_text_page": F.xxhash64("texts")})
     held = placed.where(~plain)
     parts = held.select(*key, F.explode(F.array_distinct(F.flatten("around"))).alias("_part")).distinct()
     containers = parts.where("_part >= 0")

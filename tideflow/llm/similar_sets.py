@@ -209,4 +209,5 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     groups = similar_groups(docs, size, percent)
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash", "row_hash2")
     best = groups.groupBy(F.coalesce("component", "row_hash").alias("component")).agg(F.min(rank).alias("best")).select("best.row_hash", "best.row_hash2")
-    return docs.select("*", *row_key()).join(best, ["row_hash", "row_hash2"], "left_semi").dropDuplicates(["row_hash", "row_hash2"]).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), *row_key())
+    return rows.join(best, ["row_hash", "row_hash2"], "left_semi").dropDuplicates(["row_hash", "row_hash2"]).select("row.*")
