@@ -13,6 +13,7 @@ from tideflow.operators.commerce import flash_sales
 from tideflow.plans import catalog, sensor, social, streams
 from tideflow.sources.sensor import LINE_SCHEMA
 from tideflow.streaming import sensor as sensor_streams
+from tideflow.streaming.runner import stream_path
 from tideflow.streaming import event_time, stateful
 
 CASES = [
@@ -141,3 +142,10 @@ def test_hourly_files_keep_every_reading_once(spark, odd_dir):
     back = streams.sensor_hourly_files(spark, odd_dir)
     assert back.count() == back.select("seq").distinct().count()
     assert spark_rows(back) == sql_rows(odd_dir, streams.HOURLY_FILES_SQL)[1]
+
+
+def test_an_hour_gets_few_files(spark, odd_dir, tmp_path):
+    lines = spark.readStream.schema(LINE_SCHEMA).parquet(stream_path(f"{odd_dir}/sensor_lines.parquet")).repartition(16)
+    sensor_streams.write_hourly_files(lines, str(tmp_path / "out"), str(tmp_path / "ck"))
+    hours = [list(hour.glob("part-*")) for hour in (tmp_path / "out").glob("hour=*")]
+    assert hours and max(map(len, hours)) <= sensor_streams.WRITERS_PER_HOUR

@@ -19,6 +19,7 @@ from tideflow.streaming.runner import BatchTables, foreach_batch, run_to_end
 # Roll hourly files at about 1 MiB of lines (a reading line is about 30 bytes).
 LINES_PER_FILE = 32_000
 ROLL_INTERVAL = "1 minute"
+WRITERS_PER_HOUR = 4
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -67,8 +68,8 @@ def write_hourly_files(lines: DataFrame, out_path: str, checkpoint: str, availab
     """Write readings as UTF-8 text, one folder per arrival hour ('yyyy-MM-dd HH', UTC).
 
     Each text line is ``seq<TAB>id,ts,vc``: the record id first so readers can
-    drop redeliveries, then the reading line. Files roll after ``LINES_PER_FILE``
-    lines, and a running query starts new files every ``ROLL_INTERVAL``.
+    drop redeliveries, then the reading line. At most ``WRITERS_PER_HOUR`` tasks of a batch
+    write an hour. Files roll after ``LINES_PER_FILE`` lines, and a running query starts new files every ``ROLL_INTERVAL``.
     """
     readings = stream_readings(lines)
     out = readings.select(
@@ -76,6 +77,8 @@ def write_hourly_files(lines: DataFrame, out_path: str, checkpoint: str, availab
         F.concat_ws("\t", F.col("seq").cast("string"),
                     F.concat_ws(",", _escaped(F.col("id")), F.col("ts").cast("string"), F.col("vc").cast("string"))).alias("value"),
     )
+    # A few tasks write each hour, however many the batch has, so an hour gets as few files.
+    out = out.repartition("hour", F.pmod(F.xxhash64("value"), F.lit(WRITERS_PER_HOUR)))
     writer = (out.writeStream.format("text").partitionBy("hour").option("path", out_path)
               .option("lineSep", "\n").option("maxRecordsPerFile", LINES_PER_FILE))
     if not available_now:
