@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import math
 import os
 import random
 import re
 import time
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
