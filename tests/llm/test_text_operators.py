@@ -112,6 +112,36 @@ def test_near_duplicate_groups_match_all_pairs(docs, empty):
     assert similar_groups(empty).count() == 0
 
 
+def test_chains_of_edits_are_one_group_and_rewrites_are_not(spark):
+    """Made-up texts: each copy edits the one before; others share a passage or sit just beyond the limit."""
+    rnd = random.Random(11)
+    words = lambda n: [f"w{rnd.randrange(10 ** 6)}" for _ in range(n)]
+    texts, passage = [], words(60)
+    for chain in range(3):
+        text = words(120)
+        for _ in range(25):
+            texts.append(" ".join(text))
+            text = list(text)
+            text[rnd.randrange(len(text))] = words(1)[0]
+            text[rnd.randrange(len(text))] = words(1)[0]
+    original = words(100)
+    for edits in range(1, 9):
+        text = list(original)
+        for k in range(edits):
+            text[5 + 11 * k] = f"edit{k}"
+        texts.append(" ".join(text))
+    texts += [" ".join(words(50) + passage + words(20)) for _ in range(30)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(group))
+
+
 def test_ids_are_those_of_the_full_tokenizer():
     full = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rnd = random.Random(4)

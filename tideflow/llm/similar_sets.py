@@ -1,18 +1,17 @@
 """Documents linked by the Jaccard similarity of their word shingles, and their groups.
 
-Equal sets are one class from the start. The other links come from index lists: each
-list holds the classes that agree in some smallest hashes, so that sets of at least the
-wanted similarity meet in a list with a chance that misses fewer than one pair in ten
-million, while sets that only share a common passage rarely meet.
-
-A list is never compared pair by pair. A few of its sets, the pivots, are compared with
-the others, and their answers serve the rest:
-
-* members of one list that are already in one group need no comparison at all;
-* the distance 1 - similarity obeys the triangle inequality, so two sets whose distances
-  to a pivot differ by more than the limit can't be linked;
-* members that no other open set has can't be shared, which leaves most copies edited
-  beyond the limit without a possible partner; sizes rule out others.
+Equal sets are one class from the start. Two linked sets share at least ``percent`` of
+either, which leaves few sets to compare and loses no link:
+
+* all sets are read in one common order of their members; of linked sets, the first third
+  already shares many members, so a set whose first members no other set has is alone;
+* the others are counted whole: too few members shared with any other set, no link;
+* each set is compared with the most typical set of a few lists. That joins most copies,
+  and from then on only members that another group has too can carry a new link;
+* sets that still hold enough of those meet in index lists, one for each of their first
+  members. A list skips partners whose positions or sizes are too far apart, and answers
+  of one set, the pivot, serve the others: distances to it rule out pairs by the triangle
+  inequality, and members already in one group need no comparison.
 
 Pivots grow fourfold from round to round, so a list is done after few rounds whatever it holds.
 """
@@ -23,16 +22,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideflow.llm.tables import row_key, stored
 from tideflow.llm.words import chunks, mix, window_hashes, window_starts, word_hashes
 
 CHUNK_BYTES = 4 << 20
-# Lists per set and smallest hashes that must agree in one: misses (1 - 0.8 ** 3) ** 24 = 3e-8 of links at 0.8.
-LISTS, HASHES = 24, 3
-_SEEDS = mix(np.arange(1, LISTS * HASHES + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)) | np.uint64(1)
+# Lists in which each set meets the most typical one, before the exact index lists.
+STARS = 4
+_SEEDS = mix(np.arange(1, STARS + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)) | np.uint64(1)
 # How many times more pivots each round takes: more rounds cost more jobs, fewer find fewer answers to reuse.
 GROWTH = 4
 # Members hashed at a time, which bounds the scratch table of a very long text.
@@ -65,25 +64,34 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
-def _list_keys(members: np.ndarray) -> np.ndarray:
-    """The index lists of one set."""
-    blocks = [(members[at:at + BLOCK, None] * _SEEDS).min(0) for at in range(0, len(members), BLOCK)]
-    lowest = np.min(blocks, 0).reshape(LISTS, HASHES)
-    key = np.arange(1, LISTS + 1, dtype=np.uint64)
-    for column in lowest.T:
-        key = mix(key * np.uint64(0x9E3779B97F4A7C15) ^ column)
-    return key
+def _least_shared(size: Column | np.ndarray, percent: int) -> Column | np.ndarray:
+    """How many members a set of ``size`` shares with any linked one, at least."""
+    whole = size * percent + 99
+    return (whole - whole % 100) / 100
+
+
+def _first_shared(size: Column | np.ndarray, percent: int) -> Column | np.ndarray:
+    """How many of their first members linked sets share if the smaller has ``size``, at least."""
+    some, most = 1 + (size - size % 8) / 8, _least_shared(size, percent)
+    return np.minimum(some, most) if isinstance(size, np.ndarray) else F.least(some, most)
+
 
+def _star_keys(members: np.ndarray) -> np.ndarray:
+    """The lists in which a set meets typical ones: its smallest members in a few random orders."""
+    return np.min([(members[at:at + BLOCK, None] * _SEEDS).min(0) for at in range(0, len(members), BLOCK)], 0) ^ _SEEDS
 
-def _index(size: int):
+
+def _index(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in chunks(batches, "text", CHUNK_BYTES):
             sets = shingle_sets(table.column("text"), size)
             kind = [int(np.bitwise_xor.reduce(mix(s + np.uint64(7))) ^ mix(s).sum()) - (1 << 63) if len(s) else None for s in sets]
+            sizes = np.array([len(s) for s in sets], np.int64)
+            ends = (sizes - _least_shared(sizes, percent) + _first_shared(sizes, percent)).astype(np.int64)
             out = table.drop_columns(["text"])
             for name, values, type_ in (
-                    ("n_shingles", [len(s) for s in sets], pa.int64()), ("kind", kind, pa.int64()),
-                    ("lists", [_list_keys(s).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64()))):
+                    ("n_shingles", sizes, pa.int64()), ("kind", kind, pa.int64()),
+                    ("first", [s[:end].view(np.int64) for s, end in zip(sets, ends)], pa.list_(pa.int64()))):
                 out = out.append_column(name, pa.array(values, type_))
             yield from out.to_batches()
 
@@ -93,8 +101,11 @@ def _index(size: int):
 def _members(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in chunks(batches, "text", CHUNK_BYTES):
-            sets = [s.view(np.int64) for s in shingle_sets(table.column("text"), size)]
-            yield from table.select(["kind"]).append_column("members", pa.array(sets, pa.list_(pa.int64()))).to_batches()
+            sets = shingle_sets(table.column("text"), size)
+            out = table.select(["kind"])
+            for name, values in (("members", [s.view(np.int64) for s in sets]), ("stars", [_star_keys(s).view(np.int64) for s in sets])):
+                out = out.append_column(name, pa.array(values, pa.list_(pa.int64())))
+            yield from out.to_batches()
 
     return run
 
@@ -128,48 +139,59 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(b, "b").join(a, "a").select(*pairs.columns, shared.alias("shared"), (F.size("_a") + F.size("_b") - shared).alias("all"))
 
 
-def _common(open_: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many members of each open set at least one other open set has too, as (kind, common)."""
-    members = sets.join(open_.select("kind").distinct(), "kind", "left_semi").select("kind", F.explode("members").alias("member"))
-    alone = members.groupBy("member").agg(F.count("*").alias("n"), F.min("kind").alias("kind")).where("n = 1").groupBy("kind").agg(F.count("*").alias("alone"))
-    return open_.select("kind", "size").distinct().join(alone, "kind", "left").select("kind", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+def _alone(members: DataFrame) -> DataFrame:
+    """How many of its ``members`` (kind, member) no other set has, as (kind, alone)."""
+    owners = members.groupBy("member").agg(F.min("kind").alias("kind"), F.max("kind").alias("other"))
+    return owners.where("kind = other").groupBy("kind").agg(F.count("*").alias("alone"))
 
 
-def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The near-duplicate group of each row of ``docs``.
+def _star_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) of each set with the most typical set of its few star lists."""
+    entries = sets.select(F.explode("stars").alias("list"), "kind", "size", "common")
+    # Of edited copies, the original has the fewest members of its own.
+    typical = entries.groupBy("list").agg(F.max(F.struct(F.col("common") / F.col("size"), "kind")).alias("p"), F.count("*").alias("n")).where("n > 1")
+    met = entries.join(typical.select("list", F.col("p.kind").alias("pivot")), "list").where("kind <> pivot")
+    pairs = met.select(F.least("kind", "pivot").alias("a"), F.greatest("kind", "pivot").alias("b")).distinct()
+    return stored(_compared(pairs, sets).where(100 * F.col("shared") >= percent * F.col("all")).select("a", "b"), "set-stars")
 
-    Two documents are linked when their sets share at least ``percent`` of their union.
-    Returns doc_id, n_shingles, component_id (the smallest ``doc_id`` that links reach),
-    ``component`` (a number of the group, null for a text without words, which has no
-    links) and the row's hashes. Rows with a null id take part; their component_id is
-    that of what they link to, null if nothing there has an id. Repeated rows are linked
-    like any copies.
+
+def _open_lists(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Index lists of the sets that may have links beyond their group.
+
+    Members that only one group has come first in the common order, as they carry no such
+    link, then the others by hash. Linked sets of two groups share one of the first
+    ``size - least shared + 1`` members; ``position`` is a member's place in that order.
     """
-    limit = 1 - percent / 100
-    read = docs.select("doc_id", "text", *row_key()).mapInArrow(
-        _index(size), "doc_id long, row_hash long, row_hash2 int, n_shingles long, kind long, lists array<long>")
-    rows = stored(read, "shingle-sets")
-    kinds = stored(rows.where("kind is not null").groupBy("kind").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("lists").alias("lists"), F.min(F.struct("row_hash", "row_hash2")).alias("row")), "set-classes")
-    entries = kinds.select(F.explode("lists").alias("list"), "kind", "size")
-    full = stored(entries.groupBy("list").agg(F.count("*").alias("n")).where("n > 1"), "set-list-sizes")
-    # The original among edited copies meets more sets than they do, and as a pivot it links them all at once.
-    central = entries.join(full, "list").groupBy("kind").agg(F.sum("n").alias("met"))
-    # Distance to a pivot of the list, unknown at first, and the group so far.
-    open_ = stored(entries.join(full, "list").join(central, "kind").select("list", "kind", "met", "size", F.col("size").alias("common"), F.lit(None).cast("double").alias("distance"), F.col("kind").alias("root")), "set-lists")
-    # Only sets that meet others are needed whole; one document of each class gives them.
-    met = kinds.join(open_.select("kind").distinct(), "kind", "left_semi").select("kind", "row.*")
-    sets = docs.select("text", *row_key()).join(met.hint("shuffle_hash"), ["row_hash", "row_hash2"]).select("kind", "text").mapInArrow(_members(size), "kind long, members array<long>")
-    sets = stored(sets.groupBy("kind").agg(F.first("members").alias("members")), "set-members")
-    roots = kinds.select("kind", F.col("kind").alias("root"))
-    pivots = 1
+    members = sets.join(roots, "kind").select("kind", "size", "root", F.explode("members").alias("member"))
+    between = members.groupBy("member").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("member")
+    shared = members.join(stored(between, "set-members-between"), "member").groupBy("kind", "size", "root").agg(F.sort_array(F.collect_list("member")).alias("shared"))
+    least = _least_shared(F.col("size"), percent)
+    able = shared.withColumn("common", F.size("shared").cast("long")).where(F.col("common") >= least)
+    first = F.slice("shared", F.lit(1), (F.col("common") - least + 1).cast("int"))
+    lists = able.select("kind", "size", "root", "common", F.posexplode(first).alias("place", "list"))
+    return lists.select("list", "kind", "size", "common", (F.col("size") - F.col("common") + F.col("place")).alias("position"), F.lit(None).cast("double").alias("distance"), "root")
+
+
+def _unfinished(lists: DataFrame) -> DataFrame:
+    """``lists`` without those whose sets are all in one group."""
+    mixed = lists.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("list")
+    return lists.join(mixed, "list")
+
+
+def _link_lists(open_: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """``roots`` after all links between sets that share one of the lists ``open_``."""
+    columns = open_.columns
+    open_ = stored(_unfinished(open_), "set-lists")
+    limit, pivots = 1 - percent / 100, 1
     while not open_.isEmpty():
         slot = F.pmod(F.xxhash64("kind", "list"), F.lit(pivots))
-        chosen = open_.groupBy("list", slot.alias("slot")).agg(F.max(F.struct("met", "kind", "size", "common", "distance", "root")).alias("p"))
-        chosen = stored(chosen.select("list", *(F.col(f"p.{c}").alias(f"pivot_{c}") for c in ("kind", "met", "size", "common", "distance", "root"))), "set-pivots")
+        chosen = open_.groupBy("list", slot.alias("slot")).agg(F.max(F.struct("common", *(c for c in columns if c not in ("list", "common")))).alias("p"))
+        chosen = stored(chosen.select("list", *(F.col(f"p.{c}").alias(f"pivot_{c}") for c in columns if c != "list")), "set-pivots")
+        # Members before the shared one are at most the fewer of both, those after it too.
+        ahead = F.col("position") - F.col("pivot_position")
+        most = F.least(F.col("size") - F.greatest(ahead, F.lit(0)), F.col("pivot_size") - F.greatest(-ahead, F.lit(0)), "common", "pivot_common")
         met = open_.join(chosen, "list").where(
-            (F.col("root") != F.col("pivot_root")) & (100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size"))
-            & (100 * F.least("common", "pivot_common") >= percent * (F.col("size") + F.col("pivot_size") - F.least("common", "pivot_common")))
+            (F.col("root") != F.col("pivot_root")) & (100 * most >= percent * (F.col("size") + F.col("pivot_size") - most))
             & F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")) <= limit + 1e-9, F.lit(True)))
         pairs = met.select(
             F.least("kind", "pivot_kind").alias("a"), F.greatest("kind", "pivot_kind").alias("b"),
@@ -179,23 +201,49 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         links = answers.where(100 * F.col("shared") >= percent * F.col("all")).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
         if not links.isEmpty():
             roots = _merged(roots, links)
-        # Pivots are done with their lists, and so is every list whose other members are all in one group.
+        # Pivots are done with their lists.
         rest = open_.drop("root", "distance").join(chosen.select("list", F.col("pivot_kind").alias("kind")), ["list", "kind"], "left_anti").join(roots, "kind")
-        if pivots == 1:
-            rest = stored(rest, "set-rest")
-            rest = rest.drop("common").join(_common(rest, sets), "kind")
-        # A partner of this set has at most so many members: percent * (size + partner - common) <= 100 * common.
-        partner = F.col("common") * (100 + percent) / percent - F.col("size")
-        low = rest.groupBy("list").agg(F.min("size").alias("smallest"))
-        rest = stored(rest.join(low, "list").where(F.col("smallest") <= partner + 1e-6).drop("smallest"), "set-rest")
-        mixed = rest.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("list")
         known = answers.select("a", "b", (1 - F.col("shared") / F.col("all")).alias("distance"))
-        first = chosen.groupBy("list").agg(F.max_by("pivot_kind", F.struct("pivot_met", "pivot_kind")).alias("pivot"))
-        rest = rest.join(mixed, "list").join(first, "list").withColumns({"a": F.least("kind", "pivot"), "b": F.greatest("kind", "pivot")})
-        open_ = stored(rest.join(known, ["a", "b"], "left").select("list", "kind", "met", "size", "common", "distance", "root"), "set-lists")
+        first = chosen.groupBy("list").agg(F.max_by("pivot_kind", F.struct("pivot_common", "pivot_kind")).alias("pivot"))
+        rest = _unfinished(rest).join(first, "list").withColumns({"a": F.least("kind", "pivot"), "b": F.greatest("kind", "pivot")})
+        open_ = stored(rest.join(known, ["a", "b"], "left").select(*columns), "set-lists")
         pivots *= GROWTH
-    lowest = kinds.join(roots, "kind").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    found = roots.join(lowest, "root").select("kind", F.col("root").alias("component"), "component_id")
+    return roots
+
+
+def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The near-duplicate group of each row of ``docs``.
+
+    Two documents are linked when their sets share at least ``percent`` of their union.
+    Returns doc_id, n_shingles, component_id (the smallest ``doc_id`` that links reach),
+    ``component`` (a number of the group, null for a text without words, which has no
+    links) and the row's hashes. Rows with a null id take part; their component_id is
+    that of what they link to, null if nothing there has an id. Repeated rows are linked
+    like any copies.
+    """
+    read = docs.select("doc_id", "text", *row_key()).mapInArrow(
+        _index(size, percent), "doc_id long, row_hash long, row_hash2 int, n_shingles long, kind long, first array<long>")
+    rows = stored(read, "shingle-sets")
+    classes = stored(rows.where("kind is not null").groupBy("kind").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first(F.size("first")).alias("n_first"), F.min(F.struct("row_hash", "row_hash2")).alias("row")), "set-classes")
+    # A set may be linked only if its first members, then all its members, occur often enough in other sets.
+    alone = _alone(rows.select("kind", F.explode("first").alias("member")))
+    least = _least_shared(F.col("size"), percent)
+    able = classes.join(alone, "kind", "left").where(F.col("n_first") - F.coalesce("alone", F.lit(0)) >= _first_shared(least, percent))
+    texts = docs.select("text", *row_key()).join(able.select("kind", "row.*").hint("shuffle_hash"), ["row_hash", "row_hash2"])
+    sets = texts.dropDuplicates(["kind"]).select("kind", "text").mapInArrow(_members(size), "kind long, members array<long>, stars array<long>")
+    sets = stored(sets.withColumn("size", F.size("members").cast("long")), "set-members")
+    common = F.col("size") - F.coalesce("alone", F.lit(0))
+    alone = _alone(sets.select("kind", F.explode("members").alias("member")))
+    sets = stored(sets.join(alone, "kind", "left").withColumn("common", common).where(F.col("common") >= least).drop("alone"), "set-candidates")
+    roots = sets.select("kind", F.col("kind").alias("root"))
+    links = _star_links(sets, percent)
+    if not links.isEmpty():
+        roots = _merged(roots, links)
+    roots = _link_lists(_open_lists(sets, roots, percent), sets, roots, percent)
+    found = classes.join(roots, "kind", "left").select("kind", "doc_id", F.coalesce("root", "kind").alias("component"))
+    lowest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    found = found.drop("doc_id").join(lowest, "component")
     return rows.select("doc_id", "n_shingles", "kind", "row_hash", "row_hash2").join(found, "kind", "left").select(
         "doc_id", "n_shingles", F.when(F.col("kind").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "component", "row_hash", "row_hash2")
 
