@@ -3,7 +3,7 @@
 Equal sets are one class from the start. Two linked sets share at least ``percent`` of
 either, which leaves few sets to compare and loses no link:
 
-* all sets are read in one common order of their members; of linked sets, the first third
+* all sets are read in one common order of their members; of linked sets, the first quarter
   already shares many members, so a set whose first members no other set has is alone;
 * the others are counted whole: too few members shared with any other set, no link;
 * each set is compared with the most typical set of a few lists. That joins most copies,
@@ -13,7 +13,7 @@ either, which leaves few sets to compare and loses no link:
   of one set, the pivot, serve the others: distances to it rule out pairs by the triangle
   inequality, and members already in one group need no comparison.
 
-Pivots grow fourfold from round to round, so a list is done after few rounds whatever it holds.
+Pivots grow sixteenfold from round to round, so a list is done after few rounds whatever it holds.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ CHUNK_BYTES = 4 << 20
 STARS = 4
 _SEEDS = mix(np.arange(1, STARS + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)) | np.uint64(1)
 # How many times more pivots each round takes: more rounds cost more jobs, fewer find fewer answers to reuse.
-GROWTH = 4
+GROWTH = 16
+# Bits that mark the rows read a second time: 2 MB, whatever the number of rows.
+MARKS = 1 << 24
 # Members hashed at a time, which bounds the scratch table of a very long text.
 BLOCK = 1 << 13
 
@@ -72,7 +74,7 @@ def _least_shared(size: Column | np.ndarray, percent: int) -> Column | np.ndarra
 
 def _first_shared(size: Column | np.ndarray, percent: int) -> Column | np.ndarray:
     """How many of their first members linked sets share if the smaller has ``size``, at least."""
-    some, most = 1 + (size - size % 8) / 8, _least_shared(size, percent)
+    some, most = 1 + (size - size % 16) / 16, _least_shared(size, percent)
     return np.minimum(some, most) if isinstance(size, np.ndarray) else F.least(some, most)
 
 
@@ -145,6 +147,14 @@ def _alone(members: DataFrame) -> DataFrame:
     return owners.where("kind = other").groupBy("kind").agg(F.count("*").alias("alone"))
 
 
+def _marked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``row_hash`` is not in ``wanted``, so that few are shuffled."""
+    word = F.floor(F.pmod("row_hash", F.lit(MARKS)) / 64).alias("word")
+    bits = wanted.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, cast(pmod(row_hash, 64) as int)))").alias("bits"))
+    near = rows.withColumn("word", word).join(F.broadcast(bits), "word")
+    return near.where("shiftright(bits, cast(pmod(row_hash, 64) as int)) & 1 = 1").select(*rows.columns)
+
+
 def _star_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) of each set with the most typical set of its few star lists."""
     entries = sets.select(F.explode("stars").alias("list"), "kind", "size", "common")
@@ -172,16 +182,18 @@ def _open_lists(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     return lists.select("list", "kind", "size", "common", (F.col("size") - F.col("common") + F.col("place")).alias("position"), F.lit(None).cast("double").alias("distance"), "root")
 
 
-def _unfinished(lists: DataFrame) -> DataFrame:
-    """``lists`` without those whose sets are all in one group."""
-    mixed = lists.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("list")
-    return lists.join(mixed, "list")
+def _unfinished(lists: DataFrame, percent: int) -> DataFrame:
+    """``lists`` without those whose sets are all in one group, and without sets too large for any partner there."""
+    kept = lists.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("size").alias("smallest")).where("low <> high")
+    # percent * (size + partner - common) <= 100 * common bounds the partner's size.
+    partner = F.col("common") * (100 + percent) - F.col("size") * percent
+    return lists.join(kept.select("list", "smallest"), "list").where(percent * F.col("smallest") <= partner).drop("smallest")
 
 
 def _link_lists(open_: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """``roots`` after all links between sets that share one of the lists ``open_``."""
     columns = open_.columns
-    open_ = stored(_unfinished(open_), "set-lists")
+    open_ = stored(_unfinished(open_, percent), "set-lists")
     limit, pivots = 1 - percent / 100, 1
     while not open_.isEmpty():
         slot = F.pmod(F.xxhash64("kind", "list"), F.lit(pivots))
@@ -205,7 +217,7 @@ def _link_lists(open_: DataFrame, sets: DataFrame, roots: DataFrame, percent: in
         rest = open_.drop("root", "distance").join(chosen.select("list", F.col("pivot_kind").alias("kind")), ["list", "kind"], "left_anti").join(roots, "kind")
         known = answers.select("a", "b", (1 - F.col("shared") / F.col("all")).alias("distance"))
         first = chosen.groupBy("list").agg(F.max_by("pivot_kind", F.struct("pivot_common", "pivot_kind")).alias("pivot"))
-        rest = _unfinished(rest).join(first, "list").withColumns({"a": F.least("kind", "pivot"), "b": F.greatest("kind", "pivot")})
+        rest = _unfinished(rest, percent).join(first, "list").withColumns({"a": F.least("kind", "pivot"), "b": F.greatest("kind", "pivot")})
         open_ = stored(rest.join(known, ["a", "b"], "left").select(*columns), "set-lists")
         pivots *= GROWTH
     return roots
@@ -230,7 +242,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     alone = _alone(rows.select("kind", F.explode("first").alias("member")))
     least = _least_shared(F.col("size"), percent)
     able = classes.join(alone, "kind", "left").where(F.col("n_first") - F.coalesce("alone", F.lit(0)) >= _first_shared(least, percent))
-    texts = docs.select("text", *row_key()).join(able.select("kind", "row.*").hint("shuffle_hash"), ["row_hash", "row_hash2"])
+    able = stored(able.select("kind", "row.*"), "set-able")
+    texts = _marked(docs.select("text", *row_key()), able).join(able.hint("shuffle_hash"), ["row_hash", "row_hash2"])
     sets = texts.dropDuplicates(["kind"]).select("kind", "text").mapInArrow(_members(size), "kind long, members array<long>, stars array<long>")
     sets = stored(sets.withColumn("size", F.size("members").cast("long")), "set-members")
     common = F.col("size") - F.coalesce("alone", F.lit(0))
