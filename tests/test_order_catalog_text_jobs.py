@@ -16,6 +16,7 @@ CASES = [
     (commerce.voucher_split, commerce.VOUCHER_SPLIT_SQL),
     (commerce.voucher_settlement, commerce.VOUCHER_SETTLEMENT_SQL),
     (catalog.catalog_apply_changes, catalog.CATALOG_APPLY_CHANGES_SQL),
+    (catalog.catalog_history, catalog.CATALOG_HISTORY_SQL),
     (catalog.catalog_active, catalog.CATALOG_ACTIVE_SQL),
     (catalog.catalog_pages, catalog.CATALOG_PAGES_SQL),
     (catalog.catalog_split, catalog.CATALOG_SPLIT_SQL),
@@ -25,6 +26,7 @@ CASES = [
     (text.running_word_count, text.RUNNING_WORD_COUNT_SQL),
     (cache.oversized_keys, cache.OVERSIZED_KEYS_SQL),
     (cache.pack_buckets, cache.PACK_BUCKETS_SQL),
+    (cache.cache_rebuild, cache.CACHE_REBUILD_SQL),
 ]
 
 
@@ -36,6 +38,7 @@ def test_job_matches_sql(spark, request, which, job, sql):
 
 
 BUCKETED = [
+    (catalog.catalog_history, catalog.CATALOG_HISTORY_SQL),
     (commerce.flash_sale_allocation, commerce.FLASH_SALE_ALLOCATION_SQL),
     (commerce.order_id_assignment, commerce.ORDER_ID_ASSIGNMENT_SQL),
     (commerce.order_ingest, commerce.ORDER_INGEST_SQL),
@@ -167,3 +170,14 @@ def test_new_members_are_appended(spark, odd_dir, tmp_path):
     base = spark.read.parquet(f"{odd_dir}/members.parquet")
     assert grown.count() == base.count() + members.register_new_members(spark, odd_dir).count()
     assert grown.select("id").distinct().count() == grown.count()
+
+
+def test_open_versions_are_the_catalog_after_all_changes(spark, odd_dir):
+    versions = catalog.catalog_history(spark, odd_dir)
+    today = catalog.applied_changes(spark, odd_dir)
+    assert spark_rows(versions.where("valid_to is null").select(*today.columns)) == spark_rows(today)
+
+
+def test_rebuilt_cache_has_each_member_of_a_key_once(spark, odd_dir):
+    entries = cache.cache_rebuild(spark, odd_dir)
+    assert entries.groupBy("key", "member").count().where("count > 1").count() == 0

@@ -14,6 +14,7 @@ CASES = [
     (sensor.expand_by_rule, sensor.EXPAND_BY_RULE_SQL),
     (sensor.route, sensor.ROUTE_SQL),
     (sensor.threshold_alerts, sensor.THRESHOLD_ALERTS_SQL),
+    (sensor.incidents, sensor.INCIDENTS_SQL),
     (sensor.even_levels, sensor.EVEN_LEVELS_SQL),
     (sensor.feed_union, sensor.FEED_UNION_SQL),
     (sensor.tagged_merge, sensor.TAGGED_MERGE_SQL),
@@ -45,6 +46,7 @@ def test_job_matches_sql(spark, request, which, job, sql):
 
 
 BUCKETED = [
+    (sensor.incidents, sensor.INCIDENTS_SQL),
     (sensor.running_max_first, sensor.RUNNING_MAX_FIRST_SQL),
     (sensor.running_max_last, sensor.RUNNING_MAX_LAST_SQL),
     (sensor.arrival_lag, sensor.ARRIVAL_LAG_SQL),
@@ -104,3 +106,11 @@ def test_routes_are_outputs_of_their_own(spark, odd_dir, tmp_path):
     assert {p.name for p in (tmp_path / "out").iterdir() if p.is_dir()} == {"route=s1", "route=s2", "route=main"}
     for name, rows in outputs.items():
         assert_same(rows.select("seq", "id"), odd_dir, f"SELECT seq, id FROM ({sensor.ROUTE_SQL}) WHERE route = '{name}'")
+
+
+def test_incidents_follow_event_time_and_may_be_open(spark, tmp_path):
+    rows = [(1, 11, 30), (2, 12, 10), (3, 5, 20), (4, 20, 40), (5, 15, 10)]
+    lines = [(seq, "a", f"s,{ts},{vc}", None) for seq, vc, ts in rows] + [(6, "a", f"s,{-2**63},99", None), (4, "a", "s,40,20", None)]
+    spark.createDataFrame(lines, LINE_SCHEMA).write.parquet(f"{tmp_path}/sensor_lines.parquet")
+    got = sensor.incidents(spark, str(tmp_path)).selectExpr("first_seq", "unix_seconds(started_at)", "unix_seconds(ended_at)", "alerts", "vc_max")
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 30, None, 2, 20), (2, 10, 20, 2, 15)]

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideflow.operators.ordered import running
 from tideflow.sources.tables import write_next_version
 
 
@@ -31,6 +32,26 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str = "id") -> D
     return kept.unionByName(upserts)
 
 
+def version_history(snapshot: DataFrame, changes: DataFrame, key: str = "id", bucket: Column | None = None) -> DataFrame:
+    """Every version of every row: key, version, valid_from, valid_to and the other columns of ``snapshot``.
+
+    The snapshot's row is a key's first version, each insert or update gives the next
+    one, and any change ends the version before it. Only ``seq`` orders changes.
+    ``bucket`` rises with ``seq`` and splits keys with many changes; rows without a seq belong in its first value.
+    """
+    fields = [c for c in snapshot.columns if c != key]
+    # The snapshot's row comes before all changes: it has no seq, and nulls sort first.
+    steps = snapshot.select(key, F.struct(*fields).alias("after")).unionByName(
+        changes.distinct().select(key, "seq", "commit_time", "op", "after"), allowMissingColumns=True)
+    gives_row = F.coalesce(F.col("op") != "delete", F.lit(True))
+    steps = running(steps, {"version": ("sum", gives_row.cast("int"))}, [key], [F.col("seq").asc_nulls_first()], bucket)
+    later = {"_next": ("min", F.struct("seq", "commit_time"))}
+    steps = running(steps, later, [key], [F.col("seq").desc_nulls_last()], None if bucket is None else -bucket, inclusive=False)
+    return steps.where(gives_row).select(
+        key, F.col("version").cast("long").alias("version"), F.col("commit_time").alias("valid_from"),
+        F.col("_next.commit_time").alias("valid_to"), *[F.col(f"after.{c}").alias(c) for c in fields])
+
+
 def soft_delete(table: DataFrame, ids: DataFrame, key: str = "id", status: str = "status",
                 deleted_code: int = 3) -> DataFrame:
     """Every row kept; requested keys get ``status = deleted_code`` and ``deleted = true``."""

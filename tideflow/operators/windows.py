@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tideflow.operators.ordered import running
+
 
 def with_window(df: DataFrame, time: str, size: str, slide: str | None = None) -> DataFrame:
     """Add ``window_start`` and ``window_end``; a sliding window repeats each row per window."""
@@ -66,3 +68,21 @@ def with_event_time(df: DataFrame, seconds_col: str, delay: str, name: str = "ev
     ``delay`` of ``"0 seconds"`` suits ascending timestamps.
     """
     return df.withColumn(name, F.timestamp_seconds(F.col(seconds_col))).withWatermark(name, delay)
+
+
+def runs_above(df: DataFrame, value: str, limit: int, bucket: Column | None = None, key: str = "id",
+               time: str = "event_time", seq: str = "seq") -> DataFrame:
+    """Per key, each unbroken run of rows with ``value`` above ``limit``, in the order of ``time`` and ``seq``.
+
+    All rows of a run share the last calm row before them, and so does the calm row
+    that ends it. That row therefore names the run, and one aggregate finds its bounds.
+    ``bucket`` splits keys with many rows, as in ``operators.ordered``.
+    """
+    high = F.col(value) > limit
+    place = F.struct(F.col(time).alias("time"), F.col(seq).alias("seq"))
+    rows = running(df, {"_calm": ("max", F.when(~high, place))}, [key], [F.col(time), F.col(seq)], bucket, inclusive=False)
+    runs = rows.groupBy(key, "_calm").agg(
+        F.min(F.when(high, place)).alias("_first"), F.max(F.when(~high, F.col(time))).alias("ended_at"),
+        F.count_if(high).alias("alerts"), F.max(F.when(high, F.col(value))).alias(f"{value}_max"))
+    return runs.where("alerts > 0").select(
+        F.col("_first.seq").alias("first_seq"), key, F.col("_first.time").alias("started_at"), "ended_at", "alerts", f"{value}_max")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideflow.operators import social
 from tideflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET
-from tideflow.plans.social import ACTION_FIELDS, EDGES_SQL, FOLLOW_ROWS_SQL, INBOX_SQL, LIKES_CTE_SQL, _posts, actions
-from tideflow.sources.tables import read_table
+from tideflow.plans.commerce import ALLOCATION_CTE_SQL, flash_sale_allocation
+from tideflow.plans.members import signed_days
+from tideflow.plans.social import (ACTION_FIELDS, EDGES_SQL, FOLLOW_ROWS_SQL, INBOX_SQL, LIKES_CTE_SQL, _posts, actions, feed_inbox,
+                                   follow_state, like_state)
+from tideflow.sources.tables import read_table, write_and_read_back
 
 # Size limits of a healthy cache entry.
 MAX_TEXT_BYTES = 10_240
@@ -70,3 +73,52 @@ def pack_buckets(spark: SparkSession, tables_dir: str, size: int = 100) -> DataF
 PACK_BUCKETS_SQL = """SELECT (id - 1) // 100 AS bucket, CAST(count(*) AS INTEGER) AS entries,
        map_from_entries(list({'k': CAST(id % 100 AS VARCHAR), 'v': nick_name})) AS fields
 FROM members GROUP BY 1"""
+
+
+def _entries(rows: DataFrame, prefix: str, owner: Column, member: Column, score: Column | None = None) -> DataFrame:
+    score = F.lit(None) if score is None else score
+    return rows.select(F.concat(F.lit(prefix), owner.cast("string")).alias("key"), member.cast("string").alias("member"),
+                       score.cast("long").alias("score"))
+
+
+def cache_rebuild(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """The app's key-value entries, rebuilt from tables and logs after the store is lost: key, member, score.
+
+    Likes, follows, inboxes, check-ins, and the buyers and stock left of each flash
+    sale. Written as a snapshot and returned as stored.
+    """
+    col = F.col
+    days = signed_days(spark, tables_dir)
+    # Buyers serve twice, for their own entries and for the stock left.
+    buyers = flash_sale_allocation(spark, tables_dir, rows_per_bucket).where("outcome = 'accepted'").select("voucher_id", "user_id")
+    buyers = write_and_read_back(buyers, "sale_buyers")
+    sold = buyers.groupBy("voucher_id").agg(F.count(F.lit(1)).alias("sold"))
+    sales = read_table(spark, tables_dir, "vouchers").where("type = 1").select(col("id").alias("voucher_id"), "stock")
+    left = sales.join(sold, "voucher_id", "left").withColumn("left", col("stock") - F.coalesce("sold", F.lit(0)))
+    parts = [
+        _entries(like_state(spark, tables_dir), "blog:liked:", col("post_id"), col("user_id"), F.unix_millis("liked_at")),
+        _entries(follow_state(spark, tables_dir), "follows:", col("user_id"), col("follow_user_id")),
+        _entries(feed_inbox(spark, tables_dir, rows_per_bucket), "feed:", col("follower_id"), col("post_id"), F.unix_millis("published_at")),
+        _entries(days, "sign:", F.concat_ws(":", "user_id", "month"), col("day") - 1),
+        _entries(buyers, "seckill:order:", col("voucher_id"), col("user_id")),
+        _entries(left, "seckill:stock:", col("voucher_id"), F.lit(""), col("left")),
+    ]
+    entries = parts[0]
+    for part in parts[1:]:
+        entries = entries.unionByName(part)
+    return write_and_read_back(entries, "cache_entries")
+
+
+CACHE_REBUILD_SQL = f"""WITH {LIKES_CTE_SQL},
+{FOLLOW_ROWS_SQL},
+{EDGES_SQL},
+{INBOX_SQL},
+{ALLOCATION_CTE_SQL},
+buyers AS (SELECT voucher_id, user_id FROM labelled WHERE outcome = 'accepted')
+SELECT 'blog:liked:' || post_id AS key, CAST(user_id AS VARCHAR) AS member, epoch_ms(liked_at) AS score FROM live
+UNION ALL SELECT 'follows:' || user_id, CAST(follow_user_id AS VARCHAR), NULL FROM edges
+UNION ALL SELECT 'feed:' || follower_id, CAST(post_id AS VARCHAR), epoch_ms(published_at) FROM inbox
+UNION ALL SELECT DISTINCT 'sign:' || user_id || ':' || strftime(ts, '%Y%m'), CAST(dayofmonth(ts) - 1 AS VARCHAR), NULL::BIGINT
+          FROM actions WHERE action = 'sign' AND user_id IS NOT NULL
+UNION ALL SELECT 'seckill:order:' || voucher_id, CAST(user_id AS VARCHAR), NULL FROM buyers
+UNION ALL SELECT 'seckill:stock:' || id, '', stock - (SELECT count(*) FROM buyers WHERE voucher_id = sales.id) FROM sales"""

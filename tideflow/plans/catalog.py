@@ -46,6 +46,26 @@ SELECT id, after.name, after.title, after.price, after.image, after.category, af
 FROM last WHERE rn = 1 AND op <> 'delete'"""
 
 
+def catalog_history(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Every version of every item with the time it was valid; the versions without an end are today's catalog."""
+    changes = _changes(spark, tables_dir)
+    return tbl.version_history(_catalog(spark, tables_dir), changes, bucket=bucket_of(changes, F.col("seq"), rows_per_bucket))
+
+
+CATALOG_HISTORY_SQL = """WITH steps AS (
+  SELECT id, NULL AS seq, NULL AS commit_time, 'snapshot' AS op, name, title, price, image, category, brand, spec, status,
+         stock, sold, create_time, update_time FROM item_catalog
+  UNION ALL
+  SELECT id, seq, commit_time, op, after.name, after.title, after.price, after.image, after.category, after.brand, after.spec,
+         after.status, after.stock, after.sold, after.create_time, after.update_time FROM (SELECT DISTINCT * FROM item_changes)),
+timed AS (
+  SELECT *, lead(commit_time) OVER w AS valid_to, count(*) FILTER (op <> 'delete') OVER w AS version
+  FROM steps WINDOW w AS (PARTITION BY id ORDER BY seq NULLS FIRST))
+SELECT id, version, commit_time AS valid_from, valid_to, name, title, price, image, category, brand, spec, status, stock, sold,
+       create_time, update_time
+FROM timed WHERE op <> 'delete'"""
+
+
 def catalog_active(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items that are not deleted (status 3); a null status is dropped too."""
     return active_rows(_catalog(spark, tables_dir)).select("id", "name", "status", "stock")

@@ -39,7 +39,7 @@ def flash_sale_allocation(spark: SparkSession, tables_dir: str,
     return _labelled(spark, tables_dir, rows_per_bucket).select("seq", "voucher_id", "user_id", "outcome")
 
 
-_ALLOCATION_CTE_SQL = """attempts AS (SELECT DISTINCT * FROM order_attempts),
+ALLOCATION_CTE_SQL = """attempts AS (SELECT DISTINCT * FROM order_attempts),
 sales AS (SELECT id, stock, begin_time, end_time FROM vouchers WHERE type = 1),
 checked AS (
   SELECT a.seq, a.ts, a.user_id, a.voucher_id, s.stock,
@@ -60,7 +60,7 @@ labelled AS (
          CASE WHEN q >= coalesce(stock, 0) THEN 'sold_out' WHEN first THEN 'accepted' ELSE 'duplicate' END
   FROM counted)"""
 
-FLASH_SALE_ALLOCATION_SQL = f"WITH {_ALLOCATION_CTE_SQL}\nSELECT seq, voucher_id, user_id, outcome FROM labelled"
+FLASH_SALE_ALLOCATION_SQL = f"WITH {ALLOCATION_CTE_SQL}\nSELECT seq, voucher_id, user_id, outcome FROM labelled"
 
 
 def _with_ids(spark: SparkSession, tables_dir: str, rows_per_bucket: int, bucket=None) -> DataFrame:
@@ -76,7 +76,7 @@ def order_id_assignment(spark: SparkSession, tables_dir: str,
     return _with_ids(spark, tables_dir, rows_per_bucket).select("seq", "order_id")
 
 
-_IDS_CTE_SQL = _ALLOCATION_CTE_SQL + """,
+_IDS_CTE_SQL = ALLOCATION_CTE_SQL + """,
 with_ids AS (
   SELECT *, (epoch_us(ts) // 1000000 - 1672531200) * 4294967296
             + row_number() OVER (PARTITION BY CAST(ts AS DATE) ORDER BY ts, seq) AS order_id
@@ -114,7 +114,7 @@ def order_ingest(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DE
     return _order_tables(spark, tables_dir, new_run_dir(spark, "order_ingest"), rows_per_bucket)[1]
 
 
-_STORED_CTE_SQL = _IDS_CTE_SQL + """,
+STORED_CTE_SQL = _IDS_CTE_SQL + """,
 fresh AS (
   SELECT * FROM with_ids w
   WHERE NOT EXISTS (SELECT 1 FROM voucher_orders o WHERE o.user_id = w.user_id AND o.voucher_id = w.voucher_id)),
@@ -123,7 +123,14 @@ ranked AS (SELECT f.*, row_number() OVER (PARTITION BY f.voucher_id ORDER BY f.t
 stored AS (SELECT order_id, user_id, voucher_id, 1 AS status, 1 AS pay_type, ts AS create_time
            FROM ranked WHERE n <= coalesce(stock, 0))"""
 
-ORDER_INGEST_SQL = f"WITH {_STORED_CTE_SQL}\nSELECT * FROM stored"
+ORDER_INGEST_SQL = f"WITH {STORED_CTE_SQL}\nSELECT * FROM stored"
+
+
+def orders_after_sale(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Stored orders together with those that the flash sale adds: voucher_id, user_id, create_time."""
+    columns = ["voucher_id", "user_id", "create_time"]
+    new = _sale_steps(spark, tables_dir, rows_per_bucket)[1].select(*columns)
+    return read_table(spark, tables_dir, "voucher_orders").select(*columns).unionByName(new)
 
 
 def flash_sale_order_flow(spark: SparkSession, tables_dir: str,
@@ -148,7 +155,7 @@ def _sale_report(sales: DataFrame, labelled: DataFrame, stored: DataFrame) -> Da
         stored_n.alias("stored"), (F.col("stock") - stored_n).cast("int").alias("stock_after"))
 
 
-FLASH_SALE_ORDER_FLOW_SQL = f"""WITH {_STORED_CTE_SQL}
+FLASH_SALE_ORDER_FLOW_SQL = f"""WITH {STORED_CTE_SQL}
 SELECT s.id AS voucher_id, s.stock AS stock_before,
        (SELECT count(*) FROM labelled l WHERE l.voucher_id = s.id) AS attempts,
        (SELECT count(*) FROM labelled l WHERE l.voucher_id = s.id AND l.outcome = 'accepted') AS accepted,

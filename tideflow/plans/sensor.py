@@ -123,6 +123,31 @@ def threshold_alerts(spark: SparkSession, tables_dir: str, limit: int = 10) -> D
 THRESHOLD_ALERTS_SQL = _with_readings("SELECT seq, id, vc FROM readings WHERE vc > 10")
 
 
+def incidents(spark: SparkSession, tables_dir: str, limit: int = 10,
+              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Per sensor, each unbroken run of readings above the limit: first reading, start, end, alerts and peak.
+
+    Readings count in event-time order, however late they arrive. A run that no
+    calm reading follows is still open and has no end.
+    """
+    lines, bucket = read_lines_table(spark, tables_dir), None
+    # Counting stored lines reads no column; only a long log is parsed to find bucket bounds.
+    if lines.count() > rows_per_bucket:
+        bucket = bucket_of(parse_lines(lines), F.unix_micros("event_time"), rows_per_bucket, F.col("seq"))
+    readings = ingest(spark, tables_dir).where(F.col("event_time").isNotNull()).select("seq", "id", "vc", "event_time")
+    return windows.runs_above(readings, "vc", limit, bucket)
+
+
+INCIDENTS_SQL = _with_readings("""
+, marked AS (
+  SELECT *, vc > 10 AS high, lead(event_time) OVER w AS next_time,
+         row_number() OVER w - row_number() OVER (PARTITION BY id, vc > 10 ORDER BY event_time, seq) AS run
+  FROM readings WINDOW w AS (PARTITION BY id ORDER BY event_time, seq))
+SELECT first(seq ORDER BY event_time, seq) AS first_seq, id, min(event_time) AS started_at,
+       last(next_time ORDER BY event_time, seq) AS ended_at, count(*) AS alerts, max(vc) AS vc_max
+FROM marked WHERE high GROUP BY id, run""")
+
+
 def even_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The level of each reading, even values only, duplicates kept."""
     r = ingest(spark, tables_dir).select("seq", "vc")

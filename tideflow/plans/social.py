@@ -229,7 +229,8 @@ FROM pairs p JOIN edges a ON a.user_id = p.user_id JOIN edges b ON b.user_id = p
  AND b.follow_user_id = a.follow_user_id"""
 
 
-def _inbox(spark: SparkSession, tables_dir: str, rows_per_bucket: int) -> DataFrame:
+def feed_inbox(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Each post for every member following its author at publish time (not written)."""
     follows = actions(spark, tables_dir, "follow", "unfollow", columns=ACTION_FIELDS)
     intervals = social.follow_intervals(follows, rows_per_bucket, stored_actions(spark, tables_dir, "follow", "unfollow"))
     return social.fan_out(_posts(spark, tables_dir), intervals)
@@ -299,7 +300,7 @@ FROM listed l JOIN posts p ON p.id = l.post_id GROUP BY l.user_id, l.post_id, p.
 def feed_inbox_table(spark: SparkSession, tables_dir: str, out_dir: str,
                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> str:
     """Write the inbox of every follower as a new table version, partitioned by follower; returns its folder."""
-    inbox = _inbox(spark, tables_dir, rows_per_bucket).repartition("follower_id")
+    inbox = feed_inbox(spark, tables_dir, rows_per_bucket).repartition("follower_id")
     return write_next_version(inbox, out_dir)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideflow.operators.commerce import flash_sales
-from tideflow.plans.commerce import _ALLOCATION_CTE_SQL
+from tideflow.plans.commerce import ALLOCATION_CTE_SQL
 from tideflow.plans.sensor import _ARRIVAL_WINDOW_SQL, _CLASSES_SQL, _JOIN_WM_SQL, READINGS_CTE_SQL
 from tideflow.session import new_run_dir
 from tideflow.sources.sensor import LINE_SCHEMA
@@ -228,11 +228,11 @@ SELECT window_end, rank, vc, cnt FROM (
          vc, cnt FROM counts)
 WHERE rank <= 2"""
 
-FLASH_SALE_STREAM_SQL = "WITH " + _ALLOCATION_CTE_SQL.replace("ORDER BY ts, seq", "ORDER BY seq") + \
+FLASH_SALE_STREAM_SQL = "WITH " + ALLOCATION_CTE_SQL.replace("ORDER BY ts, seq", "ORDER BY seq") + \
     "\nSELECT seq, voucher_id, user_id, outcome FROM labelled"
 
 
-ORDER_INGEST_STREAM_SQL = "WITH " + _ALLOCATION_CTE_SQL.replace("ORDER BY ts, seq", "ORDER BY seq") + """
+ORDER_INGEST_STREAM_SQL = "WITH " + ALLOCATION_CTE_SQL.replace("ORDER BY ts, seq", "ORDER BY seq") + """
 SELECT seq, CAST(floor(epoch(ts)) - 1672531200 AS BIGINT) * 4294967296 + seq AS order_id, user_id, voucher_id, 1 AS status, 1 AS pay_type,
        ts AS create_time
 FROM labelled l WHERE outcome = 'accepted'

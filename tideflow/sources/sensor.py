@@ -53,7 +53,7 @@ def _number(field: Column, to: str) -> Column:
 
 
 def _event_time(ts: Column) -> Column:
-    return F.when(F.abs(ts) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(ts))
+    return F.when(ts.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), F.timestamp_seconds(ts))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
