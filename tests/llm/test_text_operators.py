@@ -20,7 +20,7 @@ from tideflow.llm.html_text import extract_text, page_blocks
 from tideflow.llm.language_model import score_documents
 from tideflow.llm.packing import best_fit_runs, pack_documents
 from tideflow.llm.queries import PERSONAL_DATA
-from tideflow.llm.quality_model import fit, fit_quality_model, score_quality
+from tideflow.llm.quality_model import class_prior, fit, fit_quality_model, score_quality
 from tideflow.llm.quality_rules import apply_quality_rules, cascade_order
 from tideflow.llm.repeated_spans import remove_repeated_spans
 from tideflow.llm.similar_sets import drop_near_duplicates, similar_groups
@@ -271,14 +271,29 @@ def test_positive_unlabelled_fit_separates_unseen_rows():
     assert ((score >= 0.3) == good[2000:]).mean() > 0.95
 
 
+@pytest.mark.parametrize("share", [0.3, 0.6, 0.9])
+def test_share_of_good_rows_is_found_without_bad_labels(share):
+    rnd = np.random.default_rng(6)
+    good = rnd.random(8000) < share
+    rows = rnd.normal(size=(8000, 3)) + np.where(good, 0, 3)[:, None]
+    assert abs(class_prior(rows, good & (rnd.random(8000) < 0.4)) - share) < 0.06
+
+
+def test_one_trusted_text_is_enough_to_fit():
+    rows = np.random.default_rng(8).normal(size=(50, 3))
+    assert 0 < class_prior(rows, np.arange(50) == 3) <= 1
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     tables = os.path.join(data_root, "sf0.1")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "quality")
     held = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
-    model = fit_quality_model(docs.where(~held), labels.where(~held))
+    model = fit_quality_model(docs.where(~held), labels.where(~held & (F.col("quality") == 1)))
     got = score_quality(docs.where(held), model).join(labels, "doc_id").select((F.col("score") >= 0.3).cast("int").alias("p"), "quality").collect()
     assert sum(r.p == r.quality for r in got) / len(got) > 0.97
+    bad = [r.p for r in got if r.quality == 0]
+    assert bad.count(0) / len(bad) > 0.9
 
 
 def test_quality_without_labels_or_rows(spark, docs, empty):

@@ -1,7 +1,8 @@
 """Text quality learned from trusted good documents and unlabelled text.
 
 Positive-unlabelled learning: good documents are marked, all other text is a mixture
-of good and bad whose share of good documents (the class prior) is estimated. The fit
+of good and bad whose share of good documents (the class prior) is estimated from the
+two alone: no document needs to be marked as bad. The fit
 minimises the unbiased risk of that mixture and keeps its estimate of the risk on bad
 text from turning negative, where it would only reward overfitting.
 
@@ -95,6 +96,28 @@ def fit(rows: np.ndarray, good: np.ndarray, prior: float, steps: int = 800, rate
     return QualityModel([b.tolist() for b in borders], [weights[a:b].tolist() for a, b in zip(first[:-1], first[1:])], float(weights[-1]))
 
 
+def class_prior(rows: np.ndarray, good: np.ndarray, rounds: int = 3, steps: int = 200, doubt: float = 0.1) -> float:
+    """Share of good texts among all ``rows``, of which only ``rows[good]`` are known to be good.
+
+    Above a score that bad texts don't reach, unlabelled texts are as frequent as the good
+    ones among them. The ratio of both frequencies is therefore at least the prior, and
+    the score where it is lowest gives it. Half of the rows fit the scores, each time with the
+    prior found before, and the other half is counted. ``doubt`` is the chance of error that the
+    allowance for few texts above a score is made for.
+    """
+    order = np.argsort(good, kind="stable")
+    fitted, counted = (order[::2], order[1::2]) if good.sum() > 1 else (order, order)
+    prior = 0.5
+    for _ in range(rounds):
+        scores = fit(rows[fitted], good[fitted], prior, steps).score(rows[counted])
+        everyone, trusted = np.sort(scores), np.sort(scores[good[counted]])
+        above, trusted_above = (1 - np.searchsorted(some, np.unique(trusted)) / len(some) for some in (everyone, trusted))
+        noise = sum(np.sqrt(np.log(4 / doubt) / 2 / len(some)) for some in (everyone, trusted))
+        lowest = np.argmin((above + noise) / trusted_above)
+        prior = min(1.0, float(above[lowest] / trusted_above[lowest]))
+    return prior
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in chunks(batches, "text", CHUNK_BYTES):
         rows = measures(table.column("text"))
@@ -104,19 +127,19 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_quality_model(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel:
     """Fit on about ``fit_rows`` of ``docs``, of which those with quality 1 in ``labels`` are trusted.
 
-    The class prior is the share of good ones among the labelled documents drawn. Rows
-    without an id or text are not drawn. Without any good document all scores are 0.5.
+    No other label is used: the class prior comes from ``class_prior``. Rows without an
+    id or text are not drawn. Without any good document all scores are 0.5.
     """
     share = min(1.0, fit_rows / max(docs.count(), 1))
     drawn = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)))
-    known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    trusted = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
     rows = drawn.select("doc_id", "text").mapInArrow(_measure, "doc_id long, measures array<double>")
-    rows = rows.join(known, "doc_id", "left").orderBy("doc_id", "measures").select("measures", F.coalesce("quality", F.lit(-1)).alias("quality")).toArrow()
-    quality = rows.column("quality").to_numpy()
-    if not (quality == 1).any():
+    rows = rows.join(trusted, "doc_id", "left").orderBy("doc_id", "measures").select("measures", F.coalesce("good", F.lit(False)).alias("good")).toArrow()
+    good = rows.column("good").to_numpy()
+    if not good.any():
         return QualityModel([], [], 0.0)
-    matrix = rows.column("measures").combine_chunks().flatten().to_numpy().reshape(len(quality), -1)
-    return fit(matrix, quality == 1, float((quality == 1).sum() / (quality >= 0).sum()))
+    matrix = rows.column("measures").combine_chunks().flatten().to_numpy().reshape(len(good), -1)
+    return fit(matrix, good, class_prior(matrix, good))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
