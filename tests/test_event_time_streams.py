@@ -79,3 +79,14 @@ def test_times_before_1970_and_after_all_pandas_times(spark, tmp_path):
     assert [r.seq for r in late.collect()] == [5]
     fired = event_time.stream_key_deadlines(read(), DEADLINE, str(tmp_path / "t2"), str(tmp_path / "c2"))
     assert sorted((r.id, r.fire_seq) for r in fired.collect()) == [("a", 3), ("b", 3)]
+
+
+def test_a_reading_is_joined_with_those_around_it_alone(spark):
+    # Made-up readings of one sensor, one a second on each side.
+    times = spark.range(300).select(F.lit("a").alias("id"), F.col("id").alias("seq"), F.lit(1).alias("vc"), F.timestamp_seconds(F.col("id") - 150).alias("t"))
+    left, right = (times.select(F.col("id").alias(key), *[F.col(c).alias(f"{side}_{name}") for c, name in (("seq", "seq"), ("vc", "vc"), ("t", "stream_time"))])
+                   for side, key in (("left", "id"), ("right", "right_id")))
+    pairs = event_time.pairs_within(left, right, 2)
+    assert sorted((r.left_seq, r.right_seq) for r in pairs.collect()) == [(a, b) for a in range(300) for b in range(max(0, a - 2), min(300, a + 3))]
+    joined_by = pairs._jdf.queryExecution().sparkPlan().toString().split("Join [")[1].split("]")[0]
+    assert "span" in joined_by, joined_by

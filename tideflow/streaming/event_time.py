@@ -108,20 +108,35 @@ def _side(rows: DataFrame, feed: str, side: str, *keys: str) -> DataFrame:
     return rows.where(F.col("feed") == feed).select(*keys, *[F.col(c).alias(f"{side}_{c}") for c in ("seq", "vc", "stream_time")])
 
 
+def pairs_within(left: DataFrame, right: DataFrame, seconds: int) -> DataFrame:
+    """Pairs of a left and a right reading of one sensor at most ``seconds`` apart, each once.
+
+    A left reading goes into the one or two spans of time that its partners can lie in, a right one into its own.
+    """
+    def span(time: str, shift: int = 0) -> Column:
+        return F.floor((F.unix_seconds(time) + F.lit(shift)) / F.lit(max(1, 2 * seconds)))
+
+    left = left.withColumn("span", F.explode(F.sequence(span("left_stream_time", -seconds), span("left_stream_time", seconds))))
+    right = right.withColumn("right_span", span("right_stream_time"))
+    apart = F.expr(f"right_stream_time BETWEEN left_stream_time - INTERVAL {seconds} SECONDS AND left_stream_time + INTERVAL {seconds} SECONDS")
+    pairs = left.join(right, (F.col("id") == F.col("right_id")) & (F.col("span") == F.col("right_span")) & apart)
+    return pairs.select("id", "left_seq", "right_seq", "left_vc", "right_vc")
+
+
 def stream_interval_join(lines: DataFrame, root: str, checkpoint: str, seconds: int = 2, available_now: bool = True) -> tuple[DataFrame, DataFrame]:
     """Pairs of a primary and a secondary reading of one sensor at most ``seconds`` apart, and the late readings.
 
     A reading is late once both feeds have gone more than 3 seconds past it; it pairs with
     nothing and goes to a table of its own. Spark keeps each side's readings only until the
-    other side's watermark has passed them.
+    other side's watermark has passed them. Sensors are joined by spans of time, so a reading
+    is compared with those around it and not with all that its sensor has in the state.
     """
     spark = lines.sparkSession
     late = both_reached(F.col("event_time"), DISORDER_MS + 1)
     mark_arrivals(lines, root, f"{checkpoint}/arrivals", {"late": late}, available_now=available_now)
     left = _side(marked_readings(spark, root).where(~late), "primary", "left", "id")
     right = _side(marked_readings(spark, root).where(~late), "secondary", "right", F.col("id").alias("right_id"))
-    apart = F.expr(f"right_stream_time BETWEEN left_stream_time - INTERVAL {seconds} SECONDS AND left_stream_time + INTERVAL {seconds} SECONDS")
-    pairs = left.join(right, (F.col("id") == F.col("right_id")) & apart).select("id", "left_seq", "right_seq", "left_vc", "right_vc")
+    pairs = pairs_within(left, right, seconds)
     run_to_end(pairs.writeStream.format("parquet").option("path", f"{root}/pairs"), f"{checkpoint}/pairs", available_now)
     sides = F.when(F.col("feed") == "primary", "left").otherwise("right").alias("side")
     return spark.read.schema(pairs.schema).parquet(f"{root}/pairs"), added_rows(spark, f"{root}/late", MARKED_SCHEMA).select("seq", sides, "id", "event_time")
