@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tideflow.llm import similar_sets
 from tideflow.llm.decontamination import contamination
 from tideflow.llm.html_text import extract_text, page_blocks
 from tideflow.llm.language_model import score_documents
@@ -24,6 +25,7 @@ from tideflow.llm.quality_model import class_prior, fit, fit_quality_model, scor
 from tideflow.llm.quality_rules import apply_quality_rules, cascade_order
 from tideflow.llm.repeated_spans import remove_repeated_spans
 from tideflow.llm.similar_sets import drop_near_duplicates, similar_groups
+from tideflow.llm.tables import stored
 from tideflow.llm.token_counts import TokenTree, redact, segments_of, token_trees
 from tideflow.llm.tokens import coder, default_ranks
 from tideflow.llm.url_reputation import UrlRule, judge_urls
@@ -142,6 +144,30 @@ def test_chains_of_edits_are_one_group_and_rewrites_are_not(spark):
     assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(group))
 
 
+def test_a_large_group_of_edited_copies_takes_few_rounds(spark, monkeypatch):
+    """Made-up texts: copies of one text, edited up to and beyond the limit."""
+    rnd = random.Random(5)
+    original, texts = [f"w{k}" for k in range(150)], []
+    for copy in range(300):
+        text = list(original)
+        for at in rnd.sample(range(150), 1 + copy % 6):
+            text[at] = f"edit{rnd.randrange(40)}"
+        texts.append(" ".join(text))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(a & b) >= 80 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    jobs = []
+    monkeypatch.setattr(similar_sets, "stored", lambda df, job: jobs.append(job) or stored(df, job))
+    got = similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(group))
+    assert len(set(group)) > 20
+    assert jobs.count("set-pivots") <= 3
+
+
 def test_ids_are_those_of_the_full_tokenizer():
     full = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rnd = random.Random(4)

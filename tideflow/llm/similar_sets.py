@@ -6,15 +6,16 @@ wanted similarity meet in a list with a chance that misses fewer than one pair i
 million, while sets that only share a common passage rarely meet.
 
 A list is never compared pair by pair. A few of its sets, the pivots, are compared with
-the others, and their answers serve the rest:
+the others, and then most of the rest needs no comparison:
 
-* members of one list that are already in one group need no comparison at all;
-* the distance 1 - similarity obeys the triangle inequality, so two sets whose distances
-  to a pivot differ by more than the limit can't be linked;
-* members that no other open set has can't be shared, which leaves most copies edited
-  beyond the limit without a possible partner; sizes rule out others.
+* sets of one list that are already in one group need none at all, so only those outside
+  the list's largest group become pivots;
+* members that no open set of another group has can't be part of a new link, which leaves
+  most copies edited beyond the limit without a possible partner; sizes rule out others;
+* members that only a few open sets have lead straight to the pairs that share them. Those
+  pairs are compared, so any other link must do without such members.
 
-Pivots grow fourfold from round to round, so a list is done after few rounds whatever it holds.
+Pivots grow sixteenfold from round to round, so a list is done after few rounds whatever it holds.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideflow.llm.tables import row_key, stored
@@ -34,7 +35,10 @@ CHUNK_BYTES = 4 << 20
 LISTS, HASHES = 24, 3
 _SEEDS = mix(np.arange(1, LISTS * HASHES + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)) | np.uint64(1)
 # How many times more pivots each round takes: more rounds cost more jobs, fewer find fewer answers to reuse.
-GROWTH = 4
+GROWTH = 16
+# Open sets that may have a member for it to lead to pairs: each brings at most so many partners.
+FEW = 16
+PAIR = ("kind_a", "kind_b", "root_a", "root_b")
 # Members hashed at a time, which bounds the scratch table of a very long text.
 BLOCK = 1 << 13
 
@@ -120,12 +124,19 @@ def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
     return stored(roots.join(moved, "root", "left").select("kind", F.coalesce("next", "root").alias("root")), "set-groups")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Adds the exact ``similarity`` of each pair (a, b)."""
-    a = sets.select(F.col("kind").alias("a"), F.col("members").alias("_a"))
-    b = sets.select(F.col("kind").alias("b"), F.col("members").alias("_b"))
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The groups (a, b) of those pairs (kind_a, kind_b, root_a, root_b) that are linked."""
+    a = sets.select(F.col("kind").alias("kind_a"), F.col("members").alias("_a"))
+    b = sets.select(F.col("kind").alias("kind_b"), F.col("members").alias("_b"))
     shared = F.size(F.array_intersect("_a", "_b"))
-    return pairs.join(b, "b").join(a, "a").select(*pairs.columns, shared.alias("shared"), (F.size("_a") + F.size("_b") - shared).alias("all"))
+    compared = pairs.join(b, "kind_b").join(a, "kind_a").select("root_a", "root_b", shared.alias("shared"), (F.size("_a") + F.size("_b")).alias("both"))
+    return compared.where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared"))).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+
+
+def _may_link(common: tuple[str, str], size: tuple[str, str], percent: int) -> Column:
+    """Whether two sets can be linked, by their sizes and how many members each can share."""
+    shared = F.least(*common, *size)
+    return 100 * shared >= percent * (F.col(size[0]) + F.col(size[1]) - shared)
 
 
 def _common(open_: DataFrame, sets: DataFrame) -> DataFrame:
@@ -135,6 +146,38 @@ def _common(open_: DataFrame, sets: DataFrame) -> DataFrame:
     return open_.select("kind", "size").distinct().join(alone, "kind", "left").select("kind", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
 
 
+def _common_between_groups(open_: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """What open sets share with other groups.
+
+    Returns how many members of each set more than ``FEW`` open sets have, as (kind,
+    common), and the pairs that share a rarer one and may be linked.
+    """
+    members = sets.join(open_.select("kind", "size", "root").distinct(), "kind").select("kind", "size", "root", F.explode("members").alias("member"))
+    holders = members.groupBy("member").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    shared = stored(members.join(holders.select("member", "n"), "member"), "set-shared")
+    counts = shared.groupBy("kind").agg(F.count("*").alias("any"), F.count_if(F.col("n") > FEW).alias("common"))
+    rare = shared.where(F.col("n") <= FEW).join(counts, "kind").where(100 * F.col("any") >= percent * F.col("size"))
+    a, b = (rare.select("member", *(F.col(c).alias(f"{c}_{side}") for c in ("kind", "size", "root", "any"))) for side in "ab")
+    pairs = a.join(b, "member").where((F.col("kind_a") < F.col("kind_b")) & (F.col("root_a") != F.col("root_b")) & _may_link(("any_a", "any_b"), ("size_a", "size_b"), percent))
+    return counts.select("kind", "common"), pairs.select(*PAIR)
+
+
+def _with_partners(open_: DataFrame, percent: int) -> DataFrame:
+    """The entries of ``open_`` that may have a partner in their list, with the list's largest group as ``main``."""
+    open_ = open_.where(100 * F.col("common") >= percent * F.col("size"))
+    # A partner of this set has at most so many members: percent * (size + partner - common) <= 100 * common.
+    partner = F.col("common") * (100 + percent) / percent - F.col("size")
+    low = open_.groupBy("list").agg(F.min("size").alias("smallest"))
+    open_ = open_.join(low, "list").where(F.col("smallest") <= partner + 1e-6).drop("smallest")
+    return open_.join(_mixed(open_), "list")
+
+
+def _mixed(open_: DataFrame) -> DataFrame:
+    """The lists that hold more than one group, and the largest group of each, as (list, main)."""
+    groups = open_.groupBy("list", "root").agg(F.count("*").alias("n"))
+    return groups.groupBy("list").agg(F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("groups")).where("groups > 1").select("list", F.col("main.root").alias("main"))
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The near-duplicate group of each row of ``docs``.
 
@@ -145,7 +188,6 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     that of what they link to, null if nothing there has an id. Repeated rows are linked
     like any copies.
     """
-    limit = 1 - percent / 100
     read = docs.select("doc_id", "text", *row_key()).mapInArrow(
         _index(size), "doc_id long, row_hash long, row_hash2 int, n_shingles long, kind long, lists array<long>")
     rows = stored(read, "shingle-sets")
@@ -155,44 +197,34 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     full = stored(entries.groupBy("list").agg(F.count("*").alias("n")).where("n > 1"), "set-list-sizes")
     # The original among edited copies meets more sets than they do, and as a pivot it links them all at once.
     central = entries.join(full, "list").groupBy("kind").agg(F.sum("n").alias("met"))
-    # Distance to a pivot of the list, unknown at first, and the group so far.
-    open_ = stored(entries.join(full, "list").join(central, "kind").select("list", "kind", "met", "size", F.col("size").alias("common"), F.lit(None).cast("double").alias("distance"), F.col("kind").alias("root")), "set-lists")
+    open_ = stored(entries.join(full, "list").join(central, "kind").select("list", "kind", "met", "size", F.col("kind").alias("root")), "set-lists")
     # Only sets that meet others are needed whole; one document of each class gives them.
     met = kinds.join(open_.select("kind").distinct(), "kind", "left_semi").select("kind", "row.*")
     sets = docs.select("text", *row_key()).join(met.hint("shuffle_hash"), ["row_hash", "row_hash2"]).select("kind", "text").mapInArrow(_members(size), "kind long, members array<long>")
     sets = stored(sets.groupBy("kind").agg(F.first("members").alias("members")), "set-members")
     roots = kinds.select("kind", F.col("kind").alias("root"))
-    pivots = 1
-    while not open_.isEmpty():
+    # At first every set is a group of its own, and any may be a pivot.
+    open_ = stored(_with_partners(open_.join(_common(open_, sets), "kind"), percent).withColumn("main", F.lit(None).cast("long")), "set-lists")
+    rare, pivots = None, 1
+    while not open_.isEmpty() or rare is not None and not rare.isEmpty():
         slot = F.pmod(F.xxhash64("kind", "list"), F.lit(pivots))
-        chosen = open_.groupBy("list", slot.alias("slot")).agg(F.max(F.struct("met", "kind", "size", "common", "distance", "root")).alias("p"))
-        chosen = stored(chosen.select("list", *(F.col(f"p.{c}").alias(f"pivot_{c}") for c in ("kind", "met", "size", "common", "distance", "root"))), "set-pivots")
-        met = open_.join(chosen, "list").where(
-            (F.col("root") != F.col("pivot_root")) & (100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size"))
-            & (100 * F.least("common", "pivot_common") >= percent * (F.col("size") + F.col("pivot_size") - F.least("common", "pivot_common")))
-            & F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")) <= limit + 1e-9, F.lit(True)))
-        pairs = met.select(
-            F.least("kind", "pivot_kind").alias("a"), F.greatest("kind", "pivot_kind").alias("b"),
-            F.least("root", "pivot_root").alias("root_a"), F.greatest("root", "pivot_root").alias("root_b")).distinct()
-        answers = stored(_compared(pairs, sets), "set-answers")
+        outside = open_.where(~F.col("root").eqNullSafe(F.col("main")))
+        chosen = outside.groupBy("list", slot.alias("slot")).agg(F.max(F.struct("met", "kind", "size", "common", "root")).alias("p"))
+        chosen = stored(chosen.select("list", *(F.col(f"p.{c}").alias(f"pivot_{c}") for c in ("kind", "size", "common", "root"))), "set-pivots")
+        met = open_.join(chosen, "list").where((F.col("root") != F.col("pivot_root")) & _may_link(("common", "pivot_common"), ("size", "pivot_size"), percent))
+        # In the order of their kinds, so that a pair that meets in several lists is compared once.
+        first = F.col("kind") < F.col("pivot_kind")
+        pairs = met.select(*(F.when(first, x).otherwise(F.col(y)).alias(name) for name, x, y in zip(
+            PAIR, map(F.col, ("kind", "pivot_kind", "root", "pivot_root")), ("pivot_kind", "kind", "pivot_root", "root"))))
+        links = stored(_linked((pairs if rare is None else pairs.unionAll(rare)).distinct(), sets, percent), "set-answers")
         # Only groups that this round links are merged; the others keep their roots.
-        links = answers.where(100 * F.col("shared") >= percent * F.col("all")).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
         if not links.isEmpty():
             roots = _merged(roots, links)
         # Pivots are done with their lists, and so is every list whose other members are all in one group.
-        rest = open_.drop("root", "distance").join(chosen.select("list", F.col("pivot_kind").alias("kind")), ["list", "kind"], "left_anti").join(roots, "kind")
-        if pivots == 1:
-            rest = stored(rest, "set-rest")
-            rest = rest.drop("common").join(_common(rest, sets), "kind")
-        # A partner of this set has at most so many members: percent * (size + partner - common) <= 100 * common.
-        partner = F.col("common") * (100 + percent) / percent - F.col("size")
-        low = rest.groupBy("list").agg(F.min("size").alias("smallest"))
-        rest = stored(rest.join(low, "list").where(F.col("smallest") <= partner + 1e-6).drop("smallest"), "set-rest")
-        mixed = rest.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("list")
-        known = answers.select("a", "b", (1 - F.col("shared") / F.col("all")).alias("distance"))
-        first = chosen.groupBy("list").agg(F.max_by("pivot_kind", F.struct("pivot_met", "pivot_kind")).alias("pivot"))
-        rest = rest.join(mixed, "list").join(first, "list").withColumns({"a": F.least("kind", "pivot"), "b": F.greatest("kind", "pivot")})
-        open_ = stored(rest.join(known, ["a", "b"], "left").select("list", "kind", "met", "size", "common", "distance", "root"), "set-lists")
+        rest = open_.select("list", "kind", "met", "size").join(chosen.select("list", F.col("pivot_kind").alias("kind")), ["list", "kind"], "left_anti").join(roots, "kind")
+        rest = stored(rest.join(_mixed(rest), "list", "left_semi"), "set-rest")
+        common, rare = _common_between_groups(rest, sets, percent)
+        open_ = stored(_with_partners(rest.join(common, "kind"), percent), "set-lists")
         pivots *= GROWTH
     lowest = kinds.join(roots, "kind").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     found = roots.join(lowest, "root").select("kind", F.col("root").alias("component"), "component_id")
